@@ -1,10 +1,11 @@
 """Every job that takes ``(spark, source_dir)`` and returns a DataFrame, by name."""
 
 from starloom import models, streaming
-from starloom.plans import audits, dimensions, facts, reports, runs
+from starloom.plans import audits, dimensions, facts, reports, steps
+from starloom.plans.runs import warehouse_first_load, warehouse_refresh
 
-JOBS = {
-    job.__name__: job
-    for group in (dimensions, facts, runs, audits, reports, streaming, models)
-    for job in group.JOBS
+JOBS = {"warehouse_first_load": warehouse_first_load, "warehouse_refresh": warehouse_refresh} | {
+    name: getattr(package, name)
+    for package in (dimensions, facts, audits, reports, streaming, models, steps)
+    for name in package.__all__
 }

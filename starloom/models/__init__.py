@@ -7,13 +7,13 @@ from starloom.models.risks import cancellation_risk, drop_risk
 from starloom.models.segments import student_segments
 from starloom.models.staff import lecturer_advisor_linkage
 
-JOBS = (
-    cancellation_risk,
-    drop_risk,
-    semester_grade_forecast,
-    course_demand_forecast,
-    course_recommendations,
-    student_segments,
-    lecturer_advisor_linkage,
-    load_anomaly_detection,
-)
+__all__ = [
+    "cancellation_risk",
+    "drop_risk",
+    "semester_grade_forecast",
+    "course_demand_forecast",
+    "course_recommendations",
+    "student_segments",
+    "lecturer_advisor_linkage",
+    "load_anomaly_detection",
+]

@@ -17,18 +17,18 @@ from starloom.plans.audits.loads import (
     high_water_marks,
 )
 
-JOBS = (
-    audit_cleaning,
-    audit_orphans,
-    audit_repeated_keys,
-    audit_date_coverage,
-    source_profile,
-    snapshot_change_feed,
-    audit_unmatched_dates,
-    audit_row_counts,
-    audit_credit_inflation,
-    audit_incremental_drift,
-    high_water_marks,
-    student_identity_groups,
-    lecturer_spelling_groups,
-)
+__all__ = [
+    "audit_cleaning",
+    "audit_orphans",
+    "audit_repeated_keys",
+    "audit_date_coverage",
+    "source_profile",
+    "snapshot_change_feed",
+    "audit_unmatched_dates",
+    "audit_row_counts",
+    "audit_credit_inflation",
+    "audit_incremental_drift",
+    "high_water_marks",
+    "student_identity_groups",
+    "lecturer_spelling_groups",
+]

@@ -22,23 +22,23 @@ from starloom.plans.dimensions.students import (
     student_column_diff,
 )
 
-JOBS = (
-    dim_advisor,
-    dim_advisor_incremental,
-    dim_advisor_insert_missing,
-    dim_student,
-    dim_student_incremental,
-    dim_student_upsert,
-    student_column_diff,
-    audit_key_conflicts,
-    dim_course,
-    dim_course_incremental,
-    dim_course_insert_missing,
-    dim_course_history,
-    line_version_as_of,
-    dim_status,
-    dim_action,
-    dim_labels_conformed,
-    dim_date,
-    dim_date_incremental,
-)
+__all__ = [
+    "dim_advisor",
+    "dim_advisor_incremental",
+    "dim_advisor_insert_missing",
+    "dim_student",
+    "dim_student_incremental",
+    "dim_student_upsert",
+    "student_column_diff",
+    "audit_key_conflicts",
+    "dim_course",
+    "dim_course_incremental",
+    "dim_course_insert_missing",
+    "dim_course_history",
+    "line_version_as_of",
+    "dim_status",
+    "dim_action",
+    "dim_labels_conformed",
+    "dim_date",
+    "dim_date_incremental",
+]

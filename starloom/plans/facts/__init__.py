@@ -18,20 +18,20 @@ from starloom.plans.facts.enrolment_lines import (
 )
 from starloom.plans.facts.enrolments import fact_enrolment, fact_enrolment_incremental
 
-JOBS = (
-    fact_enrolment,
-    fact_enrolment_incremental,
-    fact_enrolment_per_line,
-    fact_enrolment_stable_append,
-    fact_approval,
-    fact_approval_incremental,
-    fact_approval_per_plan,
-    fact_approval_upsert,
-    late_student_key_repair,
-    fact_cancellation,
-    fact_cancellation_incremental,
-    fact_cancellation_lookback,
-    fact_change,
-    fact_change_incremental,
-    fact_change_merge,
-)
+__all__ = [
+    "fact_enrolment",
+    "fact_enrolment_incremental",
+    "fact_enrolment_per_line",
+    "fact_enrolment_stable_append",
+    "fact_approval",
+    "fact_approval_incremental",
+    "fact_approval_per_plan",
+    "fact_approval_upsert",
+    "late_student_key_repair",
+    "fact_cancellation",
+    "fact_cancellation_incremental",
+    "fact_cancellation_lookback",
+    "fact_change",
+    "fact_change_incremental",
+    "fact_change_merge",
+]

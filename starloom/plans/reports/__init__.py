@@ -26,23 +26,23 @@ from starloom.plans.reports.study_plans import (
     unpaid_approved_plans,
 )
 
-JOBS = (
-    approvals_by_department_term,
-    enrolment_cube,
-    student_term_drill_across,
-    cancellations_by_grade_band,
-    advisor_workload,
-    plan_lifecycle,
-    decision_transitions,
-    unpaid_approved_plans,
-    grade_progress,
-    cohort_retention,
-    section_fill,
-    section_daily_seats,
-    top_dropped_courses,
-    section_swaps,
-    course_pairs,
-    approx_distinct_students,
-    approx_turnaround_quantiles,
-    approx_busiest_sections,
-)
+__all__ = [
+    "approvals_by_department_term",
+    "enrolment_cube",
+    "student_term_drill_across",
+    "cancellations_by_grade_band",
+    "advisor_workload",
+    "plan_lifecycle",
+    "decision_transitions",
+    "unpaid_approved_plans",
+    "grade_progress",
+    "cohort_retention",
+    "section_fill",
+    "section_daily_seats",
+    "top_dropped_courses",
+    "section_swaps",
+    "course_pairs",
+    "approx_distinct_students",
+    "approx_turnaround_quantiles",
+    "approx_busiest_sections",
+]

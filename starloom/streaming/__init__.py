@@ -11,12 +11,12 @@ from starloom.streaming.decisions import stream_hourly_decisions, stream_latest_
 from starloom.streaming.lines import stream_enrolment_append, stream_section_seats
 from starloom.streaming.payments import stream_paid_plans
 
-JOBS = (
-    stream_latest_decision,
-    stream_hourly_decisions,
-    stream_section_seats,
-    stream_enrolment_append,
-    stream_cancellation_facts,
-    stream_paid_plans,
-    stream_course_versions,
-)
+__all__ = [
+    "stream_latest_decision",
+    "stream_hourly_decisions",
+    "stream_section_seats",
+    "stream_enrolment_append",
+    "stream_cancellation_facts",
+    "stream_paid_plans",
+    "stream_course_versions",
+]
