@@ -114,10 +114,10 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Process the files that have landed since a streaming job last ran."""
     job, tables, needs_source = STREAMS[args.name]
+    if needs_source and not args.source:
+        raise SystemExit(f"{args.name} also reads static tables: give --source")
     inputs = [file_stream(spark, spec, f"{args.landing}/{spec.name}") for spec in tables]
     if needs_source:
-        if not args.source:
-            raise SystemExit(f"{args.name} also reads static tables: give --source")
         inputs.append(ParquetSource(spark, args.source))
     drain(job(*inputs, ParquetWarehouse(spark, args.warehouse)), args.checkpoint)
 

@@ -62,6 +62,12 @@ def _advisor_people(source: Source) -> DataFrame:
     return lookup(records, people, ["name", "mailbox"], nulls_match=True).drop("mailbox")
 
 
+def _typos(text: str, other: str) -> Column:
+    """The edit distance of two nearly equal texts, with a misplaced letter counting once."""
+    same_letters = F.sort_array(F.split(text, "")) == F.sort_array(F.split(other, ""))
+    return F.least(F.levenshtein(text, other, 2), F.when(same_letters, 1))
+
+
 def _closest_names(spellings: DataFrame, names: DataFrame) -> DataFrame:
     """Find each spelling's closest advisor ``name`` among those equal after a deletion from each.
 
@@ -72,7 +78,7 @@ def _closest_names(spellings: DataFrame, names: DataFrame) -> DataFrame:
     index = deletions(names, "name", whole=True).withColumn("position", F.col("position") > 0)
     index = first_per_key(index, ["digest"], ["position", "name"]).select("digest", "name")
     pairs = lookup(deletions(probes, "reading", whole=True), index, "digest", "inner")
-    pairs = pairs.select("spelling", "name", F.levenshtein("reading", "name", 2).alias("edits"))
+    pairs = pairs.select("spelling", "name", _typos("reading", "name").alias("edits"))
     plausible = (F.col("edits") == 0) | (F.length("name") >= SHORTEST_FUZZY_NAME * F.col("edits"))
     return first_per_key(pairs.where(plausible), ["spelling"], ["edits"])
 

@@ -1,13 +1,18 @@
 """Helpers for building small inputs and for comparing results as bags of rows."""
 
 from collections import Counter
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from starloom.schemas import ARCHIVE, SOURCE_TABLES
+from starloom.sources.files import Folder
+from starloom.sources.tables import TableSpec
 
 ALL_TABLES = (*SOURCE_TABLES, ARCHIVE)
 
@@ -33,7 +38,7 @@ def arrow_table(types, rows):
 
 
 def frame(spark, rows, /, **types):
-    return spark.createDataFrame(arrow_table(types, rows))
+    return spark.createDataFrame(arrow_table(types, rows), TableSpec("rows", **types).ddl)
 
 
 def write_source(folder, tables):
@@ -82,3 +87,42 @@ def assert_same_table(actual, expected):
     got, wanted = _bag(actual), _bag(expected)
     surplus, missing = list((got - wanted).items()), list((wanted - got).items())
     assert not surplus and not missing, f"surplus {surplus[:5]}, missing {missing[:5]}"
+
+
+@contextmanager
+def settings(spark, **values):
+    """Set SQL options for a while; ``_`` in a name stands for the dots after ``spark.sql``."""
+    values = {f"spark.sql.{name.replace('_', '.')}": value for name, value in values.items()}
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def plan_of(rows):
+    """Return the physical plan as text; after an action on the rows, the plan that ran."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a run that is killed."""
+
+
+@contextmanager
+def stop_before_commit(table_name):
+    """Let writes to a table produce their files, but die before they complete."""
+    mark = Folder.mark
+
+    def dying_mark(folder, marker):
+        if f"/{table_name}/" in folder.path:
+            raise Stopped(table_name)
+        mark(folder, marker)
+
+    with patch.object(Folder, "mark", dying_mark):
+        yield
