@@ -7,10 +7,11 @@ therefore linear in the enrolments, with no pairs of students or of courses.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import term_number
+from starloom.functions.numbers import round_half_even
 from starloom.models.forecasts import NEXT_TERM
 from starloom.models.linear import Evaluated, evaluated
 from starloom.operators.joins import lookup
@@ -51,53 +52,70 @@ def _student_terms(history: DataFrame) -> DataFrame:
     )
 
 
-def _peer_candidates(history: DataFrame) -> DataFrame:
+def _peer_candidates(history: DataFrame, terms: DataFrame) -> DataFrame:
     """Score the courses that typically follow those of each student's latest term."""
-    history = history.withColumn("course", F.xxhash64(_COURSE))
-    taken = lookup(history, _student_terms(history), ["nrp", "term"], "inner")
-    votes = taken.select(F.explode("groups").alias("course"), _COURSE, "size")
-    votes = votes.groupBy("course", _COURSE).agg(F.sum(1 / F.col("size")).alias("votes"))
-    members = votes.groupBy("course").agg(F.sum("votes").alias("members"))
+    votes = (
+        lookup(history, terms, ["nrp", "term"], "inner")
+        .select(F.explode("groups").alias("course"), _COURSE, "size")
+        .groupBy("course", _COURSE)
+        .agg(F.sum((1 / F.col("size")).cast("decimal(8,7)")).cast("double").alias("votes"))
+    )
+    votes = stage(votes).rows
+    members = votes.groupBy("course").agg(F.round(F.sum("votes")).alias("members"))
     share = F.col("votes") / (F.col("members") + GROUP_PRIOR)
     typical = lookup(votes, members, "course").select("course", _COURSE, share.alias("score"))
-    latest = taken.where("is_latest").select("nrp", "course")
+    latest = lookup(history, terms.where("is_latest"), ["nrp", "term"], "left_semi")
     typical = typical.where(F.col("score") >= TYPICAL_SHARE)
-    return lookup(latest, typical, "course", "inner").drop("course")
+    return lookup(latest.select("nrp", "course"), typical, "course", "inner").drop("course")
 
 
-def _popular_candidates(history: DataFrame) -> DataFrame:
-    """Offer every student the most popular courses that they lack, below any peer score.
+def _popular_candidates(history: DataFrame, students: DataFrame) -> DataFrame:
+    """Offer the students the most popular courses that they lack, below any peer score.
 
     Each of the first ``CHOICES`` places that a student lacks is at most that far after the top
     of the list or after a place that they hold, so no other places need to be tried.
     """
     counted = history.groupBy(_COURSE).count()
     places = number_rows(counted, "place", order_by=[F.desc("count"), _COURSE]).rows.drop("count")
-    students = history.groupBy("nrp").count()
-    held = lookup(lookup(history, places, _COURSE), students, "nrp")
-    starts = held.where(F.col("place") < F.col("count") + CHOICES).select("nrp", "place")
+    held = lookup(lookup(history, students, "nrp", "inner"), places, _COURSE)
+    starts = held.where(F.col("place") < F.col("taken") + CHOICES).select("nrp", "place")
     starts = starts.union(students.select("nrp", F.lit(0)))
     following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + CHOICES))
     offered = lookup(starts.withColumn("place", following).distinct(), places, "place", "inner")
     return offered.select("nrp", _COURSE, (TYPICAL_SHARE / (F.col("place") + 1)).alias("score"))
 
 
-def suggest(history: DataFrame) -> DataFrame:
-    """Rank ``CHOICES`` new courses per student. ``history`` has a ``term`` per student and course."""
+def _best(candidates: DataFrame, history: DataFrame, score: Column) -> DataFrame:
+    """Rank each student's best candidates by an aggregate score, leaving out courses taken."""
     taken = history.select("nrp", _COURSE, F.lit(True).alias("taken"))
-    candidates = (
-        _peer_candidates(history)
-        .unionByName(_popular_candidates(history))
-        .unionByName(taken, allowMissingColumns=True)
+    fresh = (
+        candidates.unionByName(taken, allowMissingColumns=True)
         .groupBy("nrp", _COURSE)
-        .agg(F.round(F.sum("score"), 9).alias("score"), F.count("taken").alias("taken"))
+        .agg(round_half_even(score, 9).alias("score"), F.count("taken").alias("taken"))
         .where("taken = 0")
     )
     best_first = Window.partitionBy("nrp").orderBy(F.desc("score"), _COURSE)
-    ranked = candidates.withColumn("choice_rank", F.row_number().over(best_first))
+    ranked = fresh.withColumn("choice_rank", F.row_number().over(best_first))
     return ranked.where(F.col("choice_rank") <= CHOICES).select(SUGGESTIONS.columns)
 
 
+def suggest(history: DataFrame) -> DataFrame:
+    """Rank ``CHOICES`` new courses per student, filling short lists up with popular courses.
+
+    ``history`` has one row per student and course, with the ``term`` in which it was first added.
+    """
+    history = history.withColumn("course", F.xxhash64(_COURSE))
+    terms = stage(_student_terms(history)).rows
+    by_peers = stage(_best(_peer_candidates(history, terms), history, F.sum("score"))).rows
+    served = by_peers.where(F.col("choice_rank") == CHOICES).select("nrp")
+    short = terms.join(served, "nrp", "left_anti").groupBy("nrp").agg(F.sum("size").alias("taken"))
+    short = stage(short).rows
+    candidates = by_peers.join(short, "nrp", "left_semi").drop("choice_rank")
+    candidates = candidates.unionByName(_popular_candidates(history, short))
+    filled = _best(candidates, lookup(history, short, "nrp", "left_semi"), F.max("score"))
+    return by_peers.join(short, "nrp", "left_anti").unionByName(filled)
+
+
 @scratch_scope()
 def recommend_courses(source: Source, warehouse: Warehouse, before: date = NEXT_TERM) -> Evaluated:
     """Store suggestions learned from the lines before a day, and test them on the later lines.

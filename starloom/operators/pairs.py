@@ -33,36 +33,47 @@ def with_partners(
     return met.select(*rows.columns, F.explode(partner).alias(partner))
 
 
-def repeated_pairs(members: DataFrame, group: str, item: str) -> DataFrame:
-    """Find the pairs of items that are together in at least two groups, with exact counts.
+def _small_group_pairs(members: DataFrame) -> DataFrame:
+    """Pair up the items of groups that have at most ``PARTNERS_PER_BLOCK`` of them."""
+    baskets = members.groupBy("group").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    firsts = baskets.select("items", F.posexplode("items").alias("at", "item_a"))
+    later = F.slice("items", F.col("at") + 2, F.size("items"))
+    return firsts.select("item_a", F.explode(later).alias("item_b"))
+
 
-    ``members`` has one row per group and item. Returns ``item_a`` < ``item_b``, ``both``, and the
-    numbers of groups ``with_a`` and ``with_b``.
+def _count_with_large_groups(small_pairs: DataFrame, large_members: DataFrame) -> DataFrame:
+    """Count pairs over small and large groups; a pair of a single large group may be left out.
 
-    Such a pair also occurs outside the largest group of ``item_a``. So that group is never
-    expanded into pairs, only probed for those found elsewhere, and one group that holds nearly
+    A repeated pair also occurs outside the largest group of its first item. So that group is
+    never expanded, only probed for the pairs found elsewhere, and one group that holds nearly
     every item costs no more than its rows.
     """
-    sizes = members.groupBy(group).agg(F.count("*").alias("size"))
-    items = lookup(members, sizes, group).groupBy(item)
-    items = stage(
-        items.agg(F.count("*").alias("groups"), F.max_by(group, "size").alias("largest")).where(
-            F.col("groups") >= 2
-        )
-    ).rows
-    frequent = lookup(members, items, item, "inner")
-    anchors = frequent.where(F.col(group) != F.col("largest"))
-    partners = frequent.select(group, F.col(item).alias("item_b"))
-    found = (
-        with_partners(anchors.select(group, F.col(item).alias("item_a")), partners, [group], "item_b")
-        .where(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b")
-        .count()
-    )
-    found = lookup(found, items.toDF("item_a", "with_a", group), "item_a")
-    probed = lookup(found, partners.withColumn("hit", F.lit(1)), [group, "item_b"])
-    pairs = probed.withColumn("both", F.col("count") + F.coalesce("hit", F.lit(0)))
-    supports = items.select(F.col(item).alias("item_b"), F.col("groups").alias("with_b"))
-    return lookup(pairs.where(F.col("both") >= 2), supports, "item_b").select(
-        "item_a", "item_b", "both", "with_a", "with_b"
-    )
+    largest = large_members.groupBy("item").agg(F.max(F.struct("size", "group")).alias("top"))
+    largest = largest.select(F.col("item").alias("item_a"), "top.group")
+    partners = large_members.select("group", F.col("item").alias("item_b"))
+    anchors = lookup(partners.toDF("group", "item_a"), largest, ["group", "item_a"], "left_anti")
+    large_pairs = with_partners(anchors, partners, ["group"], "item_b").where("item_a < item_b")
+    found = small_pairs.unionByName(large_pairs.drop("group")).groupBy("item_a", "item_b").count()
+    hits = partners.withColumn("hit", F.lit(1))
+    probed = lookup(lookup(found, largest, "item_a"), hits, ["group", "item_b"])
+    return probed.withColumn("count", F.col("count") + F.coalesce("hit", F.lit(0)))
+
+
+def repeated_pairs(members: DataFrame, group: str, item: str) -> DataFrame:
+    """Find the pairs of items that are together in at least two groups, with exact counts.
+
+    ``members`` has one row per group and item, and is read several times. Returns ``item_a`` <
+    ``item_b``, and the numbers of groups with ``both``, ``with_a`` and ``with_b``.
+    """
+    members = members.select(group, item).toDF("group", "item")
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
+    large = stage(sizes.where(F.col("size") > PARTNERS_PER_BLOCK))
+    if large.size:
+        small_pairs = _small_group_pairs(lookup(members, large.rows, "group", "left_anti"))
+        counts = _count_with_large_groups(small_pairs, lookup(members, large.rows, "group", "inner"))
+    else:
+        counts = _small_group_pairs(members).groupBy("item_a", "item_b").count()
+    pairs = counts.where("count >= 2").select("item_a", "item_b", F.col("count").alias("both"))
+    supports = members.groupBy("item").count()
+    pairs = lookup(pairs, supports.toDF("item_a", "with_a"), "item_a")
+    return lookup(pairs, supports.toDF("item_b", "with_b"), "item_b")

@@ -92,12 +92,15 @@ def load_courses(
 ) -> LoadReport:
     """Insert every section whose course code, in any case, is not stored, in section id order."""
     table = warehouse.table(DIM_COURSE)
-    figures = {"corrections": log_corrections(source, warehouse)} if log else {}
-    code = F.lower("kode_mata_kuliah").alias("code")
-    candidates = stamp_current(clean_sections(source.read(SECTIONS), source), load_date)
-    unseen = without_keys(candidates.select("*", code), table.read().select(code), ["code"])
-    loaded = append_numbered(table, unseen, ["id", *NATURAL_KEY, *TRACKED, "nama", "sks"])
-    return report(table, **figures, loaded=loaded)
+    rows = stamp_current(clean_sections(source.read(SECTIONS), source), load_date)
+    if table.exists():
+        code = F.lower("kode_mata_kuliah").alias("code")
+        rows = without_keys(rows.select("*", code), table.read().select(code), ["code"])
+    insert = partial(append_numbered, table, rows, ["id", *NATURAL_KEY, *TRACKED, "nama", "sks"])
+    if not log:
+        return report(table, loaded=insert())
+    loaded, logged = concurrently(source.spark, insert, partial(log_corrections, source, warehouse))
+    return report(table, corrections=logged, loaded=loaded)
 
 
 @scratch_scope()

@@ -15,7 +15,7 @@ from starloom.plans.loading import LoadReport, report
 from starloom.plans.timeline import EARLIER_LOAD, as_extracted
 from starloom.schemas import ADVISORS, DEPARTMENTS, DIM_STUDENT, STUDENTS
 from starloom.sources.extracts import ParquetSource, Source
-from starloom.sources.scratch import Staged, scratch_scope, stage
+from starloom.sources.scratch import scratch_scope, stage
 from starloom.sources.tables import TableSpec
 from starloom.sources.warehouse import Warehouse, trial_warehouse
 
@@ -65,10 +65,6 @@ def student_keys(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(DIM_STUDENT).select(_student_number().alias("nrp"), "mahasiswa_id")
 
 
-def _numbered_from_one(source: Source) -> Staged:
-    return number_rows(clean_students(source), "mahasiswa_id", order_by=[_student_number()])
-
-
 def key_conflicts(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Show, for each batch row, whether its key is taken and by which stored student."""
     old = stored.select(
@@ -88,10 +84,11 @@ def load_students(source: Source, warehouse: Warehouse) -> LoadReport:
     If any of those keys is taken, nothing is loaded and the batch goes to the findings instead.
     """
     table = warehouse.table(DIM_STUDENT)
-    batch, stored = _numbered_from_one(source), table.read()
-    conflicts = stored.where(F.col("mahasiswa_id").between(1, batch.size)).count()
+    batch = number_rows(clean_students(source), "mahasiswa_id", order_by=[_student_number()])
+    is_wanted = F.col("mahasiswa_id").between(1, batch.size)
+    conflicts = table.read().where(is_wanted).count() if table.exists() else 0
     if conflicts:
-        warehouse.findings(KEY_CONFLICTS).replace(key_conflicts(batch.rows, stored))
+        warehouse.findings(KEY_CONFLICTS).replace(key_conflicts(batch.rows, table.read()))
     return report(table, conflicts=conflicts, loaded=0 if conflicts else table.append(batch.rows))
 
 

@@ -68,6 +68,7 @@ def _stage_plans(source: Source, warehouse: Warehouse) -> Staged:
         approval_plans(source, warehouse).drop("frs_id", "logged"),
         most_copies=F.coalesce(F.max("copies"), F.lit(1)),
         dropped=total_if(F.col(DECISION_DAY_KEY).isNull(), "copies"),
+        decision_days=F.size(F.collect_set("tanggal")),
     )
 
 
@@ -88,7 +89,7 @@ def _append(source: Source, warehouse: Warehouse, **figures) -> LoadReport:
     return report(
         table,
         **figures,
-        decision_days=decided.rows.agg(F.count_distinct("tanggal")).first()[0],
+        decision_days=decided.metrics["decision_days"],
         calendar_days=date_keys(warehouse).count(),
         dropped=decided.metrics["dropped"],
         loaded=append_numbered(table, _expand(decided)),

@@ -39,7 +39,7 @@ def report(table: Table, **figures: Any) -> LoadReport:
 
 def require_empty(table: Table) -> None:
     """Refuse a first load that would put its rows into a table a second time."""
-    if not table.read().isEmpty():
+    if table.exists() and not table.read().isEmpty():
         raise LoadRefused(f"{table.spec.name} already has rows")
 
 
@@ -47,15 +47,21 @@ def require_empty(table: Table) -> None:
 def append_numbered(table: Table, rows: DataFrame, order_by: Sequence[Column | str] = ()) -> int:
     """Append rows under the next surrogate keys, and return how many there were."""
     key = table.spec.key
-    numbered = number_rows(rows, key, highest_key(table.read(), key), order_by)
+    last_key = highest_key(table.read(), key) if table.exists() else 0
+    numbered = number_rows(rows, key, last_key, order_by)
     return table.append(numbered.rows) if numbered.size else 0
 
 
+def not_loaded(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
+    """Keep the rows whose key the table lacks. Null equals null."""
+    return without_keys(rows, table.read(), keys) if table.exists() else rows
+
+
 def insert_missing(
     table: Table, rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str] = ()
 ) -> int:
     """Append the rows whose key is not stored yet; rows that share an unseen key all go in."""
-    return append_numbered(table, without_keys(rows, table.read(), keys), order_by)
+    return append_numbered(table, not_loaded(rows, table, keys), order_by)
 
 
 def with_batch(table: Table, first: LoadReport) -> DataFrame:

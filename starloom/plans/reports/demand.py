@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import TERM, term_number
 from starloom.functions.numbers import flag
-from starloom.operators.joins import all_present, lookup
+from starloom.operators.joins import all_present, lookup, with_keys
 from starloom.operators.pairs import repeated_pairs, with_partners
 from starloom.plans.loading import LoadReport, report
 from starloom.plans.registration import (
+    ADD,
+    DROP,
     count_actions,
     course_lines,
+    folded_action,
     plan_terms,
     section_courses,
     sections,
@@ -112,18 +115,19 @@ def top_dropped_courses(spark: SparkSession, source_dir: str, top: int = 10) ->
 def section_swaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the plans that dropped one section and added another that day or the next."""
     source = ParquetSource(spark, source_dir)
-    lines = source.read(LINES).where(all_present("frs_id", "tanggal"))
+    plan_day = ["frs_id", "tanggal"]
+    lines = source.read(LINES).where(all_present(*plan_day))
     lines = lookup(lines, sections(source), "kelas_id", "left_semi")
-    days = count_actions(lines, "frs_id", "tanggal", "kelas_id")
-    left = days.where("drops > 0").select(
+    left = lines.where(folded_action() == DROP).select(
         "frs_id",
         F.explode(F.array("tanggal", F.date_add("tanggal", 1))).alias("tanggal"),
         F.col("kelas_id").alias("from_kelas_id"),
     )
-    taken = days.where("adds > 0").withColumnRenamed("kelas_id", "to_kelas_id")
-    taken = lookup(taken, left.select("frs_id", "tanggal").distinct(), ["frs_id", "tanggal"], "semi")
+    left = stage(left.distinct()).rows
+    taken = with_keys(lines.where(folded_action() == ADD), left, plan_day)
+    taken = stage(taken.select(*plan_day, F.col("kelas_id").alias("to_kelas_id")).distinct()).rows
     swaps = (
-        with_partners(left, taken, ["frs_id", "tanggal"], "to_kelas_id")
+        with_partners(left, taken, plan_day, "to_kelas_id")
         .where("from_kelas_id != to_kelas_id")
         .groupBy("from_kelas_id", "to_kelas_id")
         .agg(F.count_distinct("frs_id").alias("plans"))

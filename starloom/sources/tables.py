@@ -37,12 +37,13 @@ class TableSpec:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select the table's columns, cast to their declared types."""
-        return rows.select([F.col(name).cast(kind) for name, kind in self.types.items()])
+        casts = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.types.items())
+        return rows.selectExpr(*casts)
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """Return no rows, in a form that lets the optimiser drop the joins against them."""
-        nulls = [F.lit(None).cast(kind).alias(name) for name, kind in self.types.items()]
-        return spark.range(0).select(nulls).limit(0)
+        nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.types.items())
+        return spark.range(0).selectExpr(*nulls).limit(0)
 
 
 class Table(ABC):
@@ -50,6 +51,10 @@ class Table(ABC):
 
     spec: TableSpec
 
+    @abstractmethod
+    def exists(self) -> bool:
+        """Whether the table has been created. This runs no Spark job."""
+
     @abstractmethod
     def read(self) -> DataFrame:
         """Return the rows, with the declared schema. An absent table has none."""
@@ -85,6 +90,9 @@ class FolderTable(Table):
         if not re.fullmatch(r"[\w.-]*", self.run_id):
             raise ValueError(f"a run id has only letters, digits, '_', '.', '-': {self.run_id!r}")
 
+    def exists(self) -> bool:
+        return bool(self._writes())
+
     def read(self) -> DataFrame:
         return self._read(self.paths())
 
