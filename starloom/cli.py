@@ -10,10 +10,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.jobs import JOBS
+from starloom.models import staff
 from starloom.plans import runs
 from starloom.plans.audits import loads as audits
+from starloom.plans.dimensions import courses, students
+from starloom.plans.facts import enrolment_lines
+from starloom.plans.facts.cancellations import append_requests
+from starloom.plans.facts.changes import merge_section_changes
+from starloom.plans.facts.decisions import load_plan_approvals, upsert_decisions
 from starloom.plans.ingest import ingest_lines, read_line_dump
-from starloom.plans.reports import star
+from starloom.plans.reports import demand, sketches, star
 from starloom.schemas import ARCHIVE, CANCELLATIONS, DECISION_LOG, FACTS, LINES, PAYMENTS, PLANS
 from starloom.session import build_session
 from starloom.sources.databases import Database, DatabaseSource, DatabaseWarehouse
@@ -22,6 +28,21 @@ from starloom.sources.warehouse import ParquetWarehouse, Warehouse
 from starloom.streaming import cancellations, course_versions, decisions, lines, payments
 from starloom.streaming.runtime import drain, file_stream
 
+# The loads that are no part of a first load or refresh, each with the options that it takes.
+OTHER_LOADS = {
+    "course-history": (courses.rebuild_course_history, ["load_date"]),
+    "student-history": (students.rebuild_student_history, ["load_date"]),
+    "staff": (staff.load_staff, []),
+    "enrolment-lines": (enrolment_lines.load_enrolment_lines, []),
+    "stable-enrolments": (enrolment_lines.append_stable_enrolments, ["batch"]),
+    "plan-approvals": (load_plan_approvals, []),
+    "plan-decisions": (upsert_decisions, []),
+    "requests": (append_requests, ["batch"]),
+    "section-changes": (merge_section_changes, ["batch"]),
+    "daily-seats": (demand.load_daily_seats, []),
+    "student-sketches": (sketches.append_student_sketches, []),
+}
+
 AUDITS = {
     "row-counts": audits.row_counts,
     "unmatched-dates": audits.unmatched_dates,
@@ -38,6 +59,7 @@ REPORTS = {
         facts["fact_cancellation"], warehouse
     ),
     "drill-across": star.drill_across,
+    "key-integrity": audits.key_integrity,
 }
 
 # Each streaming job, the tables that it reads as streams, and whether it needs static ones too.
@@ -94,6 +116,15 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the loads that keep histories, snapshots or stricter facts."""
+    load, wanted = OTHER_LOADS[args.name]
+    if "batch" in wanted and args.batch is None:
+        raise SystemExit(f"{args.name} loads numbered batches: give --batch")
+    options = {option: getattr(args, option) for option in wanted}
+    load(_source(spark, args), _warehouse(spark, args), **options)
+
+
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """Compare a stored warehouse with its source."""
     _deliver(AUDITS[args.name](_source(spark, args), _warehouse(spark, args)), args)
@@ -141,8 +172,10 @@ def _parser() -> ArgumentParser:
 
     load = ArgumentParser(add_help=False, parents=[source, warehouse])
     load.add_argument("--load-date", type=date.fromisoformat, default=date.today())
-    load.add_argument("--only", nargs="+", default=(), metavar="LOAD", help="run just these loads")
-    load.add_argument("--log-days", action="store_true", help="put decision days in the calendar")
+
+    whole = ArgumentParser(add_help=False, parents=[load])
+    whole.add_argument("--only", nargs="+", default=(), metavar="LOAD", help="run just these loads")
+    whole.add_argument("--log-days", action="store_true", help="put decision days in the calendar")
 
     result = ArgumentParser(add_help=False)
     result.add_argument("--output", help="new folder to write the result to, instead of showing it")
@@ -157,12 +190,16 @@ def _parser() -> ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    command("first-load", _first_load, load)
+    command("first-load", _first_load, whole)
 
-    refresh = command("refresh", _refresh, load)
+    refresh = command("refresh", _refresh, whole)
     refresh.add_argument("--insert-students", action="store_true", help="also add new students")
     refresh.add_argument("--run-id", help="tells two refreshes with one load date apart")
 
+    other = command("load", _load, load)
+    other.add_argument("name", choices=OTHER_LOADS)
+    other.add_argument("--batch", type=int, help="the number of this batch")
+
     command("audit", _audit, source, warehouse, result).add_argument("name", choices=AUDITS)
     command("report", _report, warehouse, result).add_argument("name", choices=REPORTS)
     command("ingest", _ingest, warehouse).add_argument("dump", help="folder of CSV files")

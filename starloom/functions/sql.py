@@ -1,4 +1,4 @@
-"""The column functions restated for DuckDB, from which the ``sql`` modules state expected results."""
+"""The column functions restated for DuckDB, for the ``sql`` modules that state expected results."""
 
 _SPACE = r"[\t-\r\x{85}\p{Z}]"
 _CASED = r"\p{Lu}\p{Ll}\p{Lt}"

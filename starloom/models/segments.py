@@ -31,8 +31,9 @@ SEEDS = range(5)
 def student_measures(source: Source) -> DataFrame:
     """Return each student's mean grade, and the shares of their plans with a drop and a payment."""
     drops = source.read(LINES).where(folded_action() == DROP).groupBy("frs_id").count()
+    with_drops = plans(source).join(drops, "frs_id", "left")
     shares = (
-        lookup(plans(source).join(drops, "frs_id", "left"), payment_totals(source), STUDENT_SEMESTER)
+        lookup(with_drops, payment_totals(source), STUDENT_SEMESTER)
         .groupBy("nrp")
         .agg(
             F.avg(flag(F.col("count") > 0)).alias("drop_share"),
@@ -51,22 +52,28 @@ def _nearest(point: list[Column], centres: list[list[float]]) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
+def _best_centres(points: DataFrame, variance: float) -> tuple[float, list[list[float]]]:
+    """Run k-means until it uses every segment and fits well; return its unexplained share too."""
+    fits = []
+    for seed in SEEDS:
+        model = KMeans(k=SEGMENTS, seed=seed, tol=1e-2).fit(points)
+        unused = SEGMENTS - sum(size > 0 for size in model.summary.clusterSizes)
+        unexplained = model.summary.trainingCost / variance
+        fits.append((unused, unexplained, sorted(c.tolist() for c in model.clusterCenters())))
+        if not unused and unexplained <= GOOD_FIT:
+            break
+    return min(fits)[1:]
+
+
 def segment_students(measures: DataFrame) -> Evaluated:
-    """Cluster students by k-means on their standardised measures; segment 0 has the lowest grades."""
+    """Cluster students on their standardised measures. Segment 0 has the lowest grades."""
     spreads = {name: F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in MEASURES}
     students = stage(measures, **spreads)
     point = [F.col(name) / students.metrics[name] for name in MEASURES if students.metrics[name]]
     segment, unexplained = F.lit(0), None
     if point:
-        features = students.rows.select(array_to_vector(F.array(*point)).alias("features"))
-        fits = []
-        for seed in SEEDS:
-            model = KMeans(k=SEGMENTS, seed=seed, tol=1e-2).fit(features)
-            centres = sorted(centre.tolist() for centre in model.clusterCenters())
-            fits.append((model.summary.trainingCost / (students.size * len(point)), centres))
-            if fits[-1][0] <= GOOD_FIT and sum(map(bool, model.summary.clusterSizes)) == SEGMENTS:
-                break
-        unexplained, centres = min(fits)
+        points = students.rows.select(array_to_vector(F.array(*point)).alias("features"))
+        unexplained, centres = _best_centres(points, students.size * len(point))
         segment = _nearest(point, centres)
     segmented = students.rows.withColumn("segment", segment)
     return evaluated("student_segments", segmented, unexplained_variance=unexplained)

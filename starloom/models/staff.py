@@ -2,7 +2,7 @@
 
 Names are compared bare: without honorifics, degrees, accents, case, spaces or punctuation. A
 lecturer links to the advisor with the same or a nearly equal bare name, and a spelling too mangled
-for that follows the others of its spelling group. Lecturers who remain are staff in their own right.
+for that follows the others of its spelling group. Any other lecturer becomes new staff.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -90,7 +90,8 @@ def link_lecturers(spellings: DataFrame, advisors: DataFrame) -> DataFrame:
     """
     named = advisors.where(~F.col("name").isin(*PLACEHOLDERS))
     by_name = named.groupBy("name").agg(
-        F.min("dosen_wali_id").alias("first_id"), F.count_distinct("dosen_wali_id").alias("namesakes")
+        F.min("dosen_wali_id").alias("first_id"),
+        F.count_distinct("dosen_wali_id").alias("namesakes"),
     )
     by_titles = named.groupBy("name", F.col("spelling").alias("proposed")).agg(
         F.min("dosen_wali_id").alias("titled_id")

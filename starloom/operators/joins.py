@@ -19,12 +19,12 @@ def lookup(
 
     Adaptive execution broadcasts a side that it measures to be small, and otherwise splits hot
     partitions. But it splits only where both sides come straight from a shuffle, which is not so
-    after an aggregate or another join on the same key. Joining on derived copies of the key
-    gives the join shuffles of its own, so that the split is always possible.
+    after an aggregate or another join on the same key. Joining on copies of the key, made by
+    an expression that the optimiser does not see through, gives the join shuffles of its own.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    left = {f"_left_{key}": F.coalesce(key, key) for key in keys}
-    right = {f"_right_{key}": F.coalesce(key, key) for key in keys}
+    left = {f"_left_{key}": F.greatest(key, key) for key in keys}
+    right = {f"_right_{key}": F.greatest(key, key) for key in keys}
     matches = [
         F.col(a).eqNullSafe(F.col(b)) if nulls_match else F.col(a) == F.col(b)
         for a, b in zip(left, right, strict=True)

@@ -70,7 +70,8 @@ def repeated_pairs(members: DataFrame, group: str, item: str) -> DataFrame:
     large = stage(sizes.where(F.col("size") > PARTNERS_PER_BLOCK))
     if large.size:
         small_pairs = _small_group_pairs(lookup(members, large.rows, "group", "left_anti"))
-        counts = _count_with_large_groups(small_pairs, lookup(members, large.rows, "group", "inner"))
+        large_members = lookup(members, large.rows, "group", "inner")
+        counts = _count_with_large_groups(small_pairs, large_members)
     else:
         counts = _small_group_pairs(members).groupBy("item_a", "item_b").count()
     pairs = counts.where("count >= 2").select("item_a", "item_b", F.col("count").alias("both"))

@@ -60,6 +60,12 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
 
 
+def widen(scan: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores if it has fewer splits, as one file or a database may have."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def repeat_rows(rows: DataFrame, copies: str, most: int) -> DataFrame:
     """Repeat each row as often as its ``copies`` column says, which is from 1 to ``most``.
 

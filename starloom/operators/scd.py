@@ -201,18 +201,19 @@ def change_feed(snapshots: DataFrame, key: str, dated: str, last: date) -> DataF
 
     A member's state is the set of its distinct rows. Each row is sent to its own snapshot and to
     the next, and a row that arrives from only one side is a difference. ``last`` is the date of
-    the final snapshot, which may have no rows.
+    the final snapshot, which may have no rows. What is broadcast is one row per snapshot day.
     """
-    dates = snapshots.select(dated).distinct().agg(F.collect_set(dated).alias("dates"))
-    ordered = F.sort_array(F.array_union("dates", F.lit([last])))
-    positions = dates.select(ordered.alias("dates"), F.posexplode(ordered).alias("at", dated))
-    successors = positions.select(
+    dates = F.sort_array(F.array_union(F.collect_set(dated), F.lit([last])))
+    schedule = snapshots.agg(dates.alias("dates")).select(
+        "dates", F.posexplode("dates").alias("at", dated)
+    )
+    successors = schedule.select(
         dated,
         F.when(F.col("at") > 0, F.col(dated)).alias("_later"),
         F.get("dates", F.col("at") + 1).alias("_earlier"),
     )
     values = [column for column in snapshots.columns if column != dated]
-    sent = snapshots.dropna(subset=key).join(successors, dated).drop(dated)
+    sent = snapshots.dropna(subset=key).join(F.broadcast(successors), dated).drop(dated)
     sent = sent.unpivot(values, ["_later", "_earlier"], "_side", dated).dropna(subset=dated)
     rows = sent.groupBy(*values, dated).agg(
         F.bool_or(F.col("_side") == "_earlier").alias("_was"),

@@ -1,5 +1,10 @@
 """Data-quality reports on the source tables and on what the loads make of them."""
 
+from starloom.plans.audits.consistency import (
+    audit_approval_conflicts,
+    audit_early_drops,
+    wrong_year_repairs,
+)
 from starloom.plans.audits.extracts import (
     audit_cleaning,
     audit_date_coverage,
@@ -13,6 +18,7 @@ from starloom.plans.audits.loads import (
     audit_credit_inflation,
     audit_incremental_drift,
     audit_row_counts,
+    audit_star_integrity,
     audit_unmatched_dates,
     high_water_marks,
 )
@@ -24,8 +30,12 @@ __all__ = [
     "audit_date_coverage",
     "source_profile",
     "snapshot_change_feed",
+    "audit_approval_conflicts",
+    "audit_early_drops",
+    "wrong_year_repairs",
     "audit_unmatched_dates",
     "audit_row_counts",
+    "audit_star_integrity",
     "audit_credit_inflation",
     "audit_incremental_drift",
     "high_water_marks",

@@ -79,7 +79,9 @@ def audit_repeated_keys(spark: SparkSession, source_dir: str) -> DataFrame:
         DECISION_LOG: ["frs_id", "tanggal"],
         LINES: ["frs_id", "kelas_id", "tanggal"],
     }
-    counts = {spec.name: repeated_key_counts(read(spec), key) for spec, key in business_keys.items()}
+    counts = {
+        spec.name: repeated_key_counts(read(spec), key) for spec, key in business_keys.items()
+    }
     return stack_named("table_name", counts)
 
 

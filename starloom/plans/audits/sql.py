@@ -1,7 +1,7 @@
 """What the audit jobs return with their default dates, stated in DuckDB SQL."""
 
 from starloom.functions.sql import clean, collapse, folded, strip, total
-from starloom.plans.dimensions.sql import CALENDAR_DAYS, DIM_DATE_INCREMENTAL, TODAY
+from starloom.plans.dimensions.sql import CALENDAR_DAYS, DIM_ADVISOR, DIM_DATE_INCREMENTAL, TODAY
 from starloom.plans.facts import sql as facts
 from starloom.schemas import SOURCE_TABLES
 
@@ -150,7 +150,8 @@ AUDIT_ROW_COUNTS = facts.over_star(
                 "read": "pembatalan_frs",
                 "no_plan": "pembatalan_frs ANTI JOIN frs ON id = frs_id",
                 "no_date": f"""{_PLANNED_REQUESTS}
-                    WHERE (tanggal_pengajuan {_IS_DAY} AND tanggal_disetujui {_IS_DAY}) IS NOT TRUE""",
+                    WHERE (tanggal_pengajuan {_IS_DAY} AND tanggal_disetujui {_IS_DAY})
+                          IS NOT TRUE""",
                 "loaded": f"({facts.cancellation_rows()})",
             },
         }.items()
@@ -158,9 +159,81 @@ AUDIT_ROW_COUNTS = facts.over_star(
     )
 )
 
+_STUDENT_KEY = ("mahasiswa_id", "students", "mahasiswa_id")
+_COURSE_KEY = ("mata_kuliah_id", "courses", "mata_kuliah_id")
+_ADVISOR_KEY = ("dosen_wali_id", f"({DIM_ADVISOR})", "dosen_wali_id")
+_ACTION_KEY = ("status_perubahan_kelas_id", "actions", "status_perubahan_kelas_id")
+
+AUDIT_STAR_INTEGRITY = facts.over_star(
+    _UNION.join(
+        f"""
+        SELECT '{name}' AS load_name, '{column}' AS column_name, count(*) AS n_rows,
+               count(*) - count(f.{column}) AS null_rows,
+               count(f.{column}) - count(d.{key}) AS dangling_rows
+        FROM ({rows}) f LEFT JOIN {dimension} d ON d.{key} = f.{column} HAVING count(*) > 0"""
+        for name, rows, keys, date_keys in (
+            ("fact_enrolment", facts.enrolment_rows(), [_COURSE_KEY], ["waktu_id"]),
+            ("fact_approval", facts.approval_rows(), [_ADVISOR_KEY], ["waktu_persetujuan_id"]),
+            (
+                "fact_cancellation",
+                facts.cancellation_rows(),
+                [],
+                ["waktu_pengajuan_id", "waktu_verifikasi_id"],
+            ),
+            ("fact_change", facts.change_rows(), [_COURSE_KEY, _ACTION_KEY], ["waktu_id"]),
+        )
+        for column, dimension, key in (
+            _STUDENT_KEY,
+            *keys,
+            *((date_key, "days", "waktu_id") for date_key in date_keys),
+        )
+    )
+)
+
+AUDIT_APPROVAL_CONFLICTS = f"""
+SELECT id AS frs_id, tanggal_disetujui, status, tanggal AS decided_at,
+       CASE WHEN {folded("status")} = 'DISETUJUI' THEN
+                CASE WHEN tanggal_disetujui IS NULL THEN 'approval_not_recorded'
+                     WHEN tanggal_disetujui <> tanggal::DATE THEN 'approved_on_another_day' END
+            WHEN tanggal_disetujui NOTNULL THEN
+                CASE WHEN tanggal IS NULL THEN 'approval_not_logged' ELSE 'decided_otherwise' END
+       END AS conflict
+FROM frs LEFT JOIN ({facts.latest_entries("(FROM log_frs WHERE tanggal NOTNULL)")}) e
+                ON e.frs_id = id
+WHERE conflict NOTNULL"""
+
+AUDIT_EARLY_DROPS = f"""
+WITH daily AS (
+    SELECT frs_id, kelas_id, tanggal,
+           count(*) FILTER ({folded("action")} = 'DROP')
+               - count(*) FILTER ({folded("action")} = 'ADD') AS net
+    FROM detail_frs WHERE frs_id NOTNULL AND kelas_id NOTNULL AND tanggal NOTNULL GROUP BY ALL)
+SELECT frs_id, kelas_id, min(tanggal) AS first_day, max(surplus)::BIGINT AS surplus_drops
+FROM (
+    SELECT frs_id, kelas_id, a.tanggal, sum(b.net) AS surplus
+    FROM daily a JOIN daily b USING (frs_id, kelas_id) WHERE b.tanggal <= a.tanggal GROUP BY ALL)
+WHERE surplus > 0 GROUP BY ALL"""
+
+WRONG_YEAR_REPAIRS = """
+WITH stray AS (
+    SELECT source_name, frs_id, tanggal, count(*) AS n_rows, logged_day
+    FROM (SELECT 'frs' AS source_name, id AS frs_id, tanggal_disetujui AS tanggal FROM frs
+          UNION ALL SELECT 'detail_frs', frs_id, tanggal FROM detail_frs
+          UNION ALL SELECT 'pembatalan_frs', frs_id, tanggal_pengajuan FROM pembatalan_frs)
+    JOIN (SELECT frs_id, min(tanggal)::DATE AS logged_day FROM log_frs GROUP BY ALL) USING (frs_id)
+    WHERE abs(tanggal - logged_day) > 365 GROUP BY ALL)
+SELECT *, (
+    SELECT min(moved) FROM (
+        SELECT (tanggal + to_years((year(logged_day) - year(tanggal) + step)::INT))::DATE AS moved
+        FROM range(-1, 2) steps(step))
+    WHERE abs(moved - logged_day) <= 120
+      AND tanggal NOT IN (DATE '1899-12-30', DATE '1900-01-01', DATE '1970-01-01')
+) AS proposed_day
+FROM stray"""
+
 AUDIT_CREDIT_INFLATION = facts.over_star(f"""
-SELECT id AS frs_id, coalesce(t.credits, 0) AS true_credits, coalesce(l.credits, 0) AS loaded_credits,
-       loaded_credits - true_credits AS excess_credits
+SELECT id AS frs_id, coalesce(t.credits, 0) AS true_credits,
+       coalesce(l.credits, 0) AS loaded_credits, loaded_credits - true_credits AS excess_credits
 FROM frs
 LEFT JOIN ({facts.added_credits("mata_kuliah")}) t ON t.frs_id = id
 LEFT JOIN ({facts.added_credits("courses")}) l ON l.frs_id = id

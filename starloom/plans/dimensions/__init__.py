@@ -1,6 +1,7 @@
 """The six dimensions: their first loads, their refreshes and jobs that try them out."""
 
 from starloom.plans.dimensions.advisors import (
+    advisor_key_crosswalk,
     dim_advisor,
     dim_advisor_incremental,
     dim_advisor_insert_missing,
@@ -17,6 +18,7 @@ from starloom.plans.dimensions.labels import dim_action, dim_labels_conformed, d
 from starloom.plans.dimensions.students import (
     audit_key_conflicts,
     dim_student,
+    dim_student_history,
     dim_student_incremental,
     dim_student_upsert,
     student_column_diff,
@@ -26,9 +28,11 @@ __all__ = [
     "dim_advisor",
     "dim_advisor_incremental",
     "dim_advisor_insert_missing",
+    "advisor_key_crosswalk",
     "dim_student",
     "dim_student_incremental",
     "dim_student_upsert",
+    "dim_student_history",
     "student_column_diff",
     "audit_key_conflicts",
     "dim_course",

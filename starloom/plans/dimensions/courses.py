@@ -187,6 +187,7 @@ def line_version_as_of(
         nulls_match=True,
     ).select(F.col("kelas_id").alias("section"), EFFECTIVE, EXPIRATION, *TRACKED)
     day = F.col("tanggal")
-    covers = [F.col("kelas_id") == F.col("section"), day >= F.col(EFFECTIVE), day < F.col(EXPIRATION)]
-    lines = source.read(LINES).join(versions, covers, "left")
+    covers_day = (F.col(EFFECTIVE) <= day) & (day < F.col(EXPIRATION))
+    own_section = F.col("kelas_id") == F.col("section")
+    lines = source.read(LINES).join(versions, own_section & covers_day, "left")
     return lines.select(*LINES.columns, F.col(EFFECTIVE).alias("version_date"), *TRACKED)

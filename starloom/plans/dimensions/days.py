@@ -8,10 +8,18 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import calendar_attributes, in_calendar_range
 from starloom.operators.rows import stack
-from starloom.plans.loading import LoadReport, insert_missing, report, require_empty, with_batch
+from starloom.plans.loading import (
+    LoadReport,
+    not_loaded,
+    report,
+    require_empty,
+    with_batch,
+    with_next_keys,
+)
 from starloom.plans.timeline import EARLIER_LOAD, activity_until
 from starloom.schemas import CANCELLATIONS, DATE_COLUMNS, DIM_DATE, LINES, PAYMENTS, PLANS
 from starloom.sources.extracts import ParquetSource, Source
+from starloom.sources.scratch import scratch_scope
 from starloom.sources.tables import TableSpec
 from starloom.sources.warehouse import Warehouse, trial_warehouse
 
@@ -35,6 +43,7 @@ def date_keys(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(DIM_DATE).select("waktu_id", "tanggal")
 
 
+@scratch_scope()
 def refresh_calendar(
     source: Source, warehouse: Warehouse, tables: Sequence[TableSpec] = CALENDAR_SOURCES
 ) -> LoadReport:
@@ -43,8 +52,11 @@ def refresh_calendar(
     Add the decision log to ``tables`` to keep decisions made on otherwise quiet days.
     """
     table = warehouse.table(DIM_DATE)
-    days = calendar_days(source, tables)
-    return report(table, loaded=insert_missing(table, days, ["tanggal"], ["tanggal"]))
+    days = not_loaded(calendar_days(source, tables), table, ["tanggal"])
+    added = with_next_keys(
+        table, days, ["tanggal"], first_day=F.min("tanggal"), last_day=F.max("tanggal")
+    )
+    return report(table, **added.metrics, loaded=table.append(added.rows) if added.size else 0)
 
 
 def load_calendar(

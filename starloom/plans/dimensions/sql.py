@@ -19,7 +19,7 @@ _EXTRACT = f"FROM arsip_master WHERE tanggal_ekstrak = {EARLIER} AND tabel ="
 _SECTION_COLUMNS = "kelas_id AS id, kode_mata_kuliah, nama_kelas, dosen, kapasitas"
 OLD_ADVISORS = f"(SELECT dosen_wali_id AS id, nama, email {_EXTRACT} 'dosen_wali')"
 OLD_STUDENTS = f"""(
-    SELECT nrp, nama, email, jurusan_id, dosen_wali_id {_EXTRACT} 'mahasiswa' AND nrp IS NOT NULL)"""
+    SELECT nrp, nama, email, jurusan_id, dosen_wali_id {_EXTRACT} 'mahasiswa' AND nrp NOTNULL)"""
 OLD_SECTIONS = f"(SELECT {_SECTION_COLUMNS} {_EXTRACT} 'kelas')"
 ARCHIVED_SECTIONS = f"""
     SELECT {_SECTION_COLUMNS}, tanggal_ekstrak AS dated FROM arsip_master WHERE tabel = 'kelas'"""
@@ -35,7 +35,8 @@ def same_section(left: str, right: str) -> str:
 
 def cleaned_advisors(advisors: str = "dosen_wali") -> str:
     return f"""
-    SELECT id, {compact_degrees("nama")} AS nama, lower({strip("email")}) AS email FROM {advisors}"""
+    SELECT id, {compact_degrees("nama")} AS nama, lower({strip("email")}) AS email
+    FROM {advisors}"""
 
 
 def advisor_dimension(advisors: str) -> str:
@@ -56,7 +57,8 @@ FROM ({DIM_ADVISOR}) live ANTI JOIN stored ON {same("live", "stored", "email")}"
 
 DIM_ADVISOR_INCREMENTAL = f"""
 WITH stored AS ({advisor_dimension(OLD_ADVISORS)}),
-live AS (FROM ({cleaned_advisors()}) QUALIFY row_number() OVER (PARTITION BY email ORDER BY id) = 1),
+live AS (
+    FROM ({cleaned_advisors()}) QUALIFY row_number() OVER (PARTITION BY email ORDER BY id) = 1),
 changed AS (
     SELECT DISTINCT l.nama, l.email FROM live l JOIN stored s ON {same("l", "s", "email")}
     WHERE {compact_degrees("l.nama")} IS DISTINCT FROM {compact_degrees("s.nama")}),
@@ -66,9 +68,16 @@ added AS (
     SELECT nama, email, 'new' FROM live l ANTI JOIN stored s ON {same("l", "s", "email")})
 SELECT *, 'kept' AS outcome FROM stored s ANTI JOIN changed c ON {same("s", "c", "email")}
 UNION ALL
-SELECT (SELECT count(*) FROM stored) + row_number() OVER (ORDER BY outcome DESC, email NULLS FIRST), *
+SELECT (SELECT count(*) FROM stored)
+           + row_number() OVER (ORDER BY outcome DESC, email NULLS FIRST), *
 FROM added"""
 
+ADVISOR_KEY_CROSSWALK = f"""
+SELECT s.dosen_wali_id AS old_key, s.nama AS old_nama, s.email,
+       n.dosen_wali_id AS new_key, n.nama AS new_nama
+FROM ({advisor_dimension(OLD_ADVISORS)}) s
+JOIN ({DIM_ADVISOR_INCREMENTAL}) n ON {same("s", "n", "email")} AND outcome = 'replaced'"""
+
 
 def student_dimension(students: str, advisors: str) -> str:
     return f"""
@@ -94,8 +103,10 @@ OLD_DIM_STUDENT = student_dimension(OLD_STUDENTS, OLD_ADVISORS)
 
 _ATTRIBUTES = ("nama", "email", "nama_jurusan", "nama_dosen_wali")
 
+_BOTH_STUDENTS = f"WITH stored AS ({OLD_DIM_STUDENT}), live AS ({DIM_STUDENT})"
+
 DIM_STUDENT_UPSERT = f"""
-WITH stored AS ({OLD_DIM_STUDENT}), live AS ({DIM_STUDENT})
+{_BOTH_STUDENTS}
 SELECT s.mahasiswa_id, l.* EXCLUDE (mahasiswa_id),
        CASE WHEN {same("s", "l", *_ATTRIBUTES)} THEN 'kept' ELSE 'updated' END AS outcome
 FROM stored s JOIN live l ON s.nrp = l.nrp
@@ -110,13 +121,29 @@ DIM_STUDENT_INCREMENTAL = f"""
 SELECT * EXCLUDE (outcome), {flag("outcome = 'updated'")} AS updated
 FROM ({DIM_STUDENT_UPSERT}) WHERE outcome <> 'inserted'"""
 
-STUDENT_COLUMN_DIFF = f"WITH stored AS ({OLD_DIM_STUDENT}), live AS ({DIM_STUDENT})" + " UNION ALL".join(
+STUDENT_COLUMN_DIFF = _BOTH_STUDENTS + " UNION ALL".join(
     f"""
     SELECT nrp, '{name}' AS column_name, s.{name} AS old_value, l.{name} AS new_value
     FROM stored s JOIN live l USING (nrp) WHERE s.{name} IS DISTINCT FROM l.{name}"""
     for name in _ATTRIBUTES
 )
 
+DIM_STUDENT_HISTORY = f"""
+WITH members AS (
+    FROM (SELECT nrp, jurusan_id, dosen_wali_id, tanggal_ekstrak AS dated FROM arsip_master
+          WHERE tabel = 'mahasiswa' AND nrp NOTNULL AND dated < {TODAY}
+          UNION ALL SELECT nrp, jurusan_id, dosen_wali_id, {TODAY} FROM mahasiswa)
+    QUALIFY row_number() OVER (
+        PARTITION BY nrp, dated ORDER BY jurusan_id NULLS FIRST, dosen_wali_id NULLS FIRST) = 1),
+starts AS (
+    FROM members WINDOW w AS (PARTITION BY nrp ORDER BY dated)
+    QUALIFY row_number() OVER w = 1 OR jurusan_id IS DISTINCT FROM lag(jurusan_id) OVER w
+         OR dosen_wali_id IS DISTINCT FROM lag(dosen_wali_id) OVER w)
+SELECT row_number() OVER (ORDER BY dated, nrp) AS version_id, nrp, jurusan_id, dosen_wali_id,
+       dated AS row_effective_date, lead(dated, 1, DATE '9999-12-31') OVER w AS row_expiration_date,
+       CASE WHEN lead(dated) OVER w IS NULL THEN 'Current' ELSE 'Expired' END AS current_row_flag
+FROM starts WINDOW w AS (PARTITION BY nrp ORDER BY dated)"""
+
 AUDIT_KEY_CONFLICTS = f"""
 SELECT mahasiswa_id, {flag("s.nrp IS NOT NULL")} AS conflict,
        s.nrp AS nrp_lama, s.nama AS nama_lama, l.nrp AS nrp_baru, l.nama AS nama_baru
@@ -197,7 +224,8 @@ def section_history(snapshots: str) -> str:
     SELECT row_number() OVER (ORDER BY dated, {_BY_SECTION}) AS mata_kuliah_id, {_COURSE_COLUMNS},
            dated AS row_effective_date,
            lead(dated, 1, DATE '9999-12-31') OVER w AS row_expiration_date,
-           CASE WHEN lead(dated) OVER w IS NULL THEN 'Current' ELSE 'Expired' END AS current_row_flag
+           CASE WHEN lead(dated) OVER w IS NULL THEN 'Current' ELSE 'Expired' END
+               AS current_row_flag
     FROM starts WINDOW w AS (PARTITION BY kode_mata_kuliah, nama_kelas ORDER BY dated)"""
 
 
@@ -211,7 +239,8 @@ FROM detail_frs l
 LEFT JOIN (
     SELECT k.id, h.* FROM ({cleaned_sections()}) k
     JOIN ({DIM_COURSE_HISTORY}) h ON {same_section("k", "h")}
-) v ON v.id = l.kelas_id AND v.row_effective_date <= l.tanggal AND l.tanggal < v.row_expiration_date"""
+) v ON v.id = l.kelas_id
+   AND v.row_effective_date <= l.tanggal AND l.tanggal < v.row_expiration_date"""
 
 _STATUS_LABEL = proper("raw")
 _ACTION_LABEL = capitalise(strip("raw"))

@@ -10,9 +10,9 @@ from starloom.functions.text import fold_lower, is_email, proper_name, punctuate
 from starloom.operators.joins import lookup
 from starloom.operators.keys import highest_key, number_rows
 from starloom.operators.rows import first_per_key
-from starloom.operators.scd import column_diff, overwrite_columns
+from starloom.operators.scd import EFFECTIVE, column_diff, overwrite_columns, version_history
 from starloom.plans.loading import LoadReport, report
-from starloom.plans.timeline import EARLIER_LOAD, as_extracted
+from starloom.plans.timeline import EARLIER_LOAD, LOAD_DATE, as_extracted, snapshots
 from starloom.schemas import ADVISORS, DEPARTMENTS, DIM_STUDENT, STUDENTS
 from starloom.sources.extracts import ParquetSource, Source
 from starloom.sources.scratch import scratch_scope, stage
@@ -33,6 +33,16 @@ KEY_CONFLICTS = TableSpec(
     nrp_baru="string",
     nama_baru="string",
 )
+DIM_STUDENT_HISTORY = TableSpec(
+    "dim_student_history",
+    version_id="bigint",
+    nrp="bigint",
+    jurusan_id="bigint",
+    dosen_wali_id="bigint",
+    row_effective_date="date",
+    row_expiration_date="date",
+    current_row_flag="string",
+)
 
 
 def _student_number() -> Column:
@@ -114,6 +124,17 @@ def refresh_students(source: Source, warehouse: Warehouse, insert_new: bool = Fa
     return report(table, changed_values=changes.size, inserted=inserted)
 
 
+@scratch_scope()
+def rebuild_student_history(source: Source, warehouse: Warehouse, load_date: date) -> LoadReport:
+    """Store which department and advisor each student had when, which a refresh overwrites."""
+    table, tracked = warehouse.table(DIM_STUDENT_HISTORY), ["jurusan_id", "dosen_wali_id"]
+    dated = snapshots(source, STUDENTS, load_date).dropna(subset="nrp")
+    dated = dated.select("nrp", *tracked, F.col("snapshot_date").alias(EFFECTIVE))
+    versions = version_history(first_per_key(dated, ["nrp", EFFECTIVE]), ["nrp"], tracked)
+    numbered = number_rows(versions, "version_id", order_by=[EFFECTIVE, "nrp"])
+    return report(table, loaded=table.replace(numbered.rows))
+
+
 def dim_student(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the student dimension for the first time."""
     warehouse = trial_warehouse(spark)
@@ -155,6 +176,15 @@ def dim_student_upsert(
     return after.select(*DIM_STUDENT.columns, outcome.alias("outcome"))
 
 
+def dim_student_history(
+    spark: SparkSession, source_dir: str, load_date: date = LOAD_DATE
+) -> DataFrame:
+    """Rebuild each student's changes of department and advisor from the archived extracts."""
+    warehouse = trial_warehouse(spark)
+    rebuild_student_history(ParquetSource(spark, source_dir), warehouse, load_date)
+    return warehouse.read(DIM_STUDENT_HISTORY)
+
+
 def student_column_diff(
     spark: SparkSession, source_dir: str, since: date = EARLIER_LOAD
 ) -> DataFrame:

@@ -100,7 +100,8 @@ def approval_candidates(log: str = "log_frs") -> str:
 
 def approval_rows(log: str = "log_frs") -> str:
     return f"""
-    SELECT * EXCLUDE (tanggal) FROM ({approval_candidates(log)}) WHERE waktu_persetujuan_id NOTNULL"""
+    SELECT * EXCLUDE (tanggal) FROM ({approval_candidates(log)})
+    WHERE waktu_persetujuan_id NOTNULL"""
 
 
 def valid_requests(requests: str = "pembatalan_frs") -> str:
@@ -124,7 +125,8 @@ def cancellation_rows(requests: str = "pembatalan_frs") -> str:
 def change_rows(lines: str = "detail_frs") -> str:
     return f"""
     WITH combined AS (
-        SELECT l.*, mata_kuliah_id, sks, mahasiswa_id, semester, status_perubahan_kelas_id, waktu_id,
+        SELECT l.*, mata_kuliah_id, sks, mahasiswa_id, semester, status_perubahan_kelas_id,
+               waktu_id,
                CASE WHEN mahasiswa_id NOTNULL AND mata_kuliah_id NOTNULL AND semester NOTNULL
                     THEN {folded("action")} END AS counted
         FROM {lines} l
@@ -200,12 +202,15 @@ LEFT JOIN students s ON s.nrp = p.nrp::VARCHAR""")
 FACT_ENROLMENT_STABLE_APPEND = f"""
 WITH enrolments AS (
     SELECT nrp, kode_mata_kuliah, nama_kelas, tanggal_disetujui, min(l.tanggal) AS first_day
-    FROM detail_frs l JOIN frs p ON p.id = l.frs_id JOIN ({cleaned_sections()}) k ON k.id = l.kelas_id
-    WHERE nrp NOTNULL AND kode_mata_kuliah NOTNULL AND nama_kelas NOTNULL AND tanggal_disetujui NOTNULL
+    FROM detail_frs l JOIN frs p ON p.id = l.frs_id
+    JOIN ({cleaned_sections()}) k ON k.id = l.kelas_id
+    WHERE nrp NOTNULL AND kode_mata_kuliah NOTNULL AND nama_kelas NOTNULL
+      AND tanggal_disetujui NOTNULL
     GROUP BY ALL),
 early AS (
     SELECT * FROM enrolments SEMI JOIN ({OLD_DIM_COURSE}) USING (kode_mata_kuliah, nama_kelas)
-    WHERE first_day <= {EARLIER} AND nrp IN (SELECT nrp FROM {OLD_STUDENTS} WHERE email LIKE '%@%')),
+    WHERE first_day <= {EARLIER}
+      AND nrp IN (SELECT nrp FROM {OLD_STUDENTS} WHERE email LIKE '%@%')),
 versions AS (
     SELECT DISTINCT kode_mata_kuliah, nama_kelas, row_effective_date
     FROM ({DIM_COURSE_INCREMENTAL}) WHERE current_row_flag = 'Current')
@@ -253,7 +258,8 @@ WITH requests AS (
 SELECT frs_id, tanggal_pengajuan, nrp, {prior_grade("r")}, lama_verifikasi_pembatalan, batch
 FROM requests r
 WHERE batch = 1 OR coalesce(
-    tanggal_pengajuan >= (SELECT max(tanggal_pengajuan) - 30 FROM requests WHERE batch = 1), true)"""
+    tanggal_pengajuan >= (SELECT max(tanggal_pengajuan) - 30 FROM requests WHERE batch = 1),
+    true)"""
 
 FACT_CHANGE_MERGE = f"""
 SELECT nrp, semester, kelas_id,

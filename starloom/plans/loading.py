@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import without_keys
 from starloom.operators.keys import highest_key, number_rows
-from starloom.sources.scratch import scratch_scope
+from starloom.sources.scratch import Staged, scratch_scope
 from starloom.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -43,12 +43,19 @@ def require_empty(table: Table) -> None:
         raise LoadRefused(f"{table.spec.name} already has rows")
 
 
+def with_next_keys(
+    table: Table, rows: DataFrame, order_by: Sequence[Column | str] = (), **metrics: Column
+) -> Staged:
+    """Give rows the surrogate keys that follow the highest one in the table."""
+    key = table.spec.key
+    last_key = highest_key(table.read(), key) if table.exists() else 0
+    return number_rows(rows, key, last_key, order_by, **metrics)
+
+
 @scratch_scope()
 def append_numbered(table: Table, rows: DataFrame, order_by: Sequence[Column | str] = ()) -> int:
     """Append rows under the next surrogate keys, and return how many there were."""
-    key = table.spec.key
-    last_key = highest_key(table.read(), key) if table.exists() else 0
-    numbered = number_rows(rows, key, last_key, order_by)
+    numbered = with_next_keys(table, rows, order_by)
     return table.append(numbered.rows) if numbered.size else 0
 
 

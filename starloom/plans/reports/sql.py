@@ -42,7 +42,8 @@ GROUP BY nama_jurusan, tahun, semester_akademik""")
 
 ENROLMENT_CUBE = f"""
 SELECT grouping(nama_jurusan, tahun, semester_akademik)::INT AS rollup_level,
-       nama_jurusan, tahun, semester_akademik, count(*) AS n_lines, {total("is_drop")} AS drop_lines,
+       nama_jurusan, tahun, semester_akademik, count(*) AS n_lines,
+       {total("is_drop")} AS drop_lines,
        {total("sudah_bayar_flag")} AS paid_lines, {total("sks_diambil", "is_drop = 0")} AS credits,
        count(DISTINCT mahasiswa_id) AS students
 FROM ({facts.FACT_ENROLMENT_PER_LINE})
@@ -74,7 +75,8 @@ SELECT *, rank() OVER (PARTITION BY tahun, semester_akademik ORDER BY plans DESC
 FROM (
     SELECT dosen_wali_id, nama, {term("tanggal")}, count(*) AS plans,
            count(DISTINCT mahasiswa_id) AS students, {_APPROVALS}
-    FROM ({facts.FACT_APPROVAL_PER_PLAN}) JOIN ({DIM_ADVISOR}) USING (dosen_wali_id) GROUP BY ALL)"""
+    FROM ({facts.FACT_APPROVAL_PER_PLAN}) JOIN ({DIM_ADVISOR}) USING (dosen_wali_id)
+    GROUP BY ALL)"""
 
 PLAN_LIFECYCLE = f"""
 SELECT id AS frs_id, nrp, semester,
@@ -140,7 +142,8 @@ SELECT kelas_id, tahun, semester_akademik, count(*) AS applicants,
        CASE WHEN kapasitas > 0 THEN seats_held / kapasitas END AS fill_rate,
        {flag("seats_held > kapasitas")} AS overbooked
 FROM (
-    SELECT frs_id, kelas_id, kapasitas, {term("tanggal_disetujui")}, {ADDS} AS adds, {DROPS} AS drops
+    SELECT frs_id, kelas_id, kapasitas, {term("tanggal_disetujui")},
+           {ADDS} AS adds, {DROPS} AS drops
     FROM detail_frs JOIN frs p ON p.id = frs_id JOIN kelas k ON k.id = kelas_id
     WHERE {in_range("tanggal_disetujui")} GROUP BY ALL)
 WHERE adds > 0 GROUP BY kelas_id, tahun, semester_akademik, kapasitas"""

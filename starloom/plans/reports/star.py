@@ -47,7 +47,8 @@ def _approval_measures() -> list[Column]:
 
 def department_approvals(approvals: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Count plans, approvals and approved credits per department and term."""
-    rows = _with_student(_with_term(approvals, warehouse, DECISION_DAY_KEY), warehouse, "nama_jurusan")
+    rows = _with_term(approvals, warehouse, DECISION_DAY_KEY)
+    rows = _with_student(rows, warehouse, "nama_jurusan")
     totals = rows.groupBy("nama_jurusan", *TERM).agg(
         F.count("*").alias("plans"), *_approval_measures()
     )

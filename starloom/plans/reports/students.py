@@ -34,9 +34,9 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     An intake is the term of a student's earliest first-semester plan. Both windows hold at most
     one row per term of the calendar range.
     """
-    dated = ParquetSource(spark, source_dir).read(PLANS).where(in_calendar_range("tanggal_disetujui"))
+    plans = ParquetSource(spark, source_dir).read(PLANS)
     attended = (
-        dated.dropna(subset="nrp")
+        plans.where(F.col("nrp").isNotNull() & in_calendar_range("tanggal_disetujui"))
         .groupBy("nrp", term_number("tanggal_disetujui").alias("term"))
         .agg(F.bool_or(F.col("semester") == 1).alias("starts"))
     )

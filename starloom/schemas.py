@@ -164,3 +164,15 @@ FACTS = {
     "fact_change": FACT_CHANGE,
 }
 STAR = DIMENSIONS | FACTS
+
+# The dimension that each key column of a fact points at.
+DIMENSION_OF = {
+    "mahasiswa_id": "dim_student",
+    "dosen_wali_id": "dim_advisor",
+    "mata_kuliah_id": "dim_course",
+    "status_perubahan_kelas_id": "dim_action",
+    "waktu_id": "dim_date",
+    "waktu_persetujuan_id": "dim_date",
+    "waktu_pengajuan_id": "dim_date",
+    "waktu_verifikasi_id": "dim_date",
+}

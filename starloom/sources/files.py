@@ -24,7 +24,7 @@ class Folder:
         file_system.create(path, False).close()
 
     def children_marked(self, marker: str) -> list[str]:
-        """List, in name order, the subfolders that hold the marker; none if the folder is absent."""
+        """List, in order, the subfolders that hold the marker; none if the folder is absent."""
         file_system, pattern = (self / "*" / marker).resolve()
         found = file_system.globStatus(pattern) or []
         return sorted(status.getPath().getParent().getName() for status in found)

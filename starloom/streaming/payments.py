@@ -9,6 +9,7 @@ from starloom.operators.joins import all_present, lookup, with_keys
 from starloom.plans.registration import STUDENT_SEMESTER
 from starloom.schemas import PAYMENTS, PLANS
 from starloom.sources.extracts import ParquetSource
+from starloom.sources.scratch import stage
 from starloom.sources.tables import TableSpec
 from starloom.sources.warehouse import ParquetWarehouse, trial_warehouse
 from starloom.streaming.runtime import (
@@ -49,10 +50,11 @@ def _match(batch: DataFrame, warehouse: ParquetWarehouse) -> None:
     append_once(subtotals, _summed(batch.where(all_present("payments", *STUDENT_SEMESTER))))
     plan = ("frs_id", *STUDENT_SEMESTER)
     repaid = with_keys(warehouse.read(PAID_PLANS.stored), subtotals.read_run(), STUDENT_SEMESTER)
-    affected = batch.where(is_plan).select(*plan).union(repaid.select(*plan)).distinct()
+    affected = stage(batch.where(is_plan).select(*plan).union(repaid.select(*plan)).distinct()).rows
     totals = _summed(with_keys(subtotals.read(), affected, STUDENT_SEMESTER))
     changes = lookup(affected, totals, STUDENT_SEMESTER).fillna(0, "payments")
-    PAID_PLANS.upsert(changes.withColumn("sudah_bayar_flag", flag(F.col("payments") > 0)), warehouse)
+    is_paid = flag(F.col("payments") > 0)
+    PAID_PLANS.upsert(changes.withColumn("sudah_bayar_flag", is_paid), warehouse)
 
 
 def keep_paid_plans(
@@ -64,7 +66,9 @@ def keep_paid_plans(
     through one sink that remembers them in tables.
     """
     paid = payments.select(
-        *STUDENT_SEMESTER, F.lit(1).alias("payments"), F.col("tanggal_bayar").alias("first_paid_day")
+        *STUDENT_SEMESTER,
+        F.lit(1).alias("payments"),
+        F.col("tanggal_bayar").alias("first_paid_day"),
     )
     planned = plans.select(F.col("id").alias("frs_id"), *STUDENT_SEMESTER)
     return into_warehouse(planned.unionByName(paid, allowMissingColumns=True), warehouse, _match)

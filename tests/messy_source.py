@@ -31,6 +31,7 @@ NAMES = [
     "a\N{FULLWIDTH COMMERCIAL AT}",
     "a",
 ]
+DEPARTMENT_NAMES = [" informatika", "INFORMATIKA", None, "seni  rupa"]
 EMAILS = [None, "", "no-at", " A@Example.org\n", *(f"{box}@example.org" for box in "abcdefghijklm")]
 CODES = ["IF1", "IF1 ", "if1", "IF2", "\tIF3", "IF4", "IF5", "IF6", "", "XX9", None]
 SECTION_NAMES = ["a", "A", " A", "b", "b  sore", "B Sore", "", None]
@@ -107,7 +108,7 @@ def messy_tables(seed=0):
         )
 
     return {
-        schemas.DEPARTMENTS: [(1, " informatika"), (2, "INFORMATIKA"), (3, None), (4, "seni  rupa")],
+        schemas.DEPARTMENTS: list(enumerate(DEPARTMENT_NAMES, start=1)),
         schemas.ADVISORS: [(number, *advisor()) for number in range(1, 25)],
         schemas.STUDENTS: [(pick(STUDENT_NUMBERS), *student()) for _ in range(32)],
         schemas.COURSES: [(code, pick(NAMES), pick([0, 2, 3, 4, None])) for code in CODES[:-2]],

@@ -6,6 +6,7 @@ import pytest
 
 from starloom import schemas
 from starloom.cli import main
+from starloom.plans.facts.cancellations import FACT_REQUEST
 from starloom.streaming.decisions import CURRENT_DECISIONS
 from tests.campus import campus_source
 from tests.support import rows_of
@@ -30,6 +31,14 @@ def test_load_refresh_audit_and_report(spark, source_dir, warehouse, tmp_path, c
     ]
 
 
+def test_load_passes_the_batch_number_on(source_dir, warehouse):
+    command = ["load", "requests", "--source", source_dir, "--warehouse", warehouse.root]
+    with pytest.raises(SystemExit, match="--batch"):
+        main(command)
+    main([*command, "--batch", "7"])
+    assert rows_of(warehouse.read(FACT_REQUEST)) == [(2, "2024-08-20", 101, 3.5, -8, 7)]
+
+
 def test_run_shows_a_job(source_dir, capsys):
     main(["run", "dim_status", "--source", source_dir])
     assert "Ditolak" in capsys.readouterr().out

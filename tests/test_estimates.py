@@ -60,7 +60,8 @@ def test_turnaround_quantiles(spark, source_dir):
 
 
 def test_busiest_sections(spark, source_dir):
-    found = {row[:2]: row[2:] for row in rows_of(sketches.approx_busiest_sections(spark, source_dir))}
+    busiest = rows_of(sketches.approx_busiest_sections(spark, source_dir))
+    found = {row[:2]: row[2:] for row in busiest}
     for year, section, lines, year_lines in tuples(run_sql(source_dir, sql.EXACT_SECTION_LINES)):
         estimate = found.pop((year, section), None)
         if estimate:

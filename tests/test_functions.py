@@ -109,7 +109,8 @@ def test_an_hour_that_the_session_zone_skips_still_exists(spark):
 
 def test_ties_go_to_the_even_digit_after_scaling(spark):
     values = [3.125, 3.135, 1.015, -0.125, None]
-    assert apply(spark, numbers.round_half_even, values, "double") == [3.12, 3.14, 1.01, -0.12, None]
+    results = apply(spark, numbers.round_half_even, values, "double")
+    assert results == [3.12, 3.14, 1.01, -0.12, None]
 
 
 def test_is_finite(spark):

@@ -176,7 +176,7 @@ def test_lists_are_full_for_students_who_took_the_popular_courses(spark, tmp_pat
     tables = {
         schemas.SECTIONS: [(n, f"C{n:02d}", "A", None, None) for n in range(60)],
         schemas.PLANS: [(student, student, 1, None) for student in taken],
-        schemas.LINES: [(s, n, "ADD", "2024-02-01") for s, courses in taken.items() for n in courses],
+        schemas.LINES: [(s, n, "ADD", "2024-02-01") for s in taken for n in taken[s]],
     }
     source_dir = write_source(tmp_path, tables)
     checked_hit_rate(source_dir, rows_of(models.course_recommendations(spark, source_dir)))
@@ -245,7 +245,8 @@ def test_planted_anomalies_are_the_only_ones_flagged(spark):
     for year, opening in zip(range(2019, 2025), (3, 9, 5, 12, 7, 4), strict=True):
         for offset in range(30):
             rows = int(random.poisson((year - 2017) * 900 * 0.87**offset))
-            days[str(date(year, 2, opening) + timedelta(offset))] = rows, random.binomial(rows, 0.02)
+            day = date(year, 2, opening) + timedelta(offset)
+            days[str(day)] = (rows, random.binomial(rows, 0.02))
     days["2021-02-25"] = (days["2021-02-25"][0] * 4, 10)
     days["2022-02-15"] = (days["2022-02-15"][0], 600)
     days["2004-02-05"] = days["3024-02-05"] = (3, 0)

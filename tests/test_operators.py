@@ -153,7 +153,7 @@ def test_one_edit_links_connect_exactly_what_single_edits_do(spark):
     every = ["".join(word) for size in range(1, 7) for word in product(letters, repeat=size)]
     words = [*Random(3).sample(every, 250), "xy", "yx", "q" * 3000, "q" * 2999 + "r"]
     links = one_edit_links(frame(spark, enumerate(words), id="int", word="string"), "id", "word")
-    expected = [(i, j) for i, j in combinations(range(len(words)), 2) if one_apart(words[i], words[j])]
+    expected = [(i, j) for (i, a), (j, b) in combinations(enumerate(words), 2) if one_apart(a, b)]
     assert rows_of(connected_components(links)) == brute_force_components(expected)
 
 
