@@ -1,8 +1,8 @@
 """Surrogate keys without gaps, assigned in parallel."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,5 +58,6 @@ def _close_gaps(staged: DataFrame, slot: Column) -> Column:
     """Turn slots into 0, 1, 2, ... This fetches one count per task, not per row."""
     task = F.shiftright(slot, _POSITION_BITS).cast("int")
     sizes = dict(staged.groupBy(task).count().collect())
-    offsets = np.cumsum([0, *(sizes.get(earlier, 0) for earlier in range(max(sizes)))])
-    return F.lit(offsets)[task] + slot.bitwiseAND((1 << _POSITION_BITS) - 1)
+    starts = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes))), initial=0)
+    offsets = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")
+    return offsets[task] + slot.bitwiseAND((1 << _POSITION_BITS) - 1)

@@ -9,32 +9,37 @@ from starloom.operators.joins import lookup
 from starloom.operators.rows import spread
 from starloom.sources.scratch import stage
 
-PARTNERS_PER_BLOCK = 256
+BLOCK_SIZE = 256
 
 
-def with_partners(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], partner: str
-) -> DataFrame:
-    """Inner-join rows to the distinct ``partner`` values of their key, when both can be many.
+def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join two tables of keys and one value column, when a key can be large on both sides.
 
-    A key's partners are hashed into blocks of about ``PARTNERS_PER_BLOCK``, and the blocks of a
-    large key are expanded by different tasks.
+    Each side's values are hashed into blocks of about ``BLOCK_SIZE``, and every meeting of two
+    blocks is expanded by whichever task it hashes to.
     """
-    block_count = F.ceil(F.count("*") / PARTNERS_PER_BLOCK).alias("_blocks")
-    sizes = partners.groupBy(*keys).agg(block_count)
-    blocks = (
-        lookup(partners, sizes, keys, "inner")
-        .groupBy(*keys, F.pmod(F.xxhash64(partner), "_blocks").alias("_block"))
-        .agg(F.collect_list(partner).alias(partner))
+    (a,), (b,) = (side.drop(*keys).columns for side in (left, right))
+    sizes = (
+        left.unionByName(right, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(*(F.ceil(F.count(value) / BLOCK_SIZE).alias(f"{value}_blocks") for value in (a, b)))
+        .where(F.least(f"{a}_blocks", f"{b}_blocks") > 0)
     )
-    every_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_block")
-    visits = spread(lookup(rows, sizes, keys, "inner").select("*", every_block), *keys, "_block")
-    met = visits.join(blocks, [*keys, "_block"])
-    return met.select(*rows.columns, F.explode(partner).alias(partner))
+    meeting = [*keys, f"{a}_block", f"{b}_block"]
+
+    def blocks(side: DataFrame, own: str, other: str) -> DataFrame:
+        own_block = F.pmod(F.xxhash64(own), f"{own}_blocks").alias(f"{own}_block")
+        other_blocks = F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)
+        gathered = lookup(side, sizes, keys, "inner").groupBy(*keys, own_block, f"{other}_blocks")
+        gathered = gathered.agg(F.collect_list(own).alias(own))
+        return spread(gathered.withColumn(f"{other}_block", F.explode(other_blocks)), *meeting)
+
+    met = blocks(left, a, b).join(blocks(right, b, a), meeting)
+    return met.withColumn(a, F.explode(a)).select(*keys, a, F.explode(b).alias(b))
 
 
 def _small_group_pairs(members: DataFrame) -> DataFrame:
-    """Pair up the items of groups that have at most ``PARTNERS_PER_BLOCK`` of them."""
+    """Pair up the items of groups that have at most ``BLOCK_SIZE`` of them."""
     baskets = members.groupBy("group").agg(F.sort_array(F.collect_list("item")).alias("items"))
     firsts = baskets.select("items", F.posexplode("items").alias("at", "item_a"))
     later = F.slice("items", F.col("at") + 2, F.size("items"))
@@ -52,7 +57,7 @@ def _count_with_large_groups(small_pairs: DataFrame, large_members: DataFrame) -
     largest = largest.select(F.col("item").alias("item_a"), "top.group")
     partners = large_members.select("group", F.col("item").alias("item_b"))
     anchors = lookup(partners.toDF("group", "item_a"), largest, ["group", "item_a"], "left_anti")
-    large_pairs = with_partners(anchors, partners, ["group"], "item_b").where("item_a < item_b")
+    large_pairs = pair_up(anchors, partners, ["group"]).where("item_a < item_b")
     found = small_pairs.unionByName(large_pairs.drop("group")).groupBy("item_a", "item_b").count()
     hits = partners.withColumn("hit", F.lit(1))
     probed = lookup(lookup(found, largest, "item_a"), hits, ["group", "item_b"])
@@ -67,7 +72,7 @@ def repeated_pairs(members: DataFrame, group: str, item: str) -> DataFrame:
     """
     members = members.select(group, item).toDF("group", "item")
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    large = stage(sizes.where(F.col("size") > PARTNERS_PER_BLOCK))
+    large = stage(sizes.where(F.col("size") > BLOCK_SIZE))
     if large.size:
         small_pairs = _small_group_pairs(lookup(members, large.rows, "group", "left_anti"))
         large_members = lookup(members, large.rows, "group", "inner")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import TERM, term_number
 from starloom.functions.numbers import flag
 from starloom.operators.joins import all_present, lookup, with_keys
-from starloom.operators.pairs import repeated_pairs, with_partners
+from starloom.operators.pairs import pair_up, repeated_pairs
 from starloom.plans.loading import LoadReport, report
 from starloom.plans.registration import (
     ADD,
@@ -127,7 +127,7 @@ def section_swaps(spark: SparkSession, source_dir: str) -> DataFrame:
     taken = with_keys(lines.where(folded_action() == ADD), left, plan_day)
     taken = stage(taken.select(*plan_day, F.col("kelas_id").alias("to_kelas_id")).distinct()).rows
     swaps = (
-        with_partners(left, taken, plan_day, "to_kelas_id")
+        pair_up(left, taken, plan_day)
         .where("from_kelas_id != to_kelas_id")
         .groupBy("from_kelas_id", "to_kelas_id")
         .agg(F.count_distinct("frs_id").alias("plans"))

@@ -118,7 +118,7 @@ def grade_band_cancellations(cancellations: DataFrame, warehouse: Warehouse) ->
     The exact median keeps one count per distinct number of days, which the calendar range bounds.
     """
     days, grade = F.col("lama_verifikasi_pembatalan"), F.col("ipk_terakhir")
-    band = (grade - F.pmod(grade, GRADE_BAND_WIDTH)).alias("grade_band")
+    band = (F.floor(grade / GRADE_BAND_WIDTH) * GRADE_BAND_WIDTH).alias("grade_band")
     return (
         _with_student(cancellations, warehouse, "nama_jurusan")
         .groupBy("nama_jurusan", band)

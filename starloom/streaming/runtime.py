@@ -93,13 +93,28 @@ def drain(writer: DataStreamWriter, checkpoint_dir: str) -> None:
     writer.start().awaitTermination()
 
 
+def _sized_for(spark: SparkSession, files: int) -> SparkSession:
+    """Return a like session with no more shuffle partitions than the input and cores can fill.
+
+    Each partition has a state store of its own, which adaptive execution cannot merge.
+    """
+    useful = max(files, spark.sparkContext.defaultParallelism)
+    if useful >= int(spark.conf.get("spark.sql.shuffle.partitions")):
+        return spark
+    sized = spark.newSession()
+    for name, value in (spark.conf.getAll | {"spark.sql.shuffle.partitions": useful}).items():
+        if spark.conf.isModifiable(name):
+            sized.conf.set(name, value)
+    return sized
+
+
 def replay(source: Source, spec: TableSpec, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Stream a stored table, unchanged, in about so many batches; this is how a job backfills."""
     spark, rows = source.spark, source.read(spec)
     landing = (scratch_folder(spark, "landing") / spec.name).path
     rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(landing)
     files = len(spark.read.schema(spec.ddl).parquet(landing).inputFiles())
-    return file_stream(spark, spec, landing, ceil(files / batches))
+    return file_stream(_sized_for(spark, files), spec, landing, ceil(files / batches))
 
 
 def trial_checkpoint(spark: SparkSession) -> str:

@@ -121,7 +121,7 @@ def test_consecutive_pairs_cross_periods(spark):
 
 @pytest.mark.parametrize("giants", [0, 1, 2])
 def test_repeated_pairs_are_exact_beside_giant_groups(spark, monkeypatch, giants):
-    monkeypatch.setattr(pairs, "PARTNERS_PER_BLOCK", 4)
+    monkeypatch.setattr(pairs, "BLOCK_SIZE", 4)
     random = Random(giants)
     groups = [random.sample(range(30), size) for size in [1, 2, 3, 4, 5] * 6 + [28] * giants]
     members = [(number, item) for number, group in enumerate(groups) for item in group]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starloom import schemas
 from starloom.operators import components
 from starloom.operators.joins import lookup, without_keys
-from starloom.operators.pairs import repeated_pairs
+from starloom.operators.pairs import pair_up, repeated_pairs
 from starloom.operators.rows import first_per_key, repeat_rows
 from starloom.plans import audits, dimensions, reports
 from starloom.plans.audits.loads import FULL_RELOADS
@@ -83,6 +83,13 @@ def test_many_copies_of_one_row_are_made_by_many_tasks(spark, as_on_a_cluster):
     assert largest_task_share(repeat_rows(row, "copies", 200_000)) < 0.1
 
 
+def test_a_key_that_is_large_on_both_sides_is_paired_by_many_tasks(spark, as_on_a_cluster):
+    side = spark.range(2000).select((F.col("id") < 0).alias("key"), "id")
+    paired = pair_up(side.toDF("key", "a"), side.toDF("key", "b"), ["key"])
+    assert paired.count() == 2000**2
+    assert largest_task_share(paired) < 0.15
+
+
 def test_picking_one_row_per_key_reduces_before_the_shuffle(spark):
     plan = plan_of(first_per_key(hot_rows(spark), ["key"]))
     assert "partial_min" in plan and "Window" not in plan
