@@ -112,5 +112,5 @@ def cancellation_risk(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def drop_risk(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate which added sections will be dropped, to judge how far one can be overbooked."""
+    """Estimate which added sections will be dropped, to see how far one can be overbooked."""
     return score_drops(ParquetSource(spark, source_dir)).rows

@@ -8,6 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _copy_of(column: str) -> str:
+    """SQL for a column's own value that the optimiser does not recognise as that column."""
+    return f"greatest(`{column}`, `{column}`)"
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -19,18 +24,16 @@ def lookup(
 
     Adaptive execution broadcasts a side that it measures to be small, and otherwise splits hot
     partitions. But it splits only where both sides come straight from a shuffle, which is not so
-    after an aggregate or another join on the same key. Joining on copies of the key, made by
-    an expression that the optimiser does not see through, gives the join shuffles of its own.
+    after an aggregate or another join on the same key. Joining on copies of the key gives the
+    join shuffles of its own, so that the split is always possible.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    left = {f"_left_{key}": F.greatest(key, key) for key in keys}
-    right = {f"_right_{key}": F.greatest(key, key) for key in keys}
-    matches = [
-        F.col(a).eqNullSafe(F.col(b)) if nulls_match else F.col(a) == F.col(b)
-        for a, b in zip(left, right, strict=True)
-    ]
-    joined = rows.withColumns(left).join(table.withColumns(right).drop(*keys), matches, how)
-    return joined.drop(*left, *right)
+    equals = "<=>" if nulls_match else "="
+    left = rows.selectExpr("*", *(f"{_copy_of(key)} AS `_left_{key}`" for key in keys))
+    right = table.withColumnsRenamed({key: f"_right_{key}" for key in keys})
+    matches = " AND ".join(f"`_left_{key}` {equals} {_copy_of('_right_' + key)}" for key in keys)
+    helpers = [f"_{side}_{key}" for side in ("left", "right") for key in keys]
+    return left.join(right, F.expr(matches), how).drop(*helpers)
 
 
 def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COPIES_PER_ROW = 1024
+FEW_SPLITS = 4
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -61,9 +62,10 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
 
 
 def widen(scan: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it has fewer splits, as one file or a database may have."""
+    """Deal a scan out to all cores if it has very few splits, as a well-compressed file does."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    is_narrow = scan.rdd.getNumPartitions() < min(cores, FEW_SPLITS)
+    return scan.repartition(cores, *scan.columns) if is_narrow else scan
 
 
 def repeat_rows(rows: DataFrame, copies: str, most: int) -> DataFrame:

@@ -78,7 +78,8 @@ def _in_fitting_year(day: Column, anchor: Column) -> Column:
 def wrong_year_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the days that lie over a year from their plan's log, with the likely intended day.
 
-    The loads accept a wrong year such as 2004 or 2204 and file the row under that term.
+    The loads accept a wrong year such as 2004 or 2204 and file the row under that term. Rows of
+    unknown plans are left out, since there the id is likelier to be wrong than the day.
     """
     source = ParquetSource(spark, source_dir)
     dated = {
@@ -88,6 +89,7 @@ def wrong_year_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
     days = stack_named("source_name", dated).groupBy("source_name", "frs_id", "tanggal")
     logged = source.read(DECISION_LOG).groupBy("frs_id")
     logged = logged.agg(F.to_date(F.min("tanggal")).alias("logged_day"))
+    logged = logged.join(plans(source), "frs_id", "left_semi")
     day, anchor = F.col("tanggal"), F.col("logged_day")
     proposal = F.when(~day.isin(*PLACEHOLDER_DAYS), _in_fitting_year(day, anchor))
     return (

@@ -42,7 +42,7 @@ def spelling_groups(sections: DataFrame) -> DataFrame:
 
 
 def student_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find student numbers that may be one person, to review them before loading."""
+    """Find student numbers that may be one person, to check them before loading."""
     return identity_groups(ParquetSource(spark, source_dir).read(STUDENTS))
 
 

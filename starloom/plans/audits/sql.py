@@ -221,7 +221,7 @@ WITH stray AS (
           UNION ALL SELECT 'detail_frs', frs_id, tanggal FROM detail_frs
           UNION ALL SELECT 'pembatalan_frs', frs_id, tanggal_pengajuan FROM pembatalan_frs)
     JOIN (SELECT frs_id, min(tanggal)::DATE AS logged_day FROM log_frs GROUP BY ALL) USING (frs_id)
-    WHERE abs(tanggal - logged_day) > 365 GROUP BY ALL)
+    WHERE abs(tanggal - logged_day) > 365 AND frs_id IN (SELECT id FROM frs) GROUP BY ALL)
 SELECT *, (
     SELECT min(moved) FROM (
         SELECT (tanggal + to_years((year(logged_day) - year(tanggal) + step)::INT))::DATE AS moved

@@ -114,12 +114,12 @@ def append_stable_enrolments(source: Source, warehouse: Warehouse, batch: int) -
         .when(F.col("known").isNull(), "unknown_student")
         .when(F.col("version_date").isNull(), "unknown_section")
     )
-    judged = stage(unseen.select(*key, "version_date", reason.alias("reason")))
+    checked = stage(unseen.select(*key, "version_date", reason.alias("reason")))
     is_held = F.col("reason").isNotNull()
-    held = warehouse.findings(HELD_ENROLMENTS).replace(judged.rows.where(is_held))
-    if judged.size > held:
-        table.append(judged.rows.where(~is_held).withColumn("batch", F.lit(batch)))
-    return report(table, held_back=held, loaded=judged.size - held)
+    held = warehouse.findings(HELD_ENROLMENTS).replace(checked.rows.where(is_held))
+    if checked.size > held:
+        table.append(checked.rows.where(~is_held).withColumn("batch", F.lit(batch)))
+    return report(table, held_back=held, loaded=checked.size - held)
 
 
 def fact_enrolment_per_line(spark: SparkSession, source_dir: str) -> DataFrame:

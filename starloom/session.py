@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,7 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Rows of a hot key compress very well, so a hot partition is small in bytes for its rows.
+    # Rows of keys compress very well, those of a hot key most, so bytes understate the work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # A run submits hundreds of short queries; these three cut the fixed cost of each.
@@ -38,5 +40,6 @@ def concurrently(spark: SparkSession, *calls: Callable[[], Any]) -> list[Any]:
     Every call runs to its end before the first failure is raised, so no write is left running.
     """
     with ThreadPoolExecutor(max_workers=max(len(calls), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
+        inherit = inheritable_thread_target(spark)
+        futures = [pool.submit(copy_context().run, inherit(call)) for call in calls]
     return [future.result() for future in futures]

@@ -45,6 +45,10 @@ class Source(ABC):
         """Return a source that shows only some rows of one table."""
         return self.replacing(spec, self.read(spec).where(condition))
 
+    def snapshot(self, specs: Iterable[TableSpec]) -> Self:
+        """Return a source whose tables hold still and are cheap to read again, as files are."""
+        return self
+
     def require(self, specs: Iterable[TableSpec]) -> None:
         """Fail unless every table and column is there; a declared schema would read nulls."""
         specs = [spec for spec in specs if spec.name not in self.substitutes]

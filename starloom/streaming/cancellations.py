@@ -27,7 +27,7 @@ STREAMED_CANCELLATIONS = TableSpec(
 QUARANTINED_REQUESTS = TableSpec("quarantined_requests", **CANCELLATIONS.types, reason="string")
 
 
-def _judge(batch: DataFrame, source: Source) -> DataFrame:
+def _validate(batch: DataFrame, source: Source) -> DataFrame:
     """Add its plan to each request, and the ``reason`` why it cannot be loaded, if any."""
     known = with_keys(plans(source), batch, ["frs_id"]).withColumn("has_plan", F.lit(True))
     reason = (
@@ -49,9 +49,9 @@ def append_cancellations(
     """
 
     def store(batch: DataFrame, run: ParquetWarehouse) -> None:
-        judged, is_valid = stage(_judge(batch, source)).rows, F.col("reason").isNull()
-        append_once(run.findings(QUARANTINED_REQUESTS), judged.where(~is_valid))
-        valid = judged.where(is_valid)
+        checked, is_valid = stage(_validate(batch, source)).rows, F.col("reason").isNull()
+        append_once(run.findings(QUARANTINED_REQUESTS), checked.where(~is_valid))
+        valid = checked.where(is_valid)
         own_grades = source.replacing(GRADES, with_keys(source.read(GRADES), valid, ["nrp"]))
         rows = with_prior_grade(valid, own_grades).select("*", verification_days())
         append_once(run.table(STREAMED_CANCELLATIONS), rows)
