@@ -22,8 +22,8 @@ from starloom.sources.tables import TableSpec
 ALARM = 4.0
 # A term opens on the day by which this share of its rows has arrived.
 OPENING_SHARE = 0.02
-# A term is real if it has this share of the active days of the source's most active term.
-REAL_TERM_SHARE = 0.3
+# A term is full if it has this share of the active days of the source's most active term.
+FULL_TERM_SHARE = 0.3
 # Makes a median absolute deviation comparable to a standard deviation.
 MAD_TO_SIGMA = 1.4826
 
@@ -48,7 +48,10 @@ def daily_counts(source: Source) -> DataFrame:
 
 
 def _real_terms(days: DataFrame) -> DataFrame:
-    """Find each term's opening day and volume, leaving out placeholder days and wrong years."""
+    """Find each term's opening day and volume, leaving out placeholder days and wrong years.
+
+    A term with little in it still counts if it follows a full one, since it may have just begun.
+    """
     in_term = Window.partitionBy(*_SOURCE_TERM)
     arrived = F.sum("n_rows").over(in_term.orderBy("tanggal")) / F.sum("n_rows").over(in_term)
     terms = (
@@ -64,8 +67,11 @@ def _real_terms(days: DataFrame) -> DataFrame:
     )
     in_source = Window.partitionBy("source_name")
     busy_enough = F.col("term_rows") >= OPENING_SHARE * F.max("term_rows").over(in_source)
-    long_enough = F.col("active_days") >= REAL_TERM_SHARE * F.max("active_days").over(in_source)
-    return terms.withColumn("real", busy_enough & long_enough).where("real")
+    long_enough = F.col("active_days") >= FULL_TERM_SHARE * F.max("active_days").over(in_source)
+    full_term = F.when(busy_enough & long_enough, F.col("term"))
+    just_begun = F.lag("full_term").over(in_source.orderBy("term")) == F.col("term") - 1
+    is_real = F.col("full_term").isNotNull() | just_begun
+    return terms.withColumn("full_term", full_term).withColumn("real", is_real).where("real")
 
 
 def _volume_score(rows: Column, expected: Column) -> Column:
@@ -93,11 +99,12 @@ def flag_days(days: DataFrame) -> DataFrame:
     same_point = Window.partitionBy("source_name", F.datediff("tanggal", "opening"))
     in_term, in_source = Window.partitionBy(*_SOURCE_TERM), Window.partitionBy("source_name")
     term_rate = F.sum(defects).over(in_term) / F.col("term_rows")
+    share_so_far = F.coalesce(F.try_divide("share", F.sum("share").over(in_term)), "share")
     scored = (
         days.join(calendar, [*_SOURCE_TERM, "tanggal"], "full")
         .fillna(0, ["n_rows", "defect_rows"])
         .withColumn("share", F.median(rows / F.col("term_rows")).over(same_point))
-        .withColumns({"expected_rows": F.col("share") * F.col("term_rows"), "term_rate": term_rate})
+        .withColumns({"expected_rows": share_so_far * F.col("term_rows"), "term_rate": term_rate})
         .withColumn("usual_defect_rate", F.median("term_rate").over(in_source))
         .withColumn("volume_score", _volume_score(rows, expected))
         .withColumn("defect_score", _defect_score(rows, defects, F.col("usual_defect_rate")))

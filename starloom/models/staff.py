@@ -62,23 +62,28 @@ def _advisor_people(source: Source) -> DataFrame:
     return lookup(records, people, ["name", "mailbox"], nulls_match=True).drop("mailbox")
 
 
-def _typos(text: str, other: str) -> Column:
-    """The edit distance of two nearly equal texts, with a misplaced letter counting once."""
-    same_letters = F.sort_array(F.split(text, "")) == F.sort_array(F.split(other, ""))
-    return F.least(F.levenshtein(text, other, 2), F.when(same_letters, 1))
+def _typos() -> Column:
+    """The edits between a ``reading`` and a ``name``, with swapped neighbours counting as one.
+
+    The two are known to be equal without the letters at ``position`` and ``name_position``.
+    """
+    same_letters = F.sort_array(F.split("reading", "")) == F.sort_array(F.split("name", ""))
+    swapped = same_letters & (F.abs(F.col("position") - F.col("name_position")) == 1)
+    return F.least(F.levenshtein("reading", "name", 2), F.when(swapped, 1))
 
 
 def _closest_names(spellings: DataFrame, names: DataFrame) -> DataFrame:
     """Find each spelling's closest advisor ``name`` among those equal after a deletion from each.
 
-    Only the first name under each shortened form is kept, so that the join cannot multiply.
+    Names that are equal without the same position tie as candidates, and a tie goes to the first.
+    Settling that before the join leaves a shortened form at most one name per position.
     """
     readings = F.array_distinct(F.array(bare_name("spelling"), bare_name("spelling", 1)))
     probes = spellings.select("spelling", F.explode(readings).alias("reading"))
-    index = deletions(names, "name", whole=True).withColumn("position", F.col("position") > 0)
-    index = first_per_key(index, ["digest"], ["position", "name"]).select("digest", "name")
+    index = deletions(names, "name", whole=True).withColumnRenamed("position", "name_position")
+    index = first_per_key(index, ["digest", "name_position"])
     pairs = lookup(deletions(probes, "reading", whole=True), index, "digest", "inner")
-    pairs = pairs.select("spelling", "name", _typos("reading", "name").alias("edits"))
+    pairs = pairs.select("spelling", "name", _typos().alias("edits"))
     plausible = (F.col("edits") == 0) | (F.length("name") >= SHORTEST_FUZZY_NAME * F.col("edits"))
     return first_per_key(pairs.where(plausible), ["spelling"], ["edits"])
 

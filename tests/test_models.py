@@ -207,6 +207,7 @@ def test_lecturers_link_despite_titles_and_typos(spark, tmp_path):
         (5, "José Wijaya", None),
         (6, "Ani Eka", "ani@example.org"),
         (7, None, None),
+        (8, "Abudi Santos", "abudi@example.org"),
     ]
     lecturers = {
         "prof. dr.budi santoso skom mkom": (1, "same_name"),
@@ -224,9 +225,9 @@ def test_lecturers_link_despite_titles_and_typos(spark, tmp_path):
     source_dir = write_source(tmp_path, {schemas.ADVISORS: advisors, schemas.SECTIONS: sections})
     rows = models.lecturer_advisor_linkage(spark, source_dir).collect()
     assert {r.spelling: (r.dosen_wali_id, r.link) for r in rows if r.spelling} == lecturers
-    assert {row.dosen_wali_id for row in rows if row.link == "advisor_only"} == {6, 7}
+    assert {row.dosen_wali_id for row in rows if row.link == "advisor_only"} == {6, 7, 8}
     assert len({row.staff_id for row in rows if row.link == "lecturer_only"}) == 1
-    assert {row.staff_id for row in rows} == {*range(1, 8), None}
+    assert {row.staff_id for row in rows} == {*range(1, 9), None}
 
 
 def test_held_out_typos_link_to_the_right_advisor(spark, sample, tmp_path):
@@ -247,6 +248,8 @@ def test_planted_anomalies_are_the_only_ones_flagged(spark):
             rows = int(random.poisson((year - 2017) * 900 * 0.87**offset))
             day = date(year, 2, opening) + timedelta(offset)
             days[str(day)] = (rows, random.binomial(rows, 0.02))
+    just_begun = {f"2024-08-1{offset}": int(7000 * 0.87**offset) for offset in range(4)}
+    days |= {day: (rows, rows // 50) for day, rows in just_begun.items()}
     days["2021-02-25"] = (days["2021-02-25"][0] * 4, 10)
     days["2022-02-15"] = (days["2022-02-15"][0], 600)
     days["2004-02-05"] = days["3024-02-05"] = (3, 0)
