@@ -36,7 +36,7 @@ def number_rows(
     order_by: Sequence[Column | str] = (),
     **metrics: Column,
 ) -> Staged:
-    """Number rows consecutively from ``after + 1``, in ``order_by`` order or else in any.
+    """Number rows consecutively from ``after + 1``, by ``order_by`` or else as they come.
 
     Rows are staged with their task and position, and a key is that position plus the rows of
     all earlier tasks. Without an order that takes no shuffle. The positions are read back from

@@ -68,16 +68,27 @@ def widen(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores, *scan.columns) if is_narrow else scan
 
 
+def _in_pieces(rows: DataFrame, copies: str) -> DataFrame:
+    """Cut each row into rows of at most ``COPIES_PER_ROW`` copies, told apart by ``_start``."""
+    starts = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(COPIES_PER_ROW))
+    piece_size = F.least(F.col(copies) - F.col("_start"), F.lit(COPIES_PER_ROW))
+    return rows.withColumn("_start", F.explode(starts)).withColumn(copies, piece_size)
+
+
+def _unfolded(rows: DataFrame, copies: str) -> DataFrame:
+    each_copy = F.explode(F.array_repeat(F.lit(0), F.col(copies).cast("int")))
+    return rows.withColumn("_copy", each_copy).drop("_copy", "_start", copies)
+
+
 def repeat_rows(rows: DataFrame, copies: str, most: int) -> DataFrame:
     """Repeat each row as often as its ``copies`` column says, which is from 1 to ``most``.
 
     Where that can be many, rows are first cut into pieces that are dealt out to all tasks.
     """
-    count = F.col(copies)
-    if most > COPIES_PER_ROW:
-        starts = F.sequence(F.lit(0), count - 1, F.lit(COPIES_PER_ROW))
-        pieces = spread(rows.withColumn("_start", F.explode(starts)))
-        piece_size = F.least(count - F.col("_start"), F.lit(COPIES_PER_ROW))
-        rows = pieces.withColumn(copies, piece_size).drop("_start")
-    repeated = rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), count.cast("int"))))
-    return repeated.drop("_copy", copies)
+    return _unfolded(spread(_in_pieces(rows, copies)) if most > COPIES_PER_ROW else rows, copies)
+
+
+def sort_with_copies(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """Sort rows of which very many may be identical; a plain sort gives those to one task."""
+    folded = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    return _unfolded(_in_pieces(folded, "_copies").orderBy(*order_by, "_start"), "_copies")

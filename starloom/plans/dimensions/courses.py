@@ -10,7 +10,7 @@ from starloom.functions.numbers import flag
 from starloom.functions.text import clean_text, strip
 from starloom.operators.joins import lookup, without_keys
 from starloom.operators.keys import number_rows
-from starloom.operators.rows import first_per_key
+from starloom.operators.rows import first_per_key, sort_with_copies
 from starloom.operators.scd import (
     EFFECTIVE,
     EXPIRATION,
@@ -96,7 +96,8 @@ def load_courses(
     if table.exists():
         code = F.lower("kode_mata_kuliah").alias("code")
         rows = without_keys(rows.select("*", code), table.read().select(code), ["code"])
-    insert = partial(append_numbered, table, rows, ["id", *NATURAL_KEY, *TRACKED, "nama", "sks"])
+    in_order = sort_with_copies(rows, ["id", *NATURAL_KEY, *TRACKED, "nama", "sks"])
+    insert = partial(append_numbered, table, in_order)
     if not log:
         return report(table, loaded=insert())
     loaded, logged = concurrently(source.spark, insert, partial(log_corrections, source, warehouse))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from starloom import schemas
 from starloom.operators import components
 from starloom.operators.joins import lookup, without_keys
+from starloom.operators.keys import number_rows
 from starloom.operators.pairs import pair_up, repeated_pairs
-from starloom.operators.rows import first_per_key, repeat_rows
+from starloom.operators.rows import first_per_key, repeat_rows, sort_with_copies
 from starloom.plans import audits, dimensions, reports
 from starloom.plans.audits.loads import FULL_RELOADS
 from starloom.plans.dimensions.days import calendar_days
@@ -83,6 +84,13 @@ def test_many_copies_of_one_row_are_made_by_many_tasks(spark, as_on_a_cluster):
     assert largest_task_share(repeat_rows(row, "copies", 200_000)) < 0.1
 
 
+def test_identical_rows_are_sorted_by_many_tasks_and_numbered_in_order(spark, as_on_a_cluster):
+    ordered = sort_with_copies(hot_rows(spark).select((F.col("key") % 100).alias("key")), ["key"])
+    assert largest_task_share(ordered) < 0.1
+    keys, values = zip(*rows_of(number_rows(ordered, "number").rows))
+    assert keys == tuple(range(1, 150_001)) and list(values) == sorted(values)
+
+
 def test_a_key_that_is_large_on_both_sides_is_paired_by_many_tasks(spark, as_on_a_cluster):
     side = spark.range(2000).select((F.col("id") < 0).alias("key"), "id")
     paired = pair_up(side.toDF("key", "a"), side.toDF("key", "b"), ["key"])
