@@ -5,23 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import salted_lookup, with_group_totals
 from starloom.sources.scratch import stage
 
 
 def links_by_shared_key(rows: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
     """Link every node to the least one that shares its key: n - 1 links for n nodes, not n²."""
-    shared = rows.groupBy(*keys).agg(F.min(node).alias("root"), F.max(node).alias("last"))
-    shared = shared.where(F.col("root") != F.col("last"))
-    links = lookup(rows, shared, keys, "inner").select(F.col(node).alias("node"), "root")
-    return links.where(F.col("node") != F.col("root"))
+    ends = {"root": F.min(node), "last": F.max(node)}
+    shared = with_group_totals(rows.select(node, *keys), keys, [node], "root != last", **ends)
+    return shared.select(F.col(node).alias("node"), "root").where("node != root")
 
 
 def _hook(links: DataFrame) -> DataFrame:
     """Of the lesser neighbours of each node keep the least, and link the others to that one."""
-    least = links.groupBy("node").agg(F.min("root").alias("least"))
     is_least = F.col("root") == F.col("least")
-    return lookup(links, least, "node").select(
+    return with_group_totals(links, ["node"], ["root"], least=F.min("root")).select(
         F.when(is_least, F.col("node")).otherwise(F.col("root")).alias("node"),
         F.col("least").alias("root"),
         (~is_least).alias("moved"),
@@ -31,7 +29,7 @@ def _hook(links: DataFrame) -> DataFrame:
 def _shortcut(links: DataFrame) -> DataFrame:
     """Move each link from its lesser end to that end's own least neighbour, if there is one."""
     least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return lookup(links, least, "root").select(
+    return salted_lookup(links, least, ["root"], ["node"]).select(
         "node",
         F.coalesce("least", "root").alias("root"),
         (F.col("moved") | F.col("least").isNotNull()).alias("moved"),
@@ -49,12 +47,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     state = stage(links.where(F.col("node") != F.col("root")).distinct(), moved=F.count("*"))
     while state.metrics["moved"]:
-        moved = _shortcut(_hook(state.rows)).groupBy("node", "root")
+        moved = _shortcut(stage(_hook(state.rows)).rows).groupBy("node", "root")
         state = stage(moved.agg(F.max("moved").alias("moved")), moved=F.count_if("moved"))
     return state.rows.select("node", "root")
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame, component: str) -> DataFrame:
-    """Add the least node that each row's node can reach, which is itself if it has no links."""
+    """Add to rows, one per node, the least node that each can reach: itself if it has no links."""
     roots = connected_components(links).toDF(node, component)
-    return lookup(rows, roots, node).withColumn(component, F.coalesce(component, node))
+    return rows.join(roots, node, "left").withColumn(component, F.coalesce(component, node))

@@ -7,6 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.rows import shuffle_partitions
+
 
 def _copy_of(column: str) -> str:
     """SQL for a column's own value that the optimiser does not recognise as that column."""
@@ -36,6 +38,52 @@ def lookup(
     return left.join(right, F.expr(matches), how).drop(*helpers)
 
 
+def _salted(rows: DataFrame, salt_by: Sequence[Column | str]) -> DataFrame:
+    salt = F.pmod(F.xxhash64(*salt_by), shuffle_partitions(rows)).cast("int")
+    return rows.withColumn("_salt", salt)
+
+
+def _meet_salts(salted: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Send each row of ``per_key`` to just those salts that it lists, and join there."""
+    copies = per_key.withColumn("_salt", F.explode("_salt"))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    salt_by: Sequence[Column | str],
+    how: str = "left",
+) -> DataFrame:
+    """Join ``rows`` to ``table`` with each key's rows dealt over all tasks by ``salt_by``.
+
+    The split goes by rows, so it holds however well a hot key compresses. A table row is copied
+    only to the salts that its key really has, so rare keys cost no copies. ``rows`` is read twice.
+    """
+    salted = _salted(rows, salt_by)
+    wanted = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
+    return _meet_salts(salted, wanted.join(table, list(keys)), keys, how)
+
+
+def with_group_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    salt_by: Sequence[Column | str],
+    having: Column | str = "true",
+    **totals: Column,
+) -> DataFrame:
+    """Add aggregates of each row's group, as a window would, but without gathering the group.
+
+    Rows with a null key, and groups that fail ``having``, are left out. ``rows`` is read twice,
+    and is salted as in ``salted_lookup``.
+    """
+    salted = _salted(rows, salt_by)
+    aggregates = (column.alias(name) for name, column in totals.items())
+    groups = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"), *aggregates)
+    return _meet_salts(salted, groups.where(having), keys, "inner")
+
+
 def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows whose key is not among the known ones. Null equals null."""
     return lookup(rows, known.select(*keys).distinct(), keys, "left_anti", nulls_match=True)

@@ -53,12 +53,17 @@ def latest_per_key(
     return _one_per_key(rows, keys, order_by, F.max)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Return the number of tasks that the session deals a shuffle out to."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Distribute rows that are about to multiply over all shuffle partitions.
 
     The number is explicit because adaptive execution would merge partitions that are still small.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+    return rows.repartition(shuffle_partitions(rows), *by)
 
 
 def widen(scan: DataFrame) -> DataFrame:
