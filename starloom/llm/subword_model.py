@@ -17,11 +17,17 @@ from starloom.llm.arrays import offsets_of, row_of, run_starts
 
 SHORTEST_GRAM, LONGEST_GRAM = 3, 6
 BUCKET_BITS = 22
+# Every bag also holds this many zero vectors, some thirty words' worth. Without them, one n-gram
+# that a short text shares with an insult by chance would outweigh whole insults in a long one.
+NEUTRAL_GRAMS = 500
 
 _BUCKET_MASK = (1 << BUCKET_BITS) - 1
 _BLOCK = 1 << 16
 _SPACE = 0x20
 _TINY = 1e-12
+# Decay would hold the vector of a bucket with less strength than this at about zero.
+_WEAKEST = 0.03
+_MOST_DILUTION = 2
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # Below the CJK blocks, a character ends a word unless it is a letter, a mark, a digit, or one of
 # the signs that commonly stand in for letters.
@@ -91,7 +97,7 @@ class SubwordModel:
     def bags(self, texts: list[str]) -> Bags:
         has_vector = np.zeros(1 << BUCKET_BITS, bool)
         has_vector[self.buckets] = True
-        totals, keys = np.zeros(len(texts), np.int64), [np.zeros(0, np.int64)]
+        totals, keys = np.full(len(texts), NEUTRAL_GRAMS), [np.zeros(0, np.int64)]
         for buckets, offsets in _ngrams(texts):
             totals += np.diff(offsets)
             found = has_vector.take(buckets).nonzero()[0]
@@ -132,10 +138,10 @@ def _telling_buckets(
         expected = sizes * observed.sum(axis=0) / max(len(texts), 1)
         evidence += 2 * (observed * np.log((observed + _TINY) / (expected + _TINY))).sum(axis=0)
 
-    telling = evidence >= min_evidence
-    rates = np.log((having[:, telling] + 0.5) / (sizes + 1))
-    strength = np.sqrt(evidence[telling]) * np.abs(rates[1] - rates[0]) + _TINY
-    return buckets[telling], strength / strength.max(initial=_TINY)
+    rates = np.log((having + 0.5) / (sizes + 1))
+    strength = np.sqrt(np.maximum(evidence - min_evidence, 0)) * abs(rates[1] - rates[0])
+    strength /= strength.max(initial=_TINY)
+    return buckets[strength >= _WEAKEST], strength[strength >= _WEAKEST]
 
 
 def train(
@@ -144,7 +150,7 @@ def train(
     class_weights: tuple[float, float] = (1.0, 1.0),
     dimensions: int = 8,
     epochs: int = 150,
-    min_evidence: float = 15.0,
+    min_evidence: float = 8.0,
     decay: float = 1e-8,
 ) -> SubwordModel:
     """Fit vectors, weights and bias together, by full-batch Adam on the cross-entropy.
@@ -152,21 +158,27 @@ def train(
     Three things keep a small or noisy sample from being learned by heart. Only buckets with
     ``min_evidence`` get a vector. The weaker that evidence, the more ``decay`` holds the vector
     back. And the share of wrong labels is estimated along the way, so that the model need not
-    explain them. Without both labels there is nothing to learn, and every score is near 0.
+    explain them. Each pass also thins every text out at random, as if neutral words were added,
+    so that a few or half-recognised insults are enough.
+
+    Without both labels there is nothing to learn, and every score is near 0.
     """
     buckets, strength = _telling_buckets(texts, labels, min_evidence)
     freedom = strength[:, None]
-    output = np.random.default_rng(0).normal(size=(dimensions, 2))
+    random = np.random.default_rng(0)
+    output = random.normal(size=(dimensions, 2))
     model = SubwordModel(buckets, np.zeros((len(buckets), dimensions)), output, np.array([2.0, -2]))
     if len(set(labels)) < 2:
         return model
 
-    bags = model.bags(texts)
+    whole = model.bags(texts)
     weight = np.take(class_weights, labels) / np.take(class_weights, labels).sum()
     parameters, rates = (model.embeddings, model.weights, model.bias), (freedom, 1 / 3, 1 / 3)
     moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
     towards_one, mislabelled = np.array([-1, 1]), 0.01
     for epoch in range(epochs):
+        dilution = random.uniform(1, _MOST_DILUTION, len(texts))
+        bags = whole._replace(share=whole.share / dilution[whole.text])
         believed = model.probabilities(bags)
         explained = believed * np.where(labels[:, None] == [0, 1], 1 - mislabelled, mislabelled)
         target = explained[:, 1] / explained.sum(axis=1)
