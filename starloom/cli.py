@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.jobs import JOBS
 from starloom.models import staff
-from starloom.plans import runs
+from starloom.plans import runs, upkeep
 from starloom.plans.audits import loads as audits
 from starloom.plans.dimensions import courses, students
 from starloom.plans.facts import enrolment_lines
 from starloom.plans.facts.cancellations import append_requests
-from starloom.plans.facts.changes import merge_section_changes
+from starloom.plans.facts.changes import load_conformed_changes, merge_section_changes
 from starloom.plans.facts.decisions import load_plan_approvals, upsert_decisions
 from starloom.plans.ingest import ingest_lines, read_line_dump
 from starloom.plans.reports import demand, sketches, star
@@ -37,8 +37,9 @@ OTHER_LOADS = {
     "stable-enrolments": (enrolment_lines.append_stable_enrolments, ["batch"]),
     "plan-approvals": (load_plan_approvals, []),
     "plan-decisions": (upsert_decisions, []),
-    "requests": (append_requests, ["batch"]),
+    "requests": (append_requests, ["batch", "load_date", "skip_future_marks"]),
     "section-changes": (merge_section_changes, ["batch"]),
+    "conformed-changes": (load_conformed_changes, []),
     "daily-seats": (demand.load_daily_seats, []),
     "student-sketches": (sketches.append_student_sketches, []),
 }
@@ -48,6 +49,7 @@ AUDITS = {
     "unmatched-dates": audits.unmatched_dates,
     "resume-points": audits.resume_points,
     "drift": audits.drift,
+    "key-integrity": audits.key_integrity,
 }
 
 REPORTS = {
@@ -59,7 +61,6 @@ REPORTS = {
         facts["fact_cancellation"], warehouse
     ),
     "drill-across": star.drill_across,
-    "key-integrity": audits.key_integrity,
 }
 
 # Each streaming job, the tables that it reads as streams, and whether it needs static ones too.
@@ -113,9 +114,20 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
         args.log_days,
         args.insert_students,
         args.run_id,
+        args.skip_future_marks,
     )
 
 
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Reload one period of all four facts, to undo the drift of incremental loads."""
+    upkeep.backfill(_source(spark, args), _warehouse(spark, args), args.first_day, args.last_day)
+
+
+def _purge(spark: SparkSession, args: Namespace) -> None:
+    """Erase the students that the source has deleted, with all their facts."""
+    upkeep.purge_students(_source(spark, args), _warehouse(spark, args), args.max_share)
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Run one of the loads that keep histories, snapshots or stricter facts."""
     load, wanted = OTHER_LOADS[args.name]
@@ -177,6 +189,13 @@ def _parser() -> ArgumentParser:
     whole.add_argument("--only", nargs="+", default=(), metavar="LOAD", help="run just these loads")
     whole.add_argument("--log-days", action="store_true", help="put decision days in the calendar")
 
+    marks = ArgumentParser(add_help=False)
+    marks.add_argument(
+        "--skip-future-marks",
+        action="store_true",
+        help="resume dated loads from the last stored day up to the load date",
+    )
+
     result = ArgumentParser(add_help=False)
     result.add_argument("--output", help="new folder to write the result to, instead of showing it")
     result.add_argument("--rows", type=int, default=20, help="how many rows to show")
@@ -192,11 +211,19 @@ def _parser() -> ArgumentParser:
 
     command("first-load", _first_load, whole)
 
-    refresh = command("refresh", _refresh, whole)
+    refresh = command("refresh", _refresh, whole, marks)
     refresh.add_argument("--insert-students", action="store_true", help="also add new students")
     refresh.add_argument("--run-id", help="tells two refreshes with one load date apart")
 
-    other = command("load", _load, load)
+    backfill = command("backfill", _backfill, source, warehouse)
+    backfill.add_argument("first_day", type=date.fromisoformat)
+    backfill.add_argument("last_day", type=date.fromisoformat)
+
+    command("purge-students", _purge, source, warehouse).add_argument(
+        "--max-share", type=float, default=0.25, help="refuse to erase more of the students"
+    )
+
+    other = command("load", _load, load, marks)
     other.add_argument("name", choices=OTHER_LOADS)
     other.add_argument("--batch", type=int, help="the number of this batch")
 

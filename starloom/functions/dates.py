@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starloom.functions.text import strip
+
 # The days that the calendar accepts; anything else is a placeholder or a typing error.
 FIRST_DAY = date(1900, 1, 1)
 LAST_DAY = date(2262, 4, 11)
@@ -16,6 +18,7 @@ SECOND_HALF = "Ganjil"
 # The columns that identify a term.
 TERM = ("tahun", "semester_akademik")
 
+_TIME = r"(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)?"
 _WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
 _MONTHS = (
     "January February March April May June July August September October November December"
@@ -27,17 +30,28 @@ def in_calendar_range(day: Column | str) -> Column:
     return (F.col(day) if isinstance(day, str) else day).between(FIRST_DAY, LAST_DAY)
 
 
-def parse_day(text: Column | str, strict: bool = False) -> Column:
-    """Read ``yyyy-MM-dd``, with or without a time of day after it.
+def parse_moment(text: Column | str, strict: bool = False) -> Column:
+    """Read ``yyyy-MM-dd``, with or without a time, as a wall-clock timestamp; midnight by default.
 
-    Other text gives null, or fails the job if ``strict``.
+    The time follows a space or ``T``, as ``HH:mm:ss`` with up to six decimals. Day and time must
+    exist. Outer white space is ignored. Other text gives null, or, unless it is blank, fails the
+    job if ``strict``.
     """
-    day_part = F.regexp_extract(text, r"\A\s*([+-]?\d{4,}-\d\d-\d\d)(?:[ T][\d:.]+)?\s*\z", 1)
-    day = day_part.try_cast("date")
+    fitting = F.regexp_extract(strip(text), rf"\A\d{{4}}-\d\d-\d\d{_TIME}\z", 0)
+    return _insisting(fitting.try_cast("timestamp_ntz"), text, strict)
+
+
+def parse_day(text: Column | str, strict: bool = False) -> Column:
+    """Read the day of what ``parse_moment`` reads. The year may also be signed or longer."""
+    fitting = F.regexp_extract(strip(text), rf"\A([+-]?\d{{4,}}-\d\d-\d\d){_TIME}\z", 1)
+    return _insisting(fitting.try_cast("date"), text, strict)
+
+
+def _insisting(parsed: Column, text: Column | str, strict: bool) -> Column:
     if not strict:
-        return day
+        return parsed
     failure = F.raise_error(F.concat(F.lit("not a date: "), text))
-    return F.when(F.isnotnull(text) & day.isNull(), failure).otherwise(day)
+    return F.when((strip(text) != "") & parsed.isNull(), failure).otherwise(parsed)
 
 
 def half_year(day: Column | str) -> Column:
@@ -55,6 +69,11 @@ def term_number(day: Column | str) -> Column:
     return F.year(day) * 2 + (F.month(day) > 6).cast("int")
 
 
+def term_start(day: Column | str) -> Column:
+    """The first day of the half-year in which a day lies."""
+    return F.add_months(F.trunc(day, "year"), 6 * (F.month(day) > 6).cast("int"))
+
+
 def calendar_attributes(day: Column | str) -> list[Column]:
     """Return the full English weekday and month names of a day, and its term."""
     return [

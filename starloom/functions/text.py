@@ -86,8 +86,8 @@ def fold_upper(text: Column | str, usual: Sequence[str] = ()) -> Column:
 
 
 def is_email(text: Column | str) -> Column:
-    """Whether the text contains ``@``; false for null."""
-    return F.coalesce(F.contains(text, F.lit("@")), F.lit(False))
+    """Whether the text contains ``@``. As a filter, this reaches the scan."""
+    return F.contains(text, F.lit("@"))
 
 
 def replace_in_order(text: Column, rules: Iterable[tuple[str, str]]) -> Column:

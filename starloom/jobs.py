@@ -2,9 +2,18 @@
 
 from starloom import models, streaming
 from starloom.plans import audits, dimensions, facts, reports, steps
+from starloom.plans.ingest import date_parse
 from starloom.plans.runs import warehouse_first_load, warehouse_refresh
+from starloom.plans.upkeep import warehouse_backfill, warehouse_purge_students
 
-JOBS = {"warehouse_first_load": warehouse_first_load, "warehouse_refresh": warehouse_refresh} | {
+_WHOLE_WAREHOUSE = (
+    warehouse_first_load,
+    warehouse_refresh,
+    warehouse_backfill,
+    warehouse_purge_students,
+)
+
+JOBS = {job.__name__: job for job in (*_WHOLE_WAREHOUSE, date_parse)} | {
     name: getattr(package, name)
     for package in (dimensions, facts, audits, reports, streaming, models, steps)
     for name in package.__all__

@@ -1,15 +1,16 @@
 """Surrogate keys without gaps, assigned in parallel."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.rows import shuffle_partitions, spread
 from starloom.sources.scratch import Staged, stage
 
 # ``monotonically_increasing_id`` keeps a row's position in the lower 33 bits, its task above.
 _POSITION_BITS = 33
+_BLOCKS_PER_TASK = 16
 
 
 def highest_key(rows: DataFrame, key: str) -> int:
@@ -49,15 +50,34 @@ def number_rows(
         _last_slot=F.max("_slot"),
         **metrics,
     )
-    already_dense = measured.pop("_last_slot") in (None, size - 1)
-    index = F.col("_slot") if already_dense else _close_gaps(staged, F.col("_slot"))
+    index = F.col("_slot")
+    if measured.pop("_last_slot") not in (None, size - 1):
+        by_task = staged.withColumn("_block", F.shiftright(index, _POSITION_BITS))
+        staged = _with_block_starts(by_task, F.lit(1))
+        index = F.col("_block_start") + index.bitwiseAND((1 << _POSITION_BITS) - 1)
     return Staged(staged.select((index + after + 1).alias(key), *rows.columns), size, measured)
 
 
-def _close_gaps(staged: DataFrame, slot: Column) -> Column:
-    """Turn slots into 0, 1, 2, ... This fetches one count per task, not per row."""
-    task = F.shiftright(slot, _POSITION_BITS).cast("int")
-    sizes = dict(staged.groupBy(task).count().collect())
-    starts = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes))), initial=0)
-    offsets = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")
-    return offsets[task] + slot.bitwiseAND((1 << _POSITION_BITS) - 1)
+def reserve_keys(
+    staged: DataFrame, key: str, after: int, span: str, unique_by: Sequence[str]
+) -> DataFrame:
+    """Give each row the first ``key`` of a range of ``span`` keys, from ``after + 1`` without gaps.
+
+    Rows that are about to multiply can so be numbered while they are few, and their copies be
+    written just once. The ranges depend only on the rows, so a retried task finds the same ones.
+    """
+    blocks = _BLOCKS_PER_TASK * shuffle_partitions(staged)
+    placed = staged.withColumn("_block", F.pmod(F.xxhash64(*unique_by), blocks))
+    in_block = Window.partitionBy("_block").orderBy(*unique_by)
+    through = F.sum(span).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
+    first = F.col("_block_start") + through - F.col(span) + (after + 1)
+    started = spread(_with_block_starts(placed, F.col(span)), "_block")
+    return started.withColumn(key, first).drop("_block", "_block_start")
+
+
+def _with_block_starts(rows: DataFrame, size: Column) -> DataFrame:
+    """Add the summed sizes of all earlier blocks. There are a few blocks per task, at most."""
+    totals = rows.groupBy("_block").agg(F.sum(size).alias("size"))
+    start = F.sum("size").over(Window.partitionBy(F.col("_block") < 0).orderBy("_block"))
+    starts = totals.select("_block", (start - F.col("size")).alias("_block_start"))
+    return rows.join(F.broadcast(starts), "_block")

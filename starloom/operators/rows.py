@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COPIES_PER_ROW = 1024
-FEW_SPLITS = 4
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -66,11 +65,13 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *by)
 
 
-def widen(scan: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it has very few splits, as a well-compressed file does."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_narrow = scan.rdd.getNumPartitions() < min(cores, FEW_SPLITS)
-    return scan.repartition(cores, *scan.columns) if is_narrow else scan
+def fold_rows(rows: DataFrame, copies: str = "copies") -> DataFrame:
+    """Fold identical rows into one with their number of ``copies``; ``repeat_rows`` undoes it.
+
+    Identical rows compress to almost nothing, so adaptive execution, which goes by bytes, does not
+    see them pile up in one task of a join. Folded, they shrink before the shuffle.
+    """
+    return rows.groupBy(rows.columns).agg(F.count("*").alias(copies))
 
 
 def _in_pieces(rows: DataFrame, copies: str) -> DataFrame:
@@ -80,20 +81,32 @@ def _in_pieces(rows: DataFrame, copies: str) -> DataFrame:
     return rows.withColumn("_start", F.explode(starts)).withColumn(copies, piece_size)
 
 
-def _unfolded(rows: DataFrame, copies: str) -> DataFrame:
-    each_copy = F.explode(F.array_repeat(F.lit(0), F.col(copies).cast("int")))
-    return rows.withColumn("_copy", each_copy).drop("_copy", "_start", copies)
+def _unfolded(rows: DataFrame, copies: str, key: str | None = None) -> DataFrame:
+    each_copy = F.posexplode(F.array_repeat(F.lit(0), F.col(copies).cast("int")))
+    unfolded = rows.select("*", each_copy.alias("_copy", "_zero"))
+    if key:
+        earlier = F.col("_start") if "_start" in rows.columns else 0
+        unfolded = unfolded.withColumn(key, F.col(key) + earlier + F.col("_copy"))
+    return unfolded.drop("_copy", "_zero", "_start", copies)
 
 
-def repeat_rows(rows: DataFrame, copies: str, most: int) -> DataFrame:
-    """Repeat each row as often as its ``copies`` column says, which is from 1 to ``most``.
+def repeat_rows(
+    rows: DataFrame, copies: str = "copies", most: int | None = None, key: str | None = None
+) -> DataFrame:
+    """Repeat each row as often as its ``copies`` column says, which is at least 1.
 
-    Where that can be many, rows are first cut into pieces that are dealt out to all tasks.
+    A row with many copies is first cut into pieces that are dealt out to all tasks. That takes a
+    second look at the rows, unless ``most`` shows that there is no such row. A ``key`` column
+    counts up from copy to copy.
     """
-    return _unfolded(spread(_in_pieces(rows, copies)) if most > COPIES_PER_ROW else rows, copies)
+    if most is not None and most <= COPIES_PER_ROW:
+        return _unfolded(rows, copies, key)
+    has_few = F.col(copies) <= COPIES_PER_ROW
+    pieces = spread(_in_pieces(rows.where(~has_few), copies))
+    return _unfolded(rows.where(has_few), copies, key).union(_unfolded(pieces, copies, key))
 
 
 def sort_with_copies(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     """Sort rows of which very many may be identical; a plain sort gives those to one task."""
-    folded = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    folded = fold_rows(rows, "_copies")
     return _unfolded(_in_pieces(folded, "_copies").orderBy(*order_by, "_start"), "_copies")

@@ -1,9 +1,16 @@
 """What the audit jobs return with their default dates, stated in DuckDB SQL."""
 
 from starloom.functions.sql import clean, collapse, folded, strip, total
-from starloom.plans.dimensions.sql import CALENDAR_DAYS, DIM_ADVISOR, DIM_DATE_INCREMENTAL, TODAY
+from starloom.plans.dimensions.sql import (
+    CALENDAR_DAYS,
+    DIM_DATE_INCREMENTAL,
+    TODAY,
+    cleaned_advisors,
+    same,
+)
 from starloom.plans.facts import sql as facts
-from starloom.schemas import SOURCE_TABLES
+from starloom.plans.sql import REFRESHED, over_refreshed_star
+from starloom.schemas import DIMENSION_OF, FACTS, SOURCE_TABLES, STAR
 
 _UNION = " UNION ALL "
 
@@ -159,34 +166,28 @@ AUDIT_ROW_COUNTS = facts.over_star(
     )
 )
 
-_STUDENT_KEY = ("mahasiswa_id", "students", "mahasiswa_id")
-_COURSE_KEY = ("mata_kuliah_id", "courses", "mata_kuliah_id")
-_ADVISOR_KEY = ("dosen_wali_id", f"({DIM_ADVISOR})", "dosen_wali_id")
-_ACTION_KEY = ("status_perubahan_kelas_id", "actions", "status_perubahan_kelas_id")
 
-AUDIT_STAR_INTEGRITY = facts.over_star(
+def _key_integrity(name: str, column: str) -> str:
+    dimension = DIMENSION_OF[column]
+    key = STAR[dimension].key
+    is_someone_else = f"""NOT EXISTS (
+        FROM ({cleaned_advisors()}) a WHERE a.id = d.{key} AND {same("a", "d", "nama", "email")})"""
+    return f"""
+    SELECT '{name}' AS load_name, '{column}' AS column_name, count(*) AS n_rows,
+           count(*) - count(f.{column}) AS null_rows,
+           count(f.{column}) - count(d.{key}) AS dangling_rows,
+           count(d.{key}) FILTER ({is_someone_else if dimension == "dim_advisor" else "false"})
+               AS mismatched_rows
+    FROM ({REFRESHED[name]}) f LEFT JOIN ({REFRESHED[dimension]}) d ON d.{key} = f.{column}
+    HAVING count(*) > 0"""
+
+
+AUDIT_STAR_INTEGRITY = over_refreshed_star(
     _UNION.join(
-        f"""
-        SELECT '{name}' AS load_name, '{column}' AS column_name, count(*) AS n_rows,
-               count(*) - count(f.{column}) AS null_rows,
-               count(f.{column}) - count(d.{key}) AS dangling_rows
-        FROM ({rows}) f LEFT JOIN {dimension} d ON d.{key} = f.{column} HAVING count(*) > 0"""
-        for name, rows, keys, date_keys in (
-            ("fact_enrolment", facts.enrolment_rows(), [_COURSE_KEY], ["waktu_id"]),
-            ("fact_approval", facts.approval_rows(), [_ADVISOR_KEY], ["waktu_persetujuan_id"]),
-            (
-                "fact_cancellation",
-                facts.cancellation_rows(),
-                [],
-                ["waktu_pengajuan_id", "waktu_verifikasi_id"],
-            ),
-            ("fact_change", facts.change_rows(), [_COURSE_KEY, _ACTION_KEY], ["waktu_id"]),
-        )
-        for column, dimension, key in (
-            _STUDENT_KEY,
-            *keys,
-            *((date_key, "days", "waktu_id") for date_key in date_keys),
-        )
+        _key_integrity(name, column)
+        for name, spec in FACTS.items()
+        for column in spec.columns
+        if column in DIMENSION_OF
     )
 )
 

@@ -13,7 +13,7 @@ from starloom.plans.dimensions.courses import (
     dim_course_insert_missing,
     line_version_as_of,
 )
-from starloom.plans.dimensions.days import dim_date, dim_date_incremental
+from starloom.plans.dimensions.days import calendar_key_lookup, dim_date, dim_date_incremental
 from starloom.plans.dimensions.labels import dim_action, dim_labels_conformed, dim_status
 from starloom.plans.dimensions.students import (
     audit_key_conflicts,
@@ -45,4 +45,5 @@ __all__ = [
     "dim_labels_conformed",
     "dim_date",
     "dim_date_incremental",
+    "calendar_key_lookup",
 ]

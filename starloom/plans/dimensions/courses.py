@@ -10,7 +10,7 @@ from starloom.functions.numbers import flag
 from starloom.functions.text import clean_text, strip
 from starloom.operators.joins import lookup, without_keys
 from starloom.operators.keys import number_rows
-from starloom.operators.rows import first_per_key, sort_with_copies
+from starloom.operators.rows import first_per_key, fold_rows, repeat_rows, sort_with_copies
 from starloom.operators.scd import (
     EFFECTIVE,
     EXPIRATION,
@@ -190,5 +190,6 @@ def line_version_as_of(
     day = F.col("tanggal")
     covers_day = (F.col(EFFECTIVE) <= day) & (day < F.col(EXPIRATION))
     own_section = F.col("kelas_id") == F.col("section")
-    lines = source.read(LINES).join(versions, own_section & covers_day, "left")
+    folded = fold_rows(source.read(LINES))
+    lines = repeat_rows(folded.join(versions, own_section & covers_day, "left"))
     return lines.select(*LINES.columns, F.col(EFFECTIVE).alias("version_date"), *TRACKED)

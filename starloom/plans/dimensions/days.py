@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import calendar_attributes, in_calendar_range
+from starloom.functions.numbers import flag
 from starloom.operators.rows import stack
 from starloom.plans.loading import (
     LoadReport,
@@ -43,6 +44,22 @@ def date_keys(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(DIM_DATE).select("waktu_id", "tanggal")
 
 
+def look_up_days(warehouse: Warehouse, keys: Sequence[int | None]) -> DataFrame:
+    """Answer each key, in order, with its day. A null or unknown key is not ``found``.
+
+    The keys are literals, so they reach the scan of the calendar.
+    """
+    listed = F.array(*(F.lit(key) for key in keys)).cast("array<bigint>")
+    requests = warehouse.spark.range(1).select(F.posexplode(listed).alias("at", "waktu_id"))
+    days = date_keys(warehouse).where(F.col("waktu_id").isin([k for k in keys if k is not None]))
+    return requests.join(days, "waktu_id", "left").select(
+        (F.col("at") + 1).alias("request_no"),
+        "waktu_id",
+        "tanggal",
+        flag(F.col("tanggal").isNotNull()).alias("found"),
+    )
+
+
 @scratch_scope()
 def refresh_calendar(
     source: Source, warehouse: Warehouse, tables: Sequence[TableSpec] = CALENDAR_SOURCES
@@ -88,3 +105,18 @@ def dim_date_incremental(
     warehouse = trial_warehouse(spark)
     first = grow_calendar(ParquetSource(spark, source_dir), warehouse, since)
     return with_batch(warehouse.table(DIM_DATE), first)
+
+
+def calendar_key_lookup(
+    spark: SparkSession,
+    source_dir: str,
+    keys: Sequence[int | None] | None = None,
+    since: date = EARLIER_LOAD,
+) -> DataFrame:
+    """Grow the calendar in two batches and look keys up: by default, some at and past its ends."""
+    warehouse = trial_warehouse(spark)
+    grow_calendar(ParquetSource(spark, source_dir), warehouse, since)
+    if keys is None:
+        highest = warehouse.table(DIM_DATE).highest()
+        keys = [1, 100, highest, highest + 1, 0, None, 100]
+    return look_up_days(warehouse, keys)

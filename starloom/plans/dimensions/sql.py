@@ -287,3 +287,13 @@ def grown_calendar(first_days: str) -> str:
 DIM_DATE_INCREMENTAL = grown_calendar(
     f"SELECT tanggal_disetujui FROM frs WHERE tanggal_disetujui <= {EARLIER}"
 )
+
+CALENDAR_KEY_LOOKUP = f"""
+WITH calendar AS ({DIM_DATE_INCREMENTAL}),
+highest AS (SELECT coalesce(max(waktu_id), 0) AS top FROM calendar),
+requests AS (
+    SELECT unnest(range(1, 8))::INT AS request_no,
+           unnest([1, 100, top, top + 1, 0, NULL, 100]) AS waktu_id
+    FROM highest)
+SELECT request_no, waktu_id, tanggal, (tanggal NOTNULL)::INT AS found
+FROM requests LEFT JOIN calendar USING (waktu_id)"""

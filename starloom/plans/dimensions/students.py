@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.numbers import flag
 from starloom.functions.text import fold_lower, is_email, proper_name, punctuate_degrees
 from starloom.operators.joins import lookup
-from starloom.operators.keys import highest_key, number_rows
+from starloom.operators.keys import number_rows
 from starloom.operators.rows import first_per_key
 from starloom.operators.scd import EFFECTIVE, column_diff, overwrite_columns, version_history
 from starloom.plans.loading import LoadReport, report
@@ -114,8 +114,7 @@ def refresh_students(source: Source, warehouse: Warehouse, insert_new: bool = Fa
     refreshed, inserted = overwrite_columns(stored, snapshot, ["nrp"], ATTRIBUTES), 0
     if insert_new:
         unseen = snapshot.join(stored, "nrp", "left_anti")
-        last_key = highest_key(stored, "mahasiswa_id")
-        added = number_rows(unseen, "mahasiswa_id", last_key, [_student_number()])
+        added = number_rows(unseen, "mahasiswa_id", table.highest(), [_student_number()])
         refreshed, inserted = refreshed.unionByName(added.rows), added.size
     if changes.size:
         warehouse.findings(STUDENT_CHANGES).replace(changes.rows)

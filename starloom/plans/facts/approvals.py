@@ -4,18 +4,19 @@ Credits are summed over every dimension row of a course code, the advisor is the
 a student listed twice gives two rows. ``decisions`` holds the variants with one row per plan.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import total_if
-from starloom.operators.joins import lookup, with_date_keys
-from starloom.operators.rows import repeat_rows
+from starloom.operators.joins import lookup, with_date_keys, with_keys
+from starloom.operators.keys import reserve_keys
+from starloom.operators.rows import fold_rows, repeat_rows
 from starloom.plans.dimensions.days import date_keys, load_calendar
 from starloom.plans.dimensions.students import load_students, student_keys
-from starloom.plans.facts.common import high_water_mark, load_trial_courses, past_mark, trial_star
-from starloom.plans.loading import LoadReport, append_numbered, report, require_empty, with_batch
+from starloom.plans.facts.common import load_trial_courses, past_mark, resume_day, trial_star
+from starloom.plans.loading import LoadReport, not_loaded, report, require_empty, with_batch
 from starloom.plans.registration import ADD, approval_flag, latest_decisions, plans, sections
 from starloom.plans.timeline import EARLIER_LOAD_TIME, logged_before
 from starloom.schemas import DECISION_LOG, DIM_COURSE, FACT_APPROVAL, LINES, STUDENTS
@@ -32,24 +33,33 @@ def credits_by_code(source: Source, course_rows: DataFrame) -> DataFrame:
     return lookup(sections(source), per_code, "kode_mata_kuliah").select("kelas_id", "sks")
 
 
-def added_credits(source: Source, credits: DataFrame) -> DataFrame:
-    """Sum each column of the sections' ``credits`` over a plan's lines that say exactly ADD."""
-    added = lookup(source.read(LINES).where(F.col("action") == ADD), credits, "kelas_id", "inner")
-    sums = [F.sum(column).alias(column) for column in credits.columns if column != "kelas_id"]
+def added_credits(source: Source, credits: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Sum each column of the sections' ``credits`` over a plan's lines that say exactly ADD.
+
+    ``among`` limits that to the plans that it names.
+    """
+    lines = source.read(LINES).where(F.col("action") == ADD).select("frs_id", "kelas_id")
+    lines = fold_rows(lines) if among is None else with_keys(fold_rows(lines), among, ["frs_id"])
+    added = lookup(lines, credits, "kelas_id", "inner")
+    measures = credits.drop("kelas_id").columns
+    sums = [F.sum(F.col(measure) * F.col("copies")).alias(measure) for measure in measures]
     return added.groupBy("frs_id").agg(*sums)
 
 
-def approval_plans(source: Source, warehouse: Warehouse, how: str = "inner") -> DataFrame:
+def approval_plans(
+    source: Source, warehouse: Warehouse, how: str = "inner", among: DataFrame | None = None
+) -> DataFrame:
     """Return the fact before rows are dropped or repeated: one row per plan and advisor id.
 
     ``copies`` is the number of student rows behind it, and ``tanggal`` the day of the decision.
-    With ``how="left"``, plans without a log entry are kept, with a null ``logged``.
+    With ``how="left"``, plans without a log entry are kept, with a null ``logged``. If the log
+    covers few plans, passing them as ``among`` spares summing the credits of all others.
     """
     decisions = latest_decisions(source.read(DECISION_LOG)).withColumn("logged", F.lit(True))
-    credits = added_credits(source, credits_by_code(source, warehouse.read(DIM_COURSE)))
+    credits = added_credits(source, credits_by_code(source, warehouse.read(DIM_COURSE)), among)
     listings = source.read(STUDENTS).groupBy("nrp", "dosen_wali_id").count()
     rows = plans(source).join(decisions, "frs_id", how).join(credits, "frs_id", "left")
-    rows = lookup(lookup(rows, student_keys(warehouse), "nrp"), listings, "nrp")
+    rows = lookup(rows, listings.join(student_keys(warehouse), "nrp", "full"), "nrp")
     return with_date_keys(rows, date_keys(warehouse), **{DECISION_DAY_KEY: "tanggal"}).select(
         "frs_id",
         "logged",
@@ -63,50 +73,68 @@ def approval_plans(source: Source, warehouse: Warehouse, how: str = "inner") ->
     )
 
 
-def _stage_plans(source: Source, warehouse: Warehouse) -> Staged:
+def _stage_plans(source: Source, warehouse: Warehouse, among: DataFrame | None = None) -> Staged:
     return stage(
-        approval_plans(source, warehouse).drop("frs_id", "logged"),
+        approval_plans(source, warehouse, among=among).drop("logged"),
         most_copies=F.coalesce(F.max("copies"), F.lit(1)),
         dropped=total_if(F.col(DECISION_DAY_KEY).isNull(), "copies"),
         decision_days=F.size(F.collect_set("tanggal")),
     )
 
 
-def _expand(decided: Staged) -> DataFrame:
-    dated = decided.rows.where(F.col(DECISION_DAY_KEY).isNotNull()).drop("tanggal")
-    return repeat_rows(dated, "copies", decided.metrics["most_copies"])
+def _dated(decided: Staged) -> DataFrame:
+    return decided.rows.where(F.col(DECISION_DAY_KEY).isNotNull()).drop("tanggal")
 
 
 def approval_rows(source: Source, warehouse: Warehouse) -> DataFrame:
     """Compute the whole fact from the source and the stored dimensions, without its own key."""
-    return _expand(_stage_plans(source, warehouse))
+    decided = _stage_plans(source, warehouse)
+    return repeat_rows(_dated(decided).drop("frs_id"), most=decided.metrics["most_copies"])
 
 
-@scratch_scope()
-def _append(source: Source, warehouse: Warehouse, **figures) -> LoadReport:
-    table = warehouse.table(FACT_APPROVAL)
-    decided = _stage_plans(source, warehouse)
+def _append(decided: Staged, warehouse: Warehouse, only_new: bool = False, **figures) -> LoadReport:
+    table, key = warehouse.table(FACT_APPROVAL), FACT_APPROVAL.key
+    rows = _dated(decided)
+    if only_new:
+        rows = stage(not_loaded(rows, table, ["mahasiswa_id", DECISION_DAY_KEY])).rows
+    rows = reserve_keys(rows, key, table.highest(), "copies", ["frs_id", "dosen_wali_id"])
     return report(
         table,
         **figures,
         decision_days=decided.metrics["decision_days"],
         calendar_days=date_keys(warehouse).count(),
         dropped=decided.metrics["dropped"],
-        loaded=append_numbered(table, _expand(decided)),
+        loaded=table.append(repeat_rows(rows, most=decided.metrics["most_copies"], key=key)),
     )
 
 
+@scratch_scope()
 def load_approvals(source: Source, warehouse: Warehouse) -> LoadReport:
     """Fill the empty fact. Decisions on a day that the calendar lacks are dropped and counted."""
     require_empty(warehouse.table(FACT_APPROVAL))
-    return _append(source, warehouse)
+    return _append(_stage_plans(source, warehouse), warehouse)
 
 
-def refresh_approvals(source: Source, warehouse: Warehouse) -> LoadReport:
-    """Append the decisions logged after the mark; a plan decided again gets further rows."""
-    mark = high_water_mark(warehouse, FACT_APPROVAL, DECISION_DAY_KEY)
+@scratch_scope()
+def refresh_approvals(
+    source: Source,
+    warehouse: Warehouse,
+    load_date: date | None = None,
+    skip_future_marks: bool = False,
+) -> LoadReport:
+    """Append the decisions logged after the mark; a plan decided again gets further rows.
+
+    Credits are summed only for those plans, and without any no line is read. ``resume_day``
+    explains ``skip_future_marks``; with it, a student's day that is already stored is left out.
+    """
+    today = load_date or date.today()
+    mark = resume_day(warehouse, FACT_APPROVAL, DECISION_DAY_KEY, today, skip_future_marks)
     recent = past_mark(source, DECISION_LOG, mark)
-    return _append(recent, warehouse, mark=mark, past_mark=recent.read(DECISION_LOG).count())
+    entries = recent.read(DECISION_LOG)
+    if not (waiting := entries.count()):
+        return report(warehouse.table(FACT_APPROVAL), mark=mark, past_mark=0, dropped=0, loaded=0)
+    decided = _stage_plans(recent, warehouse, among=entries)
+    return _append(decided, warehouse, skip_future_marks, mark=mark, past_mark=waiting)
 
 
 def fact_approval(spark: SparkSession, source_dir: str) -> DataFrame:

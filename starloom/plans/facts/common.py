@@ -1,21 +1,27 @@
 """What the fact loads share: the dimensions they need, and where a dated load resumes."""
 
+import logging
 from collections.abc import Callable
 from datetime import date
 from functools import partial
 
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import lookup
 from starloom.plans.dimensions.courses import load_courses
 from starloom.plans.dimensions.days import date_keys
 from starloom.plans.loading import LoadReport
+from starloom.plans.registration import sections
 from starloom.plans.timeline import LOAD_DATE
-from starloom.schemas import DATE_COLUMNS
+from starloom.schemas import DATE_COLUMNS, DIM_COURSE
 from starloom.session import concurrently
 from starloom.sources.extracts import Source
-from starloom.sources.tables import TableSpec
+from starloom.sources.tables import Table, TableSpec
 from starloom.sources.warehouse import Warehouse, trial_warehouse
 
+logger = logging.getLogger(__name__)
+
 Load = Callable[[Source, Warehouse], LoadReport]
 
 # The keys by which the enrolment and add/drop refreshes recognise a loaded row.
@@ -31,6 +37,35 @@ def trial_star(source: Source, *loads: Load) -> Warehouse:
     return warehouse
 
 
+def section_course_rows(source: Source, warehouse: Warehouse) -> DataFrame:
+    """Give each section its raw code and that code's ``course_rows``; both null if unknown."""
+    code = "kode_mata_kuliah"
+    per_code = warehouse.read(DIM_COURSE).groupBy(code).agg(F.count("*").alias("course_rows"))
+    known = F.when(F.col("course_rows") > 0, F.col(code)).alias(code)
+    return lookup(sections(source), per_code, code).select("kelas_id", known, "course_rows")
+
+
+def with_course_rows(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Repeat rows for each dimension row of their code; ``course_rank`` counts those from 0."""
+    rank = F.row_number().over(Window.partitionBy("kode_mata_kuliah").orderBy("mata_kuliah_id"))
+    courses = warehouse.read(DIM_COURSE).select(
+        "kode_mata_kuliah", "mata_kuliah_id", "sks", (rank - 1).alias("course_rank")
+    )
+    return lookup(rows, courses, "kode_mata_kuliah").fillna(0, "course_rank")
+
+
+def unloaded(rows: DataFrame, fact: Table) -> DataFrame:
+    """Keep the rows whose ``LOADED_KEY`` is not stored. Null equals null, as no real key is 0.
+
+    The stored keys are shuffled once, for both their reduction and the join. Fold repeated rows
+    first, since a join of this shape does not split a hot key.
+    """
+    names = [f"_{key}" for key in LOADED_KEY]
+    keys = [f"coalesce({key}, 0) AS _{key}" for key in LOADED_KEY]
+    stored = fact.read().selectExpr(*keys).distinct()
+    return rows.selectExpr("*", *keys).join(stored, names, "left_anti").drop(*names)
+
+
 def high_water_mark(warehouse: Warehouse, fact: TableSpec, date_key: str) -> date | None:
     """Return the day of a fact's highest date key; none if the fact is empty."""
     highest = warehouse.read(fact).agg(F.max(date_key).alias("waktu_id"))
@@ -38,6 +73,34 @@ def high_water_mark(warehouse: Warehouse, fact: TableSpec, date_key: str) -> dat
     return mark["tanggal"] if mark else None
 
 
+def warn_if_ahead(fact: TableSpec, mark: date | None, load_date: date) -> None:
+    if mark and mark > load_date:
+        logger.warning(
+            "%s resumes after %s, which is past the load date %s, so nothing dated up to then "
+            "will load; set skip_future_marks to resume from the last day up to the load date",
+            fact.name,
+            mark,
+            load_date,
+        )
+
+
+def resume_day(
+    warehouse: Warehouse, fact: TableSpec, date_key: str, load_date: date, skip_future_marks: bool
+) -> date | None:
+    """Return the day after which a dated load resumes, with a warning if that lies ahead.
+
+    One mistyped year moves the high-water mark past every real day. With ``skip_future_marks``
+    the day is the latest stored one up to the load date.
+    """
+    if skip_future_marks:
+        used = warehouse.read(fact).select(F.col(date_key).alias("waktu_id")).distinct()
+        days = date_keys(warehouse).where(F.col("tanggal") <= load_date).join(used, "waktu_id")
+        return days.agg(F.max("tanggal")).first()[0]
+    mark = high_water_mark(warehouse, fact, date_key)
+    warn_if_ahead(fact, mark, load_date)
+    return mark
+
+
 def past_mark(source: Source, spec: TableSpec, mark: date | None) -> Source:
     """Keep the rows of a table whose day is after the mark, or all if there is none.
 

@@ -1,6 +1,6 @@
 """Facts with exactly one row per study plan."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from starloom.plans.facts.common import trial_star
 from starloom.plans.loading import LoadReport, report, require_empty
 from starloom.plans.registration import approval_flag, latest_decisions, plans, section_credits
 from starloom.plans.timeline import EARLIER_LOAD, EARLIER_LOAD_TIME, as_extracted, logged_before
-from starloom.schemas import DECISION_LOG, STUDENTS
+from starloom.schemas import BY_PLAN, DECISION_LOG, STUDENTS
 from starloom.sources.extracts import ParquetSource, Source
 from starloom.sources.scratch import scratch_scope, stage
 from starloom.sources.tables import TableSpec
@@ -37,10 +37,12 @@ FACT_PLAN_DECISION = TableSpec(
     status="string",
     tanggal="timestamp_ntz",
     is_frs_disetujui="int",
-)
+).partitioned_by(BY_PLAN).resuming_by("unix_date(CAST(tanggal AS date))")
+# The plans that still lack a student key have a partition of their own.
+_UNKEYED = 1
 FACT_PLAN = TableSpec(
     "fact_plan", frs_id="bigint", nrp="bigint", semester="int", mahasiswa_id="bigint"
-)
+).partitioned_by(f"if(mahasiswa_id IS NULL, {_UNKEYED}, 0)")
 UNKNOWN_STUDENTS = TableSpec("unknown_students", nrp="bigint", plans="bigint")
 
 
@@ -71,25 +73,23 @@ def load_plan_approvals(source: Source, warehouse: Warehouse) -> LoadReport:
 def upsert_decisions(source: Source, warehouse: Warehouse) -> LoadReport:
     """Bring each plan's current decision up to date.
 
-    The latest stored day is read again from its start, so entries made later that day count.
+    The latest stored day is read again from its start, so entries made later that day count. Only
+    the partitions of plans with such entries are read, and only those with an update rewritten.
     """
     table = warehouse.table(FACT_PLAN_DECISION)
-    stored, day = table.read(), F.col("tanggal").cast("date")
-    resume_day = stored.agg(F.max(day)).first()[0]
+    day = F.col("tanggal").cast("date")
+    resume_day = date(1970, 1, 1) + timedelta(table.highest()) if table.exists() else None
     log = source.read(DECISION_LOG).where(day >= resume_day if resume_day else day.isNotNull())
+    latest = latest_decisions(log).join(plans(source).select("frs_id", "nrp"), "frs_id")
+    latest = stage(latest.select("*", approval_flag())).rows
     decision, previous = F.struct("tanggal", "status"), F.col("previous")
-    newer = (
-        latest_decisions(log)
-        .join(plans(source).select("frs_id", "nrp"), "frs_id")
-        .join(stored.select("frs_id", decision.alias("previous")), "frs_id", "left")
-        .where(previous.isNull() | (decision > previous))
-    )
-    changes = stage(newer.select("*", approval_flag()), updated=F.count(previous))
+    stored = table.read_near(latest).select("frs_id", decision.alias("previous"))
+    newer = latest.join(stored, "frs_id", "left").where(previous.isNull() | (decision > previous))
+    changes = stage(newer, updated=F.count(previous))
     updated = changes.metrics["updated"]
-    if updated:
-        table.replace(upsert(stored, changes.rows, ["frs_id"]))
-    elif changes.size:
-        table.append(changes.rows)
+    if changes.size:
+        parts = table.parts_of(changes.rows.where(previous.isNotNull())) if updated else []
+        table.replace(upsert(table.read(parts), changes.rows, ["frs_id"]), parts)
     return report(table, resume_day=resume_day, updated=updated, inserted=changes.size - updated)
 
 
@@ -104,13 +104,13 @@ def load_plan_keys(source: Source, warehouse: Warehouse) -> LoadReport:
 def repair_student_keys(warehouse: Warehouse) -> LoadReport:
     """Look the null student keys of the plan fact up again, and list who is still unknown."""
     table = warehouse.table(FACT_PLAN)
-    stored, has_key = table.read(), F.col("mahasiswa_id").isNotNull()
-    retried = lookup(stored.where(~has_key).drop("mahasiswa_id"), student_keys(warehouse), "nrp")
+    unkeyed, has_key = table.read([_UNKEYED]), F.col("mahasiswa_id").isNotNull()
+    retried = lookup(unkeyed.drop("mahasiswa_id"), student_keys(warehouse), "nrp")
     retried = stage(retried, repaired=F.count_if(has_key))
     unknown = retried.rows.where(~has_key).groupBy("nrp").agg(F.count("*").alias("plans"))
     still_unknown = warehouse.findings(UNKNOWN_STUDENTS).replace(unknown.dropna(subset="nrp"))
     if retried.metrics["repaired"]:
-        table.replace(stored.where(has_key).unionByName(retried.rows))
+        table.replace(retried.rows, [_UNKEYED])
     return report(table, **retried.metrics, unknown_students=still_unknown)
 
 

@@ -2,12 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import flag, total_if
 from starloom.functions.text import is_email
 from starloom.operators.joins import all_present, lookup, with_date_keys
+from starloom.operators.keys import reserve_keys
+from starloom.operators.rows import fold_rows, repeat_rows
 from starloom.operators.scd import EFFECTIVE, is_current
 from starloom.plans.dimensions.courses import (
     NATURAL_KEY,
@@ -18,7 +20,7 @@ from starloom.plans.dimensions.courses import (
 from starloom.plans.dimensions.days import date_keys, load_calendar
 from starloom.plans.dimensions.students import load_students, student_keys
 from starloom.plans.facts.common import load_trial_courses, trial_star
-from starloom.plans.loading import LoadReport, append_numbered, report, require_empty
+from starloom.plans.loading import LoadReport, report, require_empty
 from starloom.plans.registration import (
     STUDENT_SEMESTER,
     drop_flag,
@@ -30,7 +32,7 @@ from starloom.plans.timeline import EARLIER_LOAD, LOAD_DATE, activity_until, as_
 from starloom.schemas import DIM_COURSE, FACT_ENROLMENT, LINES, SECTIONS, STUDENTS
 from starloom.sources.extracts import ParquetSource, Source
 from starloom.sources.scratch import scratch_scope, stage
-from starloom.sources.tables import TableSpec
+from starloom.sources.tables import TableSpec, half_years
 from starloom.sources.warehouse import Warehouse, trial_warehouse
 
 FACT_ENROLMENT_LINE = TableSpec("fact_enrolment_line", **FACT_ENROLMENT.types)
@@ -43,7 +45,7 @@ _BUSINESS_KEY = {
 }
 FACT_STABLE_ENROLMENT = TableSpec(
     "fact_stable_enrolment", **_BUSINESS_KEY, version_date="date", batch="int"
-)
+).partitioned_by(half_years("tanggal_disetujui"))
 HELD_ENROLMENTS = TableSpec("held_enrolments", **_BUSINESS_KEY, reason="string")
 
 
@@ -57,42 +59,49 @@ def _current_versions(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _dated_plans(source: Source, warehouse: Warehouse) -> DataFrame:
-    return with_date_keys(plans(source), date_keys(warehouse), waktu_id="tanggal_disetujui")
+def _measured_plans(source: Source, warehouse: Warehouse) -> DataFrame:
+    """Work out what the lines of a plan share. Without a calendar day, ``waktu_id`` is null."""
+    dated = with_date_keys(plans(source), date_keys(warehouse), waktu_id="tanggal_disetujui")
+    measured = lookup(with_prior_grade(dated, source), payment_totals(source), STUDENT_SEMESTER)
+    is_paid = flag(F.col("payments") > 0).alias("sudah_bayar_flag")
+    keyed = lookup(measured, student_keys(warehouse), "nrp")
+    return keyed.select("frs_id", "mahasiswa_id", "waktu_id", "ipk_terakhir", is_paid)
 
 
-def enrolment_line_rows(source: Source, warehouse: Warehouse) -> DataFrame:
-    """Compute one fact row, without its own key, per line of a plan that has a calendar day."""
-    dated = _dated_plans(source, warehouse).where(F.col("waktu_id").isNotNull())
-    measured = lookup(with_prior_grade(dated, source), payment_totals(source), STUDENT_SEMESTER)
-    measured = lookup(measured, student_keys(warehouse), "nrp").withColumn(
-        "sudah_bayar_flag", flag(F.col("payments") > 0)
-    )
+def _folded_lines(dated_plans: DataFrame, source: Source, warehouse: Warehouse) -> DataFrame:
+    """Give each distinct line of the plans its fact row and its number of ``copies``."""
     own_sections = lookup(
         section_names(source), _current_versions(warehouse), NATURAL_KEY, nulls_match=True
     )
-    lines = source.read(LINES).select("frs_id", "kelas_id", drop_flag())
-    rows = lookup(lookup(lines, own_sections, "kelas_id"), measured, "frs_id", "inner")
-    return rows.select(FACT_ENROLMENT_LINE.columns[1:])
-
-
-def _dropped_lines(source: Source, warehouse: Warehouse) -> dict[str, int]:
-    has_day = F.col("waktu_id").isNotNull().alias("has_day")
-    known = _dated_plans(source, warehouse).select("frs_id", has_day)
-    lines = source.read(LINES).groupBy("frs_id").count().join(known, "frs_id", "left")
-    dropped = lines.agg(
-        total_if(F.col("has_day").isNull(), "count").alias("no_plan"),
-        total_if(~F.col("has_day"), "count").alias("no_date"),
-    )
-    return dropped.first().asDict()
+    lines = fold_rows(source.read(LINES).select("frs_id", "kelas_id", drop_flag()))
+    return lookup(lines, own_sections, "kelas_id").join(dated_plans, "frs_id")
 
 
+def enrolment_line_rows(source: Source, warehouse: Warehouse) -> DataFrame:
+    """Compute one fact row, without its own key, per line of a plan that has a calendar day."""
+    dated = stage(_measured_plans(source, warehouse).dropna(subset="waktu_id")).rows
+    rows = _folded_lines(dated, source, warehouse)
+    return repeat_rows(rows.select(*FACT_ENROLMENT_LINE.columns[1:], "copies"))
+
+
+@scratch_scope()
 def load_enrolment_lines(source: Source, warehouse: Warehouse) -> LoadReport:
     """Fill the empty per-line fact, and count the lines that lack a plan or a calendar day."""
-    table = warehouse.table(FACT_ENROLMENT_LINE)
+    table, has_day = warehouse.table(FACT_ENROLMENT_LINE), F.col("waktu_id").isNotNull()
     require_empty(table)
-    loaded = append_numbered(table, enrolment_line_rows(source, warehouse))
-    return report(table, **_dropped_lines(source, warehouse), loaded=loaded)
+    known = _measured_plans(source, warehouse).withColumn("known", F.lit(True))
+    measured = stage(
+        fold_rows(source.read(LINES).select("frs_id"), "lines").join(known, "frs_id", "left"),
+        no_plan=total_if(F.col("known").isNull(), "lines"),
+        no_date=total_if(F.col("known") & ~has_day, "lines"),
+        most=F.max("lines"),
+    )
+    reserved = reserve_keys(measured.rows.where(has_day), "first_key", 0, "lines", ["frs_id"])
+    in_plan = Window.partitionBy("frs_id").orderBy("kelas_id", "is_drop")
+    first_key = F.col("first_key") + F.sum("copies").over(in_plan) - F.col("copies")
+    rows = _folded_lines(reserved, source, warehouse).withColumn(table.spec.key, first_key)
+    rows = repeat_rows(rows, most=measured.metrics.pop("most"), key=table.spec.key)
+    return report(table, **measured.metrics, loaded=table.append(rows))
 
 
 @scratch_scope()
@@ -100,12 +109,15 @@ def append_stable_enrolments(source: Source, warehouse: Warehouse, batch: int) -
     """Append the enrolments whose student, section and approval day are not stored.
 
     Those that cannot be resolved yet go to the findings with a reason, and a later batch tries
-    them again.
+    them again. Of the stored fact, only the terms that the source's lines belong to are read.
     """
     table, key = warehouse.table(FACT_STABLE_ENROLMENT), list(_BUSINESS_KEY)
-    lines = lookup(source.read(LINES), section_names(source), "kelas_id")
-    enrolments = lookup(lines, plans(source), "frs_id").select(key).distinct()
-    unseen = enrolments.join(table.read(), key, "left_anti")
+    lines = source.read(LINES).select("frs_id", "kelas_id").distinct()
+    lines = lookup(lookup(lines, section_names(source), "kelas_id"), plans(source), "frs_id")
+    unseen = lines.select(key).distinct()
+    if table.exists():
+        enrolments = stage(unseen).rows
+        unseen = enrolments.join(table.read_near(enrolments), key, "left_anti")
     students = source.read(STUDENTS).where(is_email("email"))
     unseen = lookup(unseen, students.select("nrp", F.lit(True).alias("known")).distinct(), "nrp")
     unseen = lookup(unseen, _current_versions(warehouse), NATURAL_KEY)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import without_keys
-from starloom.operators.keys import highest_key, number_rows
+from starloom.operators.keys import number_rows
 from starloom.sources.scratch import Staged, scratch_scope
 from starloom.sources.tables import Table
 
@@ -47,9 +47,7 @@ def with_next_keys(
     table: Table, rows: DataFrame, order_by: Sequence[Column | str] = (), **metrics: Column
 ) -> Staged:
     """Give rows the surrogate keys that follow the highest one in the table."""
-    key = table.spec.key
-    last_key = highest_key(table.read(), key) if table.exists() else 0
-    return number_rows(rows, key, last_key, order_by, **metrics)
+    return number_rows(rows, table.spec.key, table.highest(), order_by, **metrics)
 
 
 @scratch_scope()

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import in_calendar_range, term_of
-from starloom.functions.numbers import flag, round_half_even
+from starloom.functions.numbers import flag, round_half_even, total_if
 from starloom.functions.text import collapse_spaces, fold_upper, strip
 from starloom.operators.joins import lookup
 from starloom.operators.measures import prior_mean
-from starloom.operators.rows import latest_per_key
+from starloom.operators.rows import fold_rows, latest_per_key
 from starloom.schemas import CANCELLATIONS, COURSES, GRADES, LINES, PAYMENTS, PLANS, SECTIONS
 from starloom.sources.extracts import Source
 
@@ -83,8 +83,8 @@ def section_credits(source: Source) -> DataFrame:
 
 
 def course_lines(source: Source) -> DataFrame:
-    """The lines that name a plan and a section with a course code, with that code."""
-    lines = source.read(LINES).where(F.col("frs_id").isNotNull())
+    """The distinct lines that name a plan and a section with a code, with it and their copies."""
+    lines = fold_rows(source.read(LINES).where(F.col("frs_id").isNotNull()))
     return lookup(lines, section_courses(source), "kelas_id", "inner")
 
 
@@ -94,11 +94,12 @@ def course_adds(source: Source) -> DataFrame:
 
 
 def count_actions(lines: DataFrame, *keys: Column | str) -> DataFrame:
-    """Count ``adds`` and ``drops`` per key; lines with other actions are ignored."""
+    """Count ``adds`` and ``drops`` per key, in lines that may be folded; ignore other actions."""
     acted = lines.withColumn("action", folded_action()).where(F.col("action").isin(ADD, DROP))
+    copies = F.col("copies") if "copies" in lines.columns else F.lit(1)
     return acted.groupBy(*keys).agg(
-        F.count_if(F.col("action") == ADD).alias("adds"),
-        F.count_if(F.col("action") == DROP).alias("drops"),
+        total_if(F.col("action") == ADD, copies).alias("adds"),
+        total_if(F.col("action") == DROP, copies).alias("drops"),
     )
 
 

@@ -116,7 +116,7 @@ def section_swaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the plans that dropped one section and added another that day or the next."""
     source = ParquetSource(spark, source_dir)
     plan_day = ["frs_id", "tanggal"]
-    lines = source.read(LINES).where(all_present(*plan_day))
+    lines = source.read(LINES).where(all_present(*plan_day)).distinct()
     lines = lookup(lines, sections(source), "kelas_id", "left_semi")
     left = lines.where(folded_action() == DROP).select(
         "frs_id",

@@ -1,9 +1,10 @@
-"""What the two whole-warehouse jobs return with their default dates, stated in DuckDB SQL."""
+"""What the whole-warehouse and ingest jobs return by default, stated in DuckDB SQL."""
 
+from starloom.functions.sql import in_range, strip
 from starloom.plans.dimensions import sql as dimensions
 from starloom.plans.dimensions.sql import EARLIER
 from starloom.plans.facts import sql as facts
-from starloom.schemas import STAR
+from starloom.schemas import FACTS, STAR
 
 _FIRST_LOADS = {
     "dim_advisor": dimensions.DIM_ADVISOR,
@@ -44,36 +45,96 @@ def _earlier(name: str) -> str:
         FROM ({facts.over_star(_FIRST_LOADS[name])}))"""
 
 
-def _growth(name: str, after: str, max_key: str = "count(*)") -> str:
+_EARLIER_STAR = ",".join(map(_earlier, STAR))
+
+_APPENDED = {
+    "fact_enrolment": facts.unseen_rows(facts.enrolment_rows(), "old_fact_enrolment"),
+    "fact_approval": facts.approval_rows(facts.entries_past_mark("old_fact_approval")),
+    "fact_cancellation": facts.cancellation_rows(facts.requests_past_mark("old_fact_cancellation")),
+    "fact_change": facts.unseen_rows(facts.change_rows(), "old_fact_change"),
+}
+
+# The tables after an earlier first load and a refresh, for use within ``over_refreshed_star``.
+REFRESHED = {
+    "dim_advisor": dimensions.DIM_ADVISOR_INCREMENTAL,
+    "dim_student": "FROM students",
+    "dim_course": "FROM courses",
+    "dim_status": "FROM old_dim_status",
+    "dim_action": "FROM actions",
+    "dim_date": "FROM days",
+} | {name: f"FROM old_{name} UNION ALL FROM ({batch})" for name, batch in _APPENDED.items()}
+
+
+def over_refreshed_star(query: str) -> str:
+    return f"""
+    WITH {_EARLIER_STAR},
+         students AS (FROM old_dim_student), actions AS (FROM old_dim_action),
+         courses AS ({dimensions.DIM_COURSE_INCREMENTAL}),
+         days AS ({dimensions.grown_calendar("SELECT tanggal FROM old_dim_date")})
+    {query}"""
+
+
+def _growth(name: str) -> str:
+    max_key = "coalesce(max(dosen_wali_id), 0)" if name == "dim_advisor" else "count(*)"
     return f"""
     SELECT '{name}' AS load_name, (SELECT count(*) FROM old_{name}) AS rows_before,
            count(*) AS rows_after, {max_key} AS max_key
-    FROM ({after})"""
-
-
-def _appended(name: str, batch: str) -> str:
-    return _growth(name, f"FROM old_{name} UNION ALL FROM ({batch})")
-
-
-_REFRESHES = (
-    _growth("dim_advisor", dimensions.DIM_ADVISOR_INCREMENTAL, "coalesce(max(dosen_wali_id), 0)"),
-    _growth("dim_student", "FROM students"),
-    _growth("dim_course", "FROM courses"),
-    _growth("dim_status", "FROM old_dim_status"),
-    _growth("dim_action", "FROM actions"),
-    _growth("dim_date", "FROM days"),
-    _appended("fact_enrolment", facts.unseen_rows(facts.enrolment_rows(), "old_fact_enrolment")),
-    _appended("fact_approval", facts.approval_rows(facts.entries_past_mark("old_fact_approval"))),
-    _appended(
-        "fact_cancellation",
-        facts.cancellation_rows(facts.requests_past_mark("old_fact_cancellation")),
-    ),
-    _appended("fact_change", facts.unseen_rows(facts.change_rows(), "old_fact_change")),
+    FROM ({REFRESHED[name]})"""
+
+
+WAREHOUSE_REFRESH = over_refreshed_star(" UNION ALL ".join(map(_growth, STAR)))
+
+
+def _purged(name: str) -> str:
+    return f"""
+    SELECT '{name}' AS load_name, count(*) AS rows_before,
+           count(*) FILTER (erased ISNULL) AS rows_after,
+           count(DISTINCT mahasiswa_id) AS students_before,
+           count(DISTINCT mahasiswa_id) FILTER (erased ISNULL) AS students_after
+    FROM old_{name} LEFT JOIN gone USING (mahasiswa_id)"""
+
+
+WAREHOUSE_PURGE_STUDENTS = f"""
+WITH {_EARLIER_STAR},
+gone AS (
+    SELECT mahasiswa_id, true AS erased
+    FROM old_dim_student s ANTI JOIN mahasiswa m ON s.nrp = m.nrp::VARCHAR)
+{" UNION ALL ".join(map(_purged, ["dim_student", *FACTS]))}"""
+
+
+def _backfilled(name: str, stored: str, day_key: str, measure: str) -> str:
+    stays = "fresh = coalesce(tanggal BETWEEN DATE '2024-07-01' AND DATE '2024-12-31', false)"
+    return f"""
+    SELECT '{name}' AS load_name, tanggal, count(*) FILTER (NOT fresh) AS rows_before,
+           count(*) FILTER ({stays}) AS rows_after,
+           coalesce(sum({measure}) FILTER (NOT fresh), 0)::DOUBLE AS measure_before,
+           coalesce(sum({measure}) FILTER ({stays}), 0)::DOUBLE AS measure_after
+    FROM (SELECT {day_key} AS waktu_id, {measure}, false AS fresh FROM ({stored})
+          UNION ALL SELECT {day_key}, {measure}, true FROM ({_FIRST_LOADS[name]}))
+    LEFT JOIN days USING (waktu_id) GROUP BY tanggal HAVING rows_before + rows_after > 0"""
+
+
+WAREHOUSE_BACKFILL = facts.over_star(
+    " UNION ALL ".join(
+        _backfilled(name, getattr(facts, f"{name.upper()}_INCREMENTAL"), day_key, measure)
+        for name, day_key, measure in (
+            ("fact_enrolment", "waktu_id", "is_drop"),
+            ("fact_approval", "waktu_persetujuan_id", "jumlah_sks"),
+            ("fact_cancellation", "waktu_pengajuan_id", "ipk_terakhir"),
+            ("fact_change", "waktu_id", "jumlah_drop"),
+        )
+    )
 )
 
-WAREHOUSE_REFRESH = f"""
-WITH {",".join(map(_earlier, STAR))},
-     students AS (FROM old_dim_student), actions AS (FROM old_dim_action),
-     courses AS ({dimensions.DIM_COURSE_INCREMENTAL}),
-     days AS ({dimensions.grown_calendar("SELECT tanggal FROM old_dim_date")})
-{" UNION ALL ".join(_REFRESHES)}"""
+_WELL_FORMED = r"\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)?"
+
+DATE_PARSE = f"""
+WITH parsed AS (
+    SELECT *, {strip("tanggal")} AS bare,
+           CASE WHEN bare SIMILAR TO '{_WELL_FORMED}' THEN try_cast(bare AS TIMESTAMP) END AS moment
+    FROM kiriman)
+SELECT tanggal_kirim, tabel, frs_id, nrp, tanggal AS raw_text,
+       CASE WHEN {in_range("moment::DATE")} THEN moment END AS parsed_at,
+       CASE WHEN coalesce(bare, '') = '' THEN 'missing' WHEN moment ISNULL THEN 'bad_date'
+            WHEN parsed_at ISNULL THEN 'out_of_range' ELSE 'ok' END AS verdict
+FROM parsed"""

@@ -47,6 +47,7 @@ from starloom.plans.steps.measuring import (
     deciding_entries,
     earliest_requests,
     highest_plan_id,
+    last_cancelled_plan,
     mailbox_owners,
     newest_plan,
     numbered_plans,
@@ -70,6 +71,7 @@ __all__ = [
     "deciding_entries",
     "decision_calendar",
     "earliest_requests",
+    "last_cancelled_plan",
     "entries_with_days",
     "entry_offsets",
     "flagged_entries",

@@ -9,7 +9,7 @@ from starloom.functions.numbers import flag
 from starloom.functions.text import fold_upper
 from starloom.operators.joins import lookup, with_date_keys, with_keys, without_keys
 from starloom.operators.measures import running_totals
-from starloom.operators.rows import repeat_rows
+from starloom.operators.rows import fold_rows, repeat_rows
 from starloom.plans.dimensions.advisors import clean_advisors
 from starloom.plans.dimensions.courses import NATURAL_KEY, section_names
 from starloom.plans.dimensions.days import date_keys, load_calendar
@@ -38,7 +38,7 @@ def sections_with_courses(spark: SparkSession, source_dir: str) -> DataFrame:
 def lines_with_plans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Join each line to its plan, dropping lines that have none."""
     source = ParquetSource(spark, source_dir)
-    return lookup(source.read(LINES), plans(source), "frs_id", "inner")
+    return repeat_rows(lookup(fold_rows(source.read(LINES)), plans(source), "frs_id", "inner"))
 
 
 def request_date_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,8 +57,8 @@ def line_action_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     source = ParquetSource(spark, source_dir)
     actions = trial_star(source, load_actions).read(DIM_ACTION)
     keys = actions.select(DIM_ACTION.key, fold_upper("status").alias("folded"))
-    lines = source.read(LINES).withColumn("folded", folded_action())
-    return lookup(lines, keys, "folded").drop("folded")
+    lines = fold_rows(source.read(LINES)).withColumn("folded", folded_action())
+    return repeat_rows(lookup(lines, keys, "folded").drop("folded"))
 
 
 def plans_by_payment(spark: SparkSession, source_dir: str) -> DataFrame:

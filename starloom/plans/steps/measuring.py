@@ -35,6 +35,13 @@ def newest_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     return plans(ParquetSource(spark, source_dir)).orderBy(F.desc("frs_id")).limit(1)
 
 
+def last_cancelled_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Look one plan up by key: the highest that a cancellation request names. No row if unknown."""
+    source = ParquetSource(spark, source_dir)
+    key = source.read(CANCELLATIONS).agg(F.max("frs_id")).first()[0]
+    return plans(source).where(F.col("frs_id") == F.lit(key)).limit(1)
+
+
 def earliest_requests(spark: SparkSession, source_dir: str, top: int = 5) -> DataFrame:
     """Show the earliest cancellation requests, which is where placeholder days turn up."""
     dated = ParquetSource(spark, source_dir).read(CANCELLATIONS).dropna(subset="tanggal_pengajuan")

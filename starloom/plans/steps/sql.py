@@ -91,6 +91,8 @@ WHERE isfinite(nilai) GROUP BY ALL"""
 
 HIGHEST_PLAN_ID = "SELECT coalesce(max(id), 0) AS max_key FROM frs"
 NEWEST_PLAN = f"SELECT * FROM {_PLANS} ORDER BY frs_id DESC LIMIT 1"
+LAST_CANCELLED_PLAN = """
+SELECT id AS frs_id, * EXCLUDE (id) FROM frs WHERE id = (SELECT max(frs_id) FROM pembatalan_frs)"""
 EARLIEST_REQUESTS = """
 SELECT * FROM pembatalan_frs WHERE tanggal_pengajuan NOTNULL
 ORDER BY tanggal_pengajuan, frs_id NULLS FIRST LIMIT 5"""

@@ -3,7 +3,7 @@
 The names are Indonesian; the README has a glossary.
 """
 
-from starloom.sources.tables import TableSpec
+from starloom.sources.tables import TableSpec, key_range
 
 DEPARTMENTS = TableSpec("jurusan", jurusan_id="bigint", nama_jurusan="string")
 ADVISORS = TableSpec("dosen_wali", id="bigint", nama="string", email="string")
@@ -70,6 +70,16 @@ ARCHIVE = TableSpec(
     kapasitas="int",
 )
 
+# The rows of the activity tables as daily feeds delivered them, with their dates as text.
+DELIVERIES = TableSpec(
+    "kiriman", tanggal_kirim="date", tabel="string", frs_id="bigint", nrp="bigint", tanggal="string"
+)
+
+# How tables of plans and of students are partitioned. A student number ends in a running number
+# of eight digits; if it does not, partitions are merely skipped less often.
+BY_PLAN = key_range("frs_id")
+BY_STUDENT = key_range("nrp % 100000000")
+
 DIM_ADVISOR = TableSpec("dim_dosen_wali", dosen_wali_id="bigint", nama="string", email="string")
 DIM_STUDENT = TableSpec(
     "dim_mahasiswa",
@@ -107,6 +117,9 @@ DIM_DATE = TableSpec(
     semester_akademik="string",
 )
 
+# A partition of a fact holds this many calendar keys, which is about a year of the calendar.
+DAYS_PER_PARTITION = 256
+
 FACT_ENROLMENT = TableSpec(
     "fact_pengambilan_kelas",
     pengambilan_kelas_id="bigint",
@@ -117,7 +130,7 @@ FACT_ENROLMENT = TableSpec(
     ipk_terakhir="double",
     sudah_bayar_flag="int",
     is_drop="int",
-)
+).partitioned_by(f"waktu_id DIV {DAYS_PER_PARTITION}")
 FACT_APPROVAL = TableSpec(
     "fact_persetujuan_frs",
     persetujuan_frs_id="bigint",
@@ -126,7 +139,7 @@ FACT_APPROVAL = TableSpec(
     waktu_persetujuan_id="bigint",
     is_frs_disetujui="int",
     jumlah_sks="bigint",
-)
+).partitioned_by(f"waktu_persetujuan_id DIV {DAYS_PER_PARTITION}")
 FACT_CANCELLATION = TableSpec(
     "fact_pembatalan_frs",
     pembatalan_frs_id="bigint",
@@ -135,7 +148,7 @@ FACT_CANCELLATION = TableSpec(
     waktu_verifikasi_id="bigint",
     ipk_terakhir="double",
     lama_verifikasi_pembatalan="int",
-)
+).partitioned_by(f"waktu_pengajuan_id DIV {DAYS_PER_PARTITION}")
 FACT_CHANGE = TableSpec(
     "fact_perubahan_kelas",
     perubahan_kelas_id="bigint",
@@ -146,7 +159,7 @@ FACT_CHANGE = TableSpec(
     jumlah_drop="bigint",
     jumlah_add="bigint",
     sks_setelah_perubahan="bigint",
-)
+).partitioned_by(f"waktu_id DIV {DAYS_PER_PARTITION}")
 
 # The tables of the star, by the name of the load that fills each.
 DIMENSIONS = {

@@ -18,11 +18,15 @@ class Folder:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
-    def mark(self, marker: str) -> None:
-        """Create an empty file in the folder."""
-        file_system, path = (self / marker).resolve()
+    def note(self, name: str) -> None:
+        """Create an empty file in the folder, whose name is all that it says."""
+        file_system, path = (self / name).resolve()
         file_system.create(path, False).close()
 
+    def mark(self, marker: str) -> None:
+        """Leave the note that commits the folder's contents."""
+        self.note(marker)
+
     def children_marked(self, marker: str) -> list[str]:
         """List, in order, the subfolders that hold the marker; none if the folder is absent."""
         file_system, pattern = (self / "*" / marker).resolve()

@@ -2,17 +2,41 @@
 
 import re
 from abc import ABC, abstractmethod
+from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
+from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.sources.csv_files import read_csv, write_csv
 from starloom.sources.files import Folder
 
+Parts = Collection[int] | None
+
 _COMPLETE = "_COMPLETE"
-_WRITE_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>append|replace)-[0-9a-f]{8}-(?P<run>.*)")
+_HIGHEST = "_HIGHEST_"
+_REPLACES = "_REPLACES_"
+_PART = "part="
+_WRITE_NAME = re.compile(
+    r"(?P<number>\d{8})-(?P<kind>append|replace|update)-[0-9a-f]{8}-(?P<run>.*)"
+)
+
+
+def key_range(number: str) -> str:
+    """SQL that partitions by a running number, so that recent rows lie together.
+
+    Ranges widen as the numbers grow, which keeps both their count and their size near the square
+    root of the table's. Whatever the numbers are, there are at most 4,096 partitions.
+    """
+    return f"floor(sqrt(abs({number} / 256))) % 4096"
+
+
+def half_years(day: str) -> str:
+    """SQL that partitions by the half-year of a day."""
+    return f"year({day}) * 2 + if(month({day}) > 6, 1, 0)"
 
 
 class TableSpec:
@@ -21,6 +45,22 @@ class TableSpec:
     def __init__(self, name: str, /, **types: str):
         self.name = name
         self.types = types
+        self.partition: str | None = None
+        self.progress = f"`{self.key}`" if types[self.key] == "bigint" else "0"
+
+    def partitioned_by(self, expression: str | None) -> Self:
+        """Store the rows by an integer SQL expression, so that a batch touches few of them."""
+        self.partition = expression
+        return self
+
+    def resuming_by(self, expression: str) -> Self:
+        """Name the integer SQL expression that ``Table.highest`` reports, in place of the key."""
+        self.progress = expression
+        return self
+
+    def part(self) -> Column:
+        """A row's partition. Null is -1, and a table without partitions has just 0."""
+        return F.expr(f"CAST(coalesce({self.partition or 0}, -1) AS bigint) AS part")
 
     @property
     def columns(self) -> list[str]:
@@ -56,21 +96,53 @@ class Table(ABC):
         """Whether the table has been created. This runs no Spark job."""
 
     @abstractmethod
-    def read(self) -> DataFrame:
-        """Return the rows, with the declared schema. An absent table has none."""
+    def read(self, parts: Parts = None) -> DataFrame:
+        """Return all rows or those of some partitions, typed. An absent table has none."""
 
     @abstractmethod
     def append(self, rows: DataFrame) -> int:
         """Add all the rows or none, and return their number. An empty batch changes nothing."""
 
     @abstractmethod
-    def replace(self, rows: DataFrame) -> int:
-        """Swap the contents for the rows, which may be derived from them; return their number."""
+    def replace(self, rows: DataFrame, parts: Parts = None) -> int:
+        """Empty the table or some partitions and add the rows, in one step; return their number.
+
+        The rows may be derived from the table. Those of other partitions are simply added.
+        """
 
     @abstractmethod
     def written_by_run(self) -> bool:
         """Whether a write under this table's run id has been completed before."""
 
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """List the partitions that rows fall in. This fetches one number per partition."""
+        return sorted(part for (part,) in rows.select(self.spec.part()).distinct().collect())
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """Return the stored rows of the partitions that other rows fall in."""
+        return self.read(self.parts_of(rows) if self.spec.partition and self.exists() else None)
+
+    def highest(self) -> int:
+        """Return the highest key, or 0, from which a load goes on. Deleted rows may still count."""
+        if not self.exists():
+            return 0
+        return self.read().selectExpr(f"max({self.spec.progress})").first()[0] or 0
+
+
+def with_other_parts(table: Table, rows: DataFrame, parts: Collection[int]) -> DataFrame:
+    """Return what a table holds once the rows have replaced some of its partitions."""
+    others = table.read().where(~table.spec.part().isin(list(parts)))
+    return others.union(table.spec.conform(rows))
+
+
+def _numbers(names: list[str], prefix: str) -> set[int]:
+    return {int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
+
+
+def _part_at(path: str) -> int | None:
+    """Return the partition that a folder holds; none for a write without partitions."""
+    return min(_numbers(path.split("/")[-1:], _PART), default=None)
+
 
 @dataclass(frozen=True)
 class FolderTable(Table):
@@ -78,7 +150,8 @@ class FolderTable(Table):
 
     A subfolder counts once it holds a completion marker, so a stopped write is never seen and
     nothing that a running query reads is overwritten. The table is its last replacement plus
-    the appends since.
+    the writes since. Spark lays partitions out as ``part=N`` inside a write, and a write that
+    replaces some of them says so in notes beside the marker.
     """
 
     folder: Folder
@@ -93,8 +166,9 @@ class FolderTable(Table):
     def exists(self) -> bool:
         return bool(self._writes())
 
-    def read(self) -> DataFrame:
-        return self._read(self.paths())
+    def read(self, parts: Parts = None) -> DataFrame:
+        rows = self._read(self.paths(parts))
+        return rows if parts is None else rows.where(self.spec.part().isin(list(parts)))
 
     def read_run(self) -> DataFrame:
         """Return only what was written under this table's run id."""
@@ -103,17 +177,41 @@ class FolderTable(Table):
     def append(self, rows: DataFrame) -> int:
         return self._write(rows, "append")
 
-    def replace(self, rows: DataFrame) -> int:
-        return self._write(rows, "replace")
+    def replace(self, rows: DataFrame, parts: Parts = None) -> int:
+        if parts is None:
+            return self._write(rows, "replace")
+        if None not in map(_part_at, self.paths(parts)):
+            return self._write(rows, "update", parts)
+        return self._write(with_other_parts(self, rows, parts), "replace")
+
+    def highest(self) -> int:
+        """Take it from the notes of the commits, if each has one."""
+        noted = [_numbers(self._listing(write), _HIGHEST) for write in self._current_writes()]
+        return max(map(max, noted), default=0) if all(noted) else super().highest()
 
     def written_by_run(self) -> bool:
         return any(self._is_own(write) for write in self._writes())
 
-    def paths(self) -> list[str]:
-        """List the subfolders that make up the table now. All others are safe to expire."""
-        writes = self._writes()
-        start = max((i for i, write in enumerate(writes) if write["kind"] == "replace"), default=0)
-        return [self._path(write) for write in writes[start:]]
+    def paths(self, parts: Parts = None) -> list[str]:
+        """List the folders that now hold the table, or some partitions. Others can be expired."""
+        writes = self._current_writes()
+        if not self.spec.partition:
+            return [self._path(write) for write in writes]
+        paths, replaced = [], set()
+        for write in reversed(writes):
+            names = self._listing(write)
+            live = _numbers(names, _PART) - replaced
+            wanted = live if parts is None else live.intersection(parts)
+            paths += [f"{self._path(write)}/{_PART}{part}" for part in wanted]
+            if any(name.endswith(".parquet") for name in names):
+                paths.append(self._path(write))
+            replaced |= _numbers(names, _REPLACES)
+        return sorted(paths)
+
+    def scattered_parts(self, writes: int) -> list[int]:
+        """List the partitions whose rows lie in at least so many writes."""
+        counts = Counter(map(_part_at, self.paths()))
+        return sorted({part or 0 for part, count in counts.items() if count >= writes})
 
     def version(self) -> int:
         """Return the number of the last completed write, or 0."""
@@ -125,6 +223,14 @@ class FolderTable(Table):
     def _path(self, write: re.Match) -> str:
         return (self.folder / write.string).path
 
+    def _listing(self, write: re.Match) -> list[str]:
+        return (self.folder / write.string).children()
+
+    def _current_writes(self) -> list[re.Match]:
+        writes = self._writes()
+        start = max((i for i, write in enumerate(writes) if write["kind"] == "replace"), default=0)
+        return writes[start:]
+
     def _writes(self) -> list[re.Match]:
         complete = self.folder.children_marked(_COMPLETE)
         for name in complete or self.folder.children():
@@ -138,20 +244,25 @@ class FolderTable(Table):
             return self.spec.empty(spark)
         if self.as_csv:
             return read_csv(spark, paths, self.spec.ddl)
-        return spark.read.schema(self.spec.ddl).parquet(*paths)
+        return spark.read.schema(self.spec.ddl).parquet(*paths, recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame, kind: str) -> int:
+    def _write(self, rows: DataFrame, kind: str, replaced: Collection[int] = ()) -> int:
         target = self.folder / f"{self.version() + 1:08d}-{kind}-{uuid4().hex[:8]}-{self.run_id}"
-        observation = Observation()
-        counted = self.spec.conform(rows).observe(observation, F.count("*").alias("size"))
+        observation, top = Observation(), F.expr(f"max({self.spec.progress}) AS top")
+        counted = self.spec.conform(rows).observe(observation, F.count("*").alias("size"), top)
         if self.as_csv:
             write_csv(counted, target.path)
+        elif self.spec.partition:
+            counted.select("*", self.spec.part()).write.partitionBy("part").parquet(target.path)
         else:
             counted.write.parquet(target.path)
-        size = observation.get["size"]
-        if size or kind == "replace":
+        measured = observation.get
+        if measured["size"] or replaced or kind == "replace":
+            target.note(f"{_HIGHEST}{measured['top'] or 0}")
+            for part in replaced:
+                target.note(f"{_REPLACES}{part}")
             target.mark(_COMPLETE)
         else:
             file_system, just_written = target.resolve()
             file_system.delete(just_written, True)
-        return size
+        return measured["size"]

@@ -7,12 +7,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from starloom.functions.dates import TERM, in_calendar_range, term_of
 from starloom.functions.numbers import flag
 from starloom.operators.joins import lookup, not_stored, with_keys
+from starloom.operators.rows import fold_rows, repeat_rows
 from starloom.plans.loading import append_numbered
 from starloom.plans.registration import count_actions, plans, section_credits, sections
 from starloom.schemas import LINES
 from starloom.sources.extracts import ParquetSource, Source
 from starloom.sources.scratch import stage
-from starloom.sources.tables import TableSpec
+from starloom.sources.tables import TableSpec, half_years
 from starloom.sources.warehouse import ParquetWarehouse, trial_warehouse
 from starloom.streaming.runtime import (
     CurrentRows,
@@ -44,7 +45,7 @@ STREAMED_ENROLMENTS = TableSpec(
     kelas_id="bigint",
     tanggal_disetujui="date",
     sks_diambil="int",
-)
+).partitioned_by(half_years("tanggal_disetujui"))
 UNRESOLVED_LINES = TableSpec("unresolved_lines", **LINES.types, reason="string")
 
 _ENROLMENT_KEY = ("nrp", "kelas_id", "tanggal_disetujui")
@@ -75,7 +76,7 @@ def watch_section_seats(
 
 
 def _resolve(batch: DataFrame, source: Source) -> DataFrame:
-    """Add plan and credits to each line, and the ``reason`` why it is no enrolment, if any."""
+    """Fold the lines, and add plan, credits and the ``reason`` why one is no enrolment."""
     known_plans = with_keys(plans(source), batch, ["frs_id"]).withColumn("has_plan", F.lit(True))
     known_sections = section_credits(source).withColumn("has_section", F.lit(True))
     reason = (
@@ -85,9 +86,10 @@ def _resolve(batch: DataFrame, source: Source) -> DataFrame:
         .when(F.col("tanggal_disetujui").isNull(), "not_approved")
         .when(~in_calendar_range("tanggal_disetujui"), "approval_out_of_range")
     )
-    resolved = lookup(lookup(batch, known_plans, "frs_id"), known_sections, "kelas_id")
+    resolved = lookup(lookup(fold_rows(batch), known_plans, "frs_id"), known_sections, "kelas_id")
     return resolved.select(
         *LINES.columns,
+        "copies",
         "nrp",
         "tanggal_disetujui",
         F.col("sks").alias("sks_diambil"),
@@ -104,10 +106,11 @@ def append_enrolments(
         fact, is_resolved = run.table(STREAMED_ENROLMENTS), F.col("reason").isNull()
         if fact.written_by_run():
             return
-        resolved = stage(_resolve(batch, source)).rows
-        append_once(run.findings(UNRESOLVED_LINES), resolved.where(~is_resolved))
+        resolved, _, copies = stage(_resolve(batch, source), most=F.max("copies"))
+        unresolved = repeat_rows(resolved.where(~is_resolved), most=copies["most"])
+        append_once(run.findings(UNRESOLVED_LINES), unresolved)
         enrolments = resolved.where(is_resolved).select(*_ENROLMENT_KEY, "sks_diambil").distinct()
-        append_numbered(fact, not_stored(enrolments, fact.read(), _ENROLMENT_KEY))
+        append_numbered(fact, not_stored(enrolments, fact.read_near(enrolments), _ENROLMENT_KEY))
 
     return into_warehouse(lines, warehouse, store)
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from starloom.functions.numbers import flag
 from starloom.operators.joins import all_present, lookup, with_keys
 from starloom.plans.registration import STUDENT_SEMESTER
-from starloom.schemas import PAYMENTS, PLANS
+from starloom.schemas import BY_STUDENT, PAYMENTS, PLANS
 from starloom.sources.extracts import ParquetSource
 from starloom.sources.scratch import stage
 from starloom.sources.tables import TableSpec
@@ -30,12 +30,12 @@ PAID_PLANS = CurrentRows(
         payments="bigint",
         sudah_bayar_flag="int",
         first_paid_day="date",
-    ),
+    ).partitioned_by(BY_STUDENT),
     ["frs_id"],
 )
 PAYMENT_SUBTOTALS = TableSpec(
     "payment_subtotals", nrp="bigint", semester="int", payments="bigint", first_paid_day="date"
-)
+).partitioned_by(BY_STUDENT)
 
 
 def _summed(payments: DataFrame) -> DataFrame:
@@ -48,10 +48,10 @@ def _match(batch: DataFrame, warehouse: ParquetWarehouse) -> None:
     """Store the batch's payments, then recompute the plans that are new or newly paid."""
     subtotals, is_plan = warehouse.table(PAYMENT_SUBTOTALS), F.col("frs_id").isNotNull()
     append_once(subtotals, _summed(batch.where(all_present("payments", *STUDENT_SEMESTER))))
-    plan = ("frs_id", *STUDENT_SEMESTER)
-    repaid = with_keys(warehouse.read(PAID_PLANS.stored), subtotals.read_run(), STUDENT_SEMESTER)
+    plan, paid = ("frs_id", *STUDENT_SEMESTER), subtotals.read_run()
+    repaid = with_keys(warehouse.table(PAID_PLANS.stored).read_near(paid), paid, STUDENT_SEMESTER)
     affected = stage(batch.where(is_plan).select(*plan).union(repaid.select(*plan)).distinct()).rows
-    totals = _summed(with_keys(subtotals.read(), affected, STUDENT_SEMESTER))
+    totals = _summed(with_keys(subtotals.read_near(affected), affected, STUDENT_SEMESTER))
     changes = lookup(affected, totals, STUDENT_SEMESTER).fillna(0, "payments")
     is_paid = flag(F.col("payments") > 0)
     PAID_PLANS.upsert(changes.withColumn("sudah_bayar_flag", is_paid), warehouse)

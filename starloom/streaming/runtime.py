@@ -57,8 +57,8 @@ def append_once(table: Table, rows: DataFrame) -> None:
 class CurrentRows:
     """A table of the latest row per key that costs a batch only its own changes.
 
-    Changes are appended under a rising ``revision``, and every so often the table is rewritten
-    without the superseded rows.
+    Changes are appended under a rising ``revision``, and a partition that many batches have added
+    to is rewritten without the superseded rows. A key stays in its partition.
     """
 
     spec: TableSpec
@@ -66,7 +66,8 @@ class CurrentRows:
 
     @property
     def stored(self) -> TableSpec:
-        return TableSpec(self.spec.name, **self.spec.types, revision="bigint")
+        revised = TableSpec(self.spec.name, **self.spec.types, revision="bigint")
+        return revised.partitioned_by(self.spec.partition)
 
     def read(self, warehouse: ParquetWarehouse, among: DataFrame | None = None) -> DataFrame:
         """Return the current rows, or only those with the keys in ``among``."""
@@ -81,10 +82,11 @@ class CurrentRows:
         if table.written_by_run():
             # Spark only saves the state of a batch that has been read to its end.
             changes.write.format("noop").mode("append").save()
-        elif len(table.paths()) < APPENDS_BEFORE_REWRITE:
-            table.append(revised)
+        elif crowded := table.scattered_parts(APPENDS_BEFORE_REWRITE):
+            current = latest_per_key(table.read(crowded).union(revised), self.keys, ["revision"])
+            table.replace(current, crowded)
         else:
-            table.replace(latest_per_key(table.read().union(revised), self.keys, ["revision"]))
+            table.append(revised)
 
 
 def drain(writer: DataStreamWriter, checkpoint_dir: str) -> None:

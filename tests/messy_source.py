@@ -66,6 +66,14 @@ ODD_DAYS = [None, "1899-12-31", "1900-01-01", "2262-04-11", "2262-04-12", "3024-
 TIMES = ["00:00:00", "02:30:00", "11:59:59.5", "12:00:00", "23:59:59"]
 GRADES = [0.0, 1.5, 2.5, 3.0, 3.5, 4.0, 3.125, 85.0, -1.0, None, float("nan"), float("inf")]
 EXTRACT_DAYS = ["2023-08-21", "2024-02-10", "2024-08-20", "2024-08-20", "2026-01-01", "2026-03-01"]
+DATE_TEXTS = [
+    *ODD_DAYS,
+    *("", f" {NO_BREAK_SPACE}", "2024-02-30", "2024-8-20", "2024-08", "+2024-08-20", "0000-00-00"),
+    *("２０２４-08-20", "20240-08-20", f"{WIDE_SPACE}2024-02-29\n", "2262-04-11 23:59:59.999999"),
+    *(f"2024-03-10{time}" for time in (" 02:30:00", "T02:30:00.5", " 02:30", "T", "  02:30:00")),
+    *(f"2024-08-20 {time}" for time in ("99:99:99", "24:00:00", "23:59:60", "09:15:00Z")),
+    *(f"2024-08-20 09:15:00.{digits}" for digits in ("", "000001", "1234567")),
+]
 
 STUDENT_NUMBERS = [-3, 9, 10, *range(95, 110), 2**62 + 1]
 PLAN_IDS = [-1, *range(1, 70), 2**63 - 1]
@@ -124,6 +132,7 @@ def messy_tables(seed=0):
         schemas.GRADES: [(*student_semester(), pick(GRADES)) for _ in range(250)],
         schemas.PAYMENTS: [(*student_semester(), day()) for _ in range(90)],
         schemas.CANCELLATIONS: [(plan_id(), day()) for _ in range(70)],
+        schemas.DELIVERIES: [("2024-08-20", "frs", 1, None, text) for text in DATE_TEXTS * 2],
         schemas.ARCHIVE: [
             archived(table) for table in ("dosen_wali", "mahasiswa", "kelas", "kelas", "other") * 50
         ],

@@ -10,11 +10,11 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from starloom.schemas import ARCHIVE, SOURCE_TABLES
+from starloom.schemas import ARCHIVE, DELIVERIES, SOURCE_TABLES
 from starloom.sources.files import Folder
 from starloom.sources.tables import TableSpec
 
-ALL_TABLES = (*SOURCE_TABLES, ARCHIVE)
+ALL_TABLES = (*SOURCE_TABLES, ARCHIVE, DELIVERIES)
 
 ARROW_TYPES = {
     "bigint": pa.int64(),

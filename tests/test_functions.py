@@ -1,5 +1,7 @@
 """Column functions. The names in here are made up, and badly typed on purpose."""
 
+from functools import partial
+
 import sys
 
 import pytest
@@ -84,6 +86,24 @@ def test_strict_day_parsing_fails_on_text_but_not_on_null(spark):
         apply(spark, strict, ["nope"])
 
 
+def test_moments_keep_their_wall_clock_time(spark):
+    cases = {
+        "2024-02-29": "2024-02-29 00:00:00.000000",
+        "\u00a02024-03-10T02:30:00.25\n": "2024-03-10 02:30:00.250000",
+        **dict.fromkeys([" ", None]),
+    }
+    for strict in (False, True):
+        assert apply(spark, partial(dates.parse_moment, strict=strict), cases) == [*cases.values()]
+
+
+@pytest.mark.parametrize("parse", [dates.parse_day, dates.parse_moment])
+def test_a_time_that_does_not_exist_spoils_its_day(spark, parse):
+    texts = [f"2024-08-20 {time}" for time in ("99:99:99", "24:00:00", "23:59:60")]
+    assert apply(spark, parse, texts) == [None] * 3
+    with pytest.raises(SparkRuntimeException, match="not a date: 2024-08-20 99:99:99"):
+        apply(spark, partial(parse, strict=True), texts[:1])
+
+
 def test_calendar_range_includes_both_ends(spark):
     days = ["1899-12-31", "1900-01-01", "2262-04-11", "2262-04-12", None]
     assert apply(spark, dates.in_calendar_range, days, "date") == [False, True, True, False, None]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.operators import pairs, scd
 from starloom.operators.components import connected_components
 from starloom.operators.joins import lookup, not_stored, with_keys, without_keys
-from starloom.operators.keys import has_unique_keys, highest_key, number_rows
+from starloom.operators.keys import has_unique_keys, highest_key, number_rows, reserve_keys
 from starloom.operators.measures import pooled_prior_mean, prior_mean, with_rank
 from starloom.operators.quality import reconcile
 from starloom.operators.rows import first_per_key, latest_per_key, repeat_rows
@@ -52,6 +52,16 @@ def test_keys_have_no_gaps_when_tasks_are_empty_and_rows_are_copies(spark):
     assert [key for key, _ in rows_of(numbered)] == list(range(2**40 + 1, 2**40 + 441))
 
 
+def test_reserved_keys_number_all_copies_alike_on_every_attempt(spark):
+    rows = spark.range(300).selectExpr("id", "if(id = 7, 5000, id % 4 + 1) AS copies")
+    first, retried = (
+        rows_of(repeat_rows(reserve_keys(shuffled, "key", 10, "copies", ["id"]), key="key"))
+        for shuffled in (rows, rows.repartition(7))
+    )
+    assert first == retried
+    assert sorted(key for _, key in first) == list(range(11, 11 + 750 - 4 + 5000))
+
+
 def test_numbering_no_rows(spark):
     numbered = number_rows(frame(spark, [], value="int"), "key", order_by=["value"])
     assert (numbered.size, rows_of(numbered.rows), highest_key(numbered.rows, "key")) == (0, [], 0)

@@ -12,7 +12,7 @@ from starloom.operators.joins import lookup, without_keys
 from starloom.operators.keys import number_rows
 from starloom.operators.pairs import pair_up, repeated_pairs
 from starloom.operators.rows import first_per_key, repeat_rows, sort_with_copies
-from starloom.plans import audits, dimensions, reports
+from starloom.plans import audits, dimensions, reports, steps
 from starloom.plans.audits.loads import FULL_RELOADS
 from starloom.plans.dimensions.days import calendar_days
 from starloom.plans.facts.approvals import approval_plans
@@ -110,11 +110,11 @@ def test_a_group_with_every_item_is_not_expanded(spark):
 
 
 def test_a_chain_needs_only_logarithmically_many_passes(spark, monkeypatch):
-    stage, passes = components.stage, []
-    monkeypatch.setattr(components, "stage", lambda *a, **k: passes.append(1) or stage(*a, **k))
+    hook, passes = components._hook, []
+    monkeypatch.setattr(components, "_hook", lambda links: passes.append(1) or hook(links))
     roots = components.connected_components(spark.range(1024).select("id", F.col("id") + 1))
     assert rows_of(roots.groupBy("root").count()) == [(0, 1024)]
-    assert len(passes) <= 12
+    assert len(passes) <= 11
 
 
 @pytest.mark.parametrize("rows", [*FULL_RELOADS.values(), enrolment_plans, approval_plans])
@@ -148,6 +148,10 @@ def test_the_mark_reaches_the_log_scan(source):
     assert "GreaterThanOrEqual(tanggal,2024-08-21T00:00)" in plan_of(log)
 
 
+def test_the_email_check_reaches_the_scan(spark, sample_dir):
+    assert "StringContains(email,@)" in plan_of(steps.reachable_students(spark, sample_dir))
+
+
 def test_the_calendar_reads_one_column_of_each_table(source):
     schemas_read = re.findall(r"ReadSchema: struct<(.*)>", plan_of(calendar_days(source)))
     assert len(schemas_read) == 4 and not any("," in columns for columns in schemas_read)

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.plans.ingest import QUARANTINED_LINES, ingest_lines, read_line_dump
+from starloom.plans.ingest import QUARANTINED_LINES, ingest_lines, parse_deliveries, read_line_dump
 from starloom.schemas import LINES, PAYMENTS, PLANS, SOURCE_TABLES
 from starloom.sources.extracts import IncompleteSource
 from starloom.sources.scratch import scratch_folder, scratch_scope, stage
@@ -15,6 +15,7 @@ from tests.campus import campus_source
 from tests.support import Stopped, frame, rows_of, stop_before_commit
 
 NOTES = TableSpec("notes", id="bigint", note="string")
+NOTES_BY_TENS = TableSpec("notes", **NOTES.types).partitioned_by("id DIV 10")
 
 
 def notes(spark, *rows):
@@ -54,6 +55,29 @@ def test_a_stopped_write_is_not_seen_and_can_be_repeated(spark, warehouse, write
     assert (rows_of(table.read_run()), table.written_by_run()) == ([(2, "new")], True)
 
 
+def test_partitions_are_replaced_in_one_step(spark, warehouse):
+    table = warehouse.table(NOTES_BY_TENS)
+    table.append(notes(spark, (1, "a"), (11, "b"), (21, "c"), (None, "d")))
+    change = notes(spark, (2, "added"), (12, "instead"))
+    with stop_before_commit("notes"), pytest.raises(Stopped):
+        table.replace(change, [1, 2])
+    assert rows_of(table.read([1, 2])) == [(11, "b"), (21, "c")]
+    table.replace(change, [1, 2])
+    assert rows_of(table.read()) == [(None, "d"), (1, "a"), (2, "added"), (12, "instead")]
+    assert (table.parts_of(table.read()), table.scattered_parts(2)) == ([-1, 0, 1], [0])
+    table.replace(notes(spark), [-1, 0, 1])
+    assert (rows_of(table.read()), table.highest()) == ([], 21)
+
+
+def test_a_table_written_without_partitions_or_notes_can_gain_them(spark, warehouse):
+    warehouse.table(NOTES).append(notes(spark, (1, "a"), (11, "b")))
+    next(Path(warehouse.root).glob("notes/*/_HIGHEST_11")).unlink()
+    table = warehouse.table(NOTES_BY_TENS)
+    assert (rows_of(table.read([1])), table.highest()) == ([(11, "b")], 11)
+    table.replace(notes(spark, (12, "c")), [1])
+    assert rows_of(table.read()) == [(1, "a"), (12, "c")]
+
+
 def test_a_foreign_folder_is_not_taken_for_an_empty_table(spark, warehouse):
     notes(spark, (1, "a")).write.parquet(f"{warehouse.root}/notes")
     with pytest.raises(ValueError, match="not a warehouse table"):
@@ -126,6 +150,14 @@ def test_ingest_refuses_a_wrong_header(spark, warehouse, tmp_path):
     assert rows_of(warehouse.read(LINES)) == []
 
 
+@pytest.mark.parametrize("text", ["2024-08-20 99:99:99", "3024-08-20"])
+def test_strict_parsing_names_a_rejected_text(spark, text):
+    sound = frame(spark, [("2024-08-20T09:15:00",), (" ",), (None,)], tanggal="string")
+    assert rows_of(parse_deliveries(sound, strict=True)) == rows_of(parse_deliveries(sound))
+    with pytest.raises(Exception, match=f"'{text}'"):
+        parse_deliveries(sound.union(frame(spark, [(text,)], tanggal="string")), True).count()
+
+
 def test_the_source_check_names_what_is_missing(spark, tmp_path):
     source = campus_source(spark, tmp_path)
     source.require(SOURCE_TABLES)
