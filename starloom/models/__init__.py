@@ -1,6 +1,6 @@
 """Jobs that learn from the registration history. Each measures itself on rows it did not see."""
 
-from starloom.models.anomalies import load_anomaly_detection
+from starloom.models.anomalies import faulty_deliveries, load_anomaly_detection
 from starloom.models.forecasts import course_demand_forecast, semester_grade_forecast
 from starloom.models.recommendations import course_recommendations
 from starloom.models.risks import cancellation_risk, drop_risk
@@ -16,4 +16,5 @@ __all__ = [
     "student_segments",
     "lecturer_advisor_linkage",
     "load_anomaly_detection",
+    "faulty_deliveries",
 ]

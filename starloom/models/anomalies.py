@@ -1,35 +1,51 @@
-"""Days whose volume or defect rate is out of line with what a source normally delivers.
+"""Days whose volume or defect rate is out of line with what a source delivered in earlier terms.
 
-Registration opens on a different day each term and then tails off in the same way. So a source's
-normal is the median share of a term's rows that falls so many days after the opening. One scan
-reduces each source to daily counts, and all that follows is bounded by the calendar.
+Registration opens once a term and then tails off in the same way. So a day is expected to bring
+the median share that earlier terms had so many days after their opening, of a volume near that of
+the terms just before. Nothing is learned from later terms, so new rows leave old findings alone.
+One scan reduces each source to daily counts, and all that follows is bounded by the calendar.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import in_calendar_range, term_number
+from starloom.functions.dates import term_number, term_start
 from starloom.functions.numbers import flag
 from starloom.operators.joins import all_present
 from starloom.operators.rows import stack_named
+from starloom.plans.ingest import ACCEPTED, parse_deliveries
 from starloom.plans.registration import ADD, DROP, STATUSES
-from starloom.schemas import DATE_COLUMNS, DECISION_LOG, LINES
+from starloom.plans.timeline import LOAD_DATE
+from starloom.schemas import DATE_COLUMNS, DECISION_LOG, DELIVERIES, LINES
 from starloom.sources.extracts import ParquetSource, Source
 from starloom.sources.scratch import stage
 from starloom.sources.tables import TableSpec
 
 # A day is flagged when it is this many standard deviations from normal.
 ALARM = 4.0
-# A term opens on the day by which this share of its rows has arrived.
-OPENING_SHARE = 0.02
-# A term is full if it has this share of the active days of the source's most active term.
-FULL_TERM_SHARE = 0.3
+# A term is judged once this many earlier ones have been delivered.
+TERMS_TO_LEARN = 2
+# From this many on, it may also be at most this factor above or below the median of the last three.
+TERMS_TO_LEARN_VOLUME, PLAUSIBLE_GROWTH = 4, 1.7
+# A source's history begins after the last pause of this many terms; what lies before is stray.
+LONGEST_PAUSE = 10
+# A source may rest on fixed days of a cycle of this length, and catch up the day after.
+REST_CYCLE = 14
+# Volumes vary by this share at least, and defect rates as much as in a sample of this many rows.
+LEAST_VARIATION, DEFECT_SAMPLE = 0.1, 2000
 # Makes a median absolute deviation comparable to a standard deviation.
 MAD_TO_SIGMA = 1.4826
 
 _SOURCE_TERM = ("source_name", "term")
 
 
+def _per_day(rows: DataFrame, sound: Column, *keys: Column) -> DataFrame:
+    counts = (F.count("*").alias("n_rows"), F.count_if(~sound).alias("defect_rows"))
+    return rows.groupBy(*keys).agg(*counts).dropna()
+
+
 def daily_counts(source: Source) -> DataFrame:
     """Count each source's rows per day, and those with a null or an irregular label."""
     labels = {LINES: F.col("action").isin(ADD, DROP), DECISION_LOG: F.col("status").isin(*STATUSES)}
@@ -37,85 +53,155 @@ def daily_counts(source: Source) -> DataFrame:
     def count(spec: TableSpec) -> DataFrame:
         sound = all_present(*spec.columns) & labels.get(spec, F.lit(True))
         day = F.col(DATE_COLUMNS[spec]).cast("date")
-        return (
-            source.read(spec)
-            .where(day.isNotNull())
-            .groupBy(day.alias("tanggal"))
-            .agg(F.count("*").alias("n_rows"), F.count_if(~sound).alias("defect_rows"))
-        )
+        return _per_day(source.read(spec), sound, day.alias("tanggal"))
 
     return stack_named("source_name", {spec.name: count(spec) for spec in DATE_COLUMNS})
 
 
-def _real_terms(days: DataFrame) -> DataFrame:
-    """Find each term's opening day and volume, leaving out placeholder days and wrong years.
+def delivered_counts(deliveries: DataFrame) -> DataFrame:
+    """Count each feed's rows per delivery, and those without an id or a readable date."""
+    sound = F.coalesce("frs_id", "nrp").isNotNull() & (F.col("verdict") == ACCEPTED)
+    keys = (F.col("tabel").alias("source_name"), F.col("tanggal_kirim").alias("tanggal"))
+    return _per_day(parse_deliveries(deliveries), sound, *keys)
+
+
+def _in_term() -> WindowSpec:
+    return Window.partitionBy(*_SOURCE_TERM)
+
+
+def _earlier_terms(*alike: Column | str, including_own: bool = False) -> WindowSpec:
+    by_term = Window.partitionBy("source_name", *alike).orderBy("term")
+    return by_term.rangeBetween(Window.unboundedPreceding, 0 if including_own else -1)
+
+
+def _usual(value: Column | str, *alike: Column | str) -> Column:
+    """The median over earlier terms; of two middle values the lower, since faults inflate."""
+    return F.approx_percentile(value, 0.5).over(_earlier_terms(*alike))
+
+
+def _calendar(days: DataFrame, load_date: date) -> DataFrame:
+    """List each source's days from the start of its history to the load date, silent ones too.
+
+    A term ``opened`` on the first day from which at least three of five days brought rows.
+    """
+    third_day = F.lead("tanggal", 2).over(_in_term().orderBy("tanggal"))
+    dated = days.where(F.col("tanggal") <= load_date).withColumn("term", term_number("tanggal"))
+    active = dated.withColumn("active", F.datediff(third_day, "tanggal") < 5).where("active")
+    terms = active.groupBy(*_SOURCE_TERM).agg(F.min("tanggal").alias("opened"))
+    pause = F.col("term") - F.lag("term").over(Window.partitionBy("source_name").orderBy("term"))
+    restarts = terms.withColumn("fresh", pause.isNull() | (pause > LONGEST_PAUSE)).where("fresh")
+    span = F.sequence(term_start(F.max("opened")), F.lit(load_date))
+    return (
+        restarts.groupBy("source_name")
+        .agg(F.explode(span).alias("tanggal"))
+        .withColumn("term", term_number("tanggal"))
+        .join(terms, list(_SOURCE_TERM), "left")
+        .join(days, ["source_name", "tanggal"], "left")
+        .fillna(0, ["n_rows", "defect_rows"])
+        .repartition("source_name")
+    )
+
+
+def _with_rhythm(calendar: DataFrame) -> DataFrame:
+    """Add each day's ``offset`` from the opening, and whether the source ``rests`` on it.
 
-    A term with little in it still counts if it follows a full one, since it may have just begun.
+    Where earlier terms opened on a fixed date, that counts, so that a late start is noticed.
     """
-    in_term = Window.partitionBy(*_SOURCE_TERM)
-    arrived = F.sum("n_rows").over(in_term.orderBy("tanggal")) / F.sum("n_rows").over(in_term)
-    terms = (
-        days.where(in_calendar_range("tanggal"))
-        .withColumn("open_day", F.when(arrived >= OPENING_SHARE, F.col("tanggal")))
-        .groupBy(*_SOURCE_TERM)
-        .agg(
-            F.min("open_day").alias("opening"),
-            F.sequence(F.min("tanggal"), F.max("tanggal")).alias("span"),
-            F.sum("n_rows").alias("term_rows"),
-            F.count("*").alias("active_days"),
-        )
+    rows, by_day = F.col("n_rows"), _in_term().orderBy("tanggal")
+    day_of_term = F.datediff("tanggal", term_start("tanggal"))
+    opened = F.datediff("opened", term_start("tanggal"))
+    same_half = (F.col("term") % 2, day_of_term)
+    quartiles = F.percentile(opened, [0.25, 0.75]).over(_earlier_terms(*same_half))
+    precedents = F.count(opened).over(_earlier_terms(*same_half))
+    is_fixed = (precedents >= TERMS_TO_LEARN) & (quartiles[1] - quartiles[0] <= 1)
+    usual = _usual(opened, *same_half)
+    opening = F.coalesce(F.when(is_fixed, usual), opened, usual)
+
+    between_active = (F.lag(rows).over(by_day) > 0) & (F.lead(rows).over(by_day) > 0)
+    skipped = F.when(between_active, flag(rows * 10 < F.lead(rows).over(by_day)))
+    same_phase = _earlier_terms(F.pmod(F.unix_date("tanggal"), REST_CYCLE), including_own=True)
+    rests = F.sum(skipped).over(same_phase) / (F.count(skipped).over(same_phase) + 1) > 0.6
+    return calendar.withColumns({"offset": day_of_term - opening, "rests": rests.eqNullSafe(True)})
+
+
+def _with_shares(days: DataFrame) -> DataFrame:
+    """Add a term's ``volume`` without its spikes, and a day's usual ``share`` of it."""
+    rows, by_day = F.col("n_rows"), _in_term().orderBy("tanggal")
+    catches_up = F.lag("rests", default=False).over(by_day)
+    evened = (
+        F.when(F.col("rests"), (rows + F.lead(rows, default=0).over(by_day)) / 2)
+        .when(catches_up, (rows + F.lag(rows).over(by_day)) / 2)
+        .otherwise(rows)
+    )
+    volume = F.when(F.col("opened").isNotNull(), F.nullifzero(F.sum("smooth").over(_in_term())))
+    share = F.col("evened") / F.col("volume")
+    days = (
+        days.withColumn("evened", evened)
+        .withColumn("smooth", F.percentile("evened", 0.5).over(by_day.rowsBetween(-2, 2)))
+        .withColumn("volume", volume)
+        .withColumn("share", _usual(share, "offset"))
+        .withColumn("history", F.count("volume").over(_earlier_terms("offset")))
     )
-    in_source = Window.partitionBy("source_name")
-    busy_enough = F.col("term_rows") >= OPENING_SHARE * F.max("term_rows").over(in_source)
-    long_enough = F.col("active_days") >= FULL_TERM_SHARE * F.max("active_days").over(in_source)
-    full_term = F.when(busy_enough & long_enough, F.col("term"))
-    just_begun = F.lag("full_term").over(in_source.orderBy("term")) == F.col("term") - 1
-    is_real = F.col("full_term").isNotNull() | just_begun
-    return terms.withColumn("full_term", full_term).withColumn("real", is_real).where("real")
-
-
-def _volume_score(rows: Column, expected: Column) -> Column:
-    """Compare on a log scale, allowing for counting noise and the source's usual variation."""
-    deviation = F.log1p(rows) - F.log1p(expected)
-    on_busy_days = F.when(expected >= ALARM**2, F.abs(deviation))
-    usual = MAD_TO_SIGMA * F.median(on_busy_days).over(Window.partitionBy("source_name"))
-    noise = 1 / (rows + 1) + 1 / (expected + 1)
-    return deviation / F.sqrt(F.coalesce(usual, F.lit(0.0)) ** 2 + noise / 2)
-
-
-def _defect_score(rows: Column, defects: Column, rate: Column) -> Column:
-    """Compare with a binomial count on the arcsine scale, which also suits small days."""
-    observed = F.asin(F.sqrt(F.try_divide(defects, rows)))
-    return 2 * F.sqrt(rows) * (observed - F.asin(F.sqrt(rate)))
-
-
-def flag_days(days: DataFrame) -> DataFrame:
-    """Score daily counts against their source's normal. Silent days within a term get a row."""
-    days = days.withColumn("term", term_number("tanggal"))
-    calendar = _real_terms(days).select(
-        *_SOURCE_TERM, "opening", "term_rows", F.explode("span").alias("tanggal")
+    carried = F.when(catches_up, F.lag("share").over(by_day)).otherwise(0)
+    return days.withColumn("share", F.when(F.col("rests"), 0).otherwise(F.col("share") + carried))
+
+
+def _with_expected_rows(days: DataFrame) -> DataFrame:
+    """Scale the shares by the term's own pace, unless the terms before make that implausible."""
+    weight = F.ceil(1000 * F.coalesce("share", F.lit(0)))
+    pace = F.percentile(F.try_divide(F.nullifzero("n_rows"), "share"), 0.5, weight).over(_in_term())
+    volumes = F.collect_list(F.when(F.col("tanggal") == F.col("opened"), F.col("volume")))
+    recent = F.get(F.sort_array(F.slice(volumes.over(_earlier_terms()), -3, 3)), 1)
+    leeway = F.log(F.lit(PLAUSIBLE_GROWTH)) + 2 / F.sqrt("recent")
+    is_off = F.abs(F.log(F.col("pace") / F.col("recent"))) > leeway
+    volume = F.when(is_off & (F.col("history") >= TERMS_TO_LEARN_VOLUME), F.col("recent"))
+    expected = F.col("share") * F.coalesce(volume, "pace", "recent")
+    return days.withColumns({"pace": pace, "recent": recent}).withColumn(
+        "expected_rows", F.when(F.col("history") >= TERMS_TO_LEARN, expected)
     )
+
+
+def _with_scores(days: DataFrame) -> DataFrame:
+    """Score on scales that even out the noise of small and of large counts."""
     rows, defects, expected = F.col("n_rows"), F.col("defect_rows"), F.col("expected_rows")
-    same_point = Window.partitionBy("source_name", F.datediff("tanggal", "opening"))
-    in_term, in_source = Window.partitionBy(*_SOURCE_TERM), Window.partitionBy("source_name")
-    term_rate = F.sum(defects).over(in_term) / F.col("term_rows")
-    share_so_far = F.coalesce(F.try_divide("share", F.sum("share").over(in_term)), "share")
-    scored = (
-        days.join(calendar, [*_SOURCE_TERM, "tanggal"], "full")
-        .fillna(0, ["n_rows", "defect_rows"])
-        .withColumn("share", F.median(rows / F.col("term_rows")).over(same_point))
-        .withColumns({"expected_rows": share_so_far * F.col("term_rows"), "term_rate": term_rate})
-        .withColumn("usual_defect_rate", F.median("term_rate").over(in_source))
-        .withColumn("volume_score", _volume_score(rows, expected))
-        .withColumn("defect_score", _defect_score(rows, defects, F.col("usual_defect_rate")))
+    miss = F.when((expected >= 1 / LEAST_VARIATION**2) & (rows > 0), F.abs(F.log(rows / expected)))
+    days = days.withColumns(
+        {
+            "term_miss": F.percentile(miss, 0.5).over(_in_term()),
+            "term_rate": F.try_divide(*(F.sum(n).over(_in_term()) for n in (defects, rows))),
+        }
     )
+    variation = F.greatest(MAD_TO_SIGMA * _usual("term_miss"), F.lit(LEAST_VARIATION))
+    days = days.withColumns({"variation": variation, "usual_defect_rate": _usual("term_rate")})
+
+    def steadied(count: Column) -> Column:
+        return 2 * F.asinh(F.col("variation") * F.sqrt(count + 3 / 8)) / F.col("variation")
+
+    angle = F.asin(F.sqrt(F.try_divide(defects, rows))) - F.asin(F.sqrt("usual_defect_rate"))
+    return days.withColumns(
+        {
+            "volume_score": steadied(rows) - steadied(expected),
+            "defect_score": 2 * F.sqrt(rows / (1 + rows / DEFECT_SAMPLE)) * angle,
+        }
+    )
+
+
+def flag_days(days: DataFrame, load_date: date = LOAD_DATE) -> DataFrame:
+    """Score daily counts against their source's normal, for every day up to the load date.
+
+    So a missing term or a stopped feed gives rows too. A day after the load date or before the
+    source's history is a ``stray_day``. The first terms have no ``expected_rows``.
+    """
+    calendar = stage(_with_shares(_with_rhythm(_calendar(days, load_date)))).rows
+    scored = _with_scores(_with_expected_rows(calendar.repartition("source_name")))
+    stray = days.join(calendar, ["source_name", "tanggal"], "left_anti")
     finding = (
-        F.when(expected.isNull(), "stray_day")
+        F.when(F.col("term").isNull(), "stray_day")
         .when(F.col("volume_score") > ALARM, "too_many_rows")
         .when(F.col("volume_score") < -ALARM, "too_few_rows")
         .when(F.col("defect_score") > ALARM, "too_many_defects")
     )
-    return scored.select(
+    return scored.unionByName(stray, allowMissingColumns=True).select(
         "source_name",
         "tanggal",
         "n_rows",
@@ -129,6 +215,16 @@ def flag_days(days: DataFrame) -> DataFrame:
     )
 
 
-def load_anomaly_detection(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_anomaly_detection(
+    spark: SparkSession, source_dir: str, load_date: date = LOAD_DATE
+) -> DataFrame:
     """Score every day of each dated source, and flag those to look at before they are loaded."""
-    return flag_days(stage(daily_counts(ParquetSource(spark, source_dir))).rows)
+    return flag_days(stage(daily_counts(ParquetSource(spark, source_dir))).rows, load_date)
+
+
+def faulty_deliveries(
+    spark: SparkSession, source_dir: str, load_date: date = LOAD_DATE
+) -> DataFrame:
+    """Score every day of each feed, to find deliveries that are missing, cut, resent or garbled."""
+    deliveries = ParquetSource(spark, source_dir).read(DELIVERIES)
+    return flag_days(stage(delivered_counts(deliveries)).rows, load_date)

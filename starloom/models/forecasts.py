@@ -1,5 +1,6 @@
 """Next semester's grades and next term's demand."""
 
+from collections import Counter
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,8 +19,7 @@ NEXT_TERM = date(2025, 7, 1)
 # A record of this many grades is trusted halfway; the other half is the population's level.
 HALF_TRUST_GRADES = 3
 
-# Demand is smoothed over this many years, each weighing one of these shares of the year after.
-YEARS = 4
+# Demand is smoothed over all earlier years, each weighing one of these shares of the year after.
 DECAYS = (0.5, 0.6, 0.7, 0.8)
 
 
@@ -50,23 +50,25 @@ def forecast_grades(source: Source) -> Evaluated:
 
 
 def _demand(terms_ago: int) -> Column:
-    return F.col("demand")[terms_ago]
+    """Aggregate: a course's demand in one term."""
+    return total_if(F.col("terms_ago") == terms_ago, "plans")
 
 
-def _smoothed_demand(terms_ago: int, decay: float, campus: list[int]) -> Column:
-    """Forecast a term from earlier ones only: the course's share times the campus total.
+def _smoothed_demand(terms_ago: int, decay: float, campus: Counter[int]) -> Column:
+    """Aggregate: a term's forecast from earlier ones, the course's share times the campus total.
 
-    The share is averaged over the same half of past years. The total is last year's, grown by
+    The share is averaged over the same half of all past years. The total is last year's, grown by
     the square root of the latest term's growth, since growth does not carry on in full.
     """
-    weights = {terms_ago + 2 * (year + 1): decay**year for year in range(YEARS)}
-    weighted_campus = sum(weight * campus[term] for term, weight in weights.items())
-    if not weighted_campus:
+    same_half = [term for term in sorted(campus) if term > terms_ago and term % 2 == terms_ago % 2]
+    weighted_campus = sum(decay ** ((term - terms_ago) / 2) * campus[term] for term in same_half)
+    if not campus[terms_ago + 2]:
         return _demand(terms_ago + 1).cast("double")
     latest, year_before = campus[terms_ago + 1], campus[terms_ago + 3]
     growth = (latest / year_before) ** 0.5 if latest and year_before else 1.0
-    scale = campus[terms_ago + 2] * growth / weighted_campus
-    return sum(weight * _demand(term) for term, weight in weights.items()) * scale
+    weighted = decay ** ((F.col("terms_ago") - terms_ago) / 2) * F.col("plans")
+    share = total_if(F.col("terms_ago").isin(same_half), weighted) / weighted_campus
+    return F.round(share * campus[terms_ago + 2] * growth, 9)
 
 
 def forecast_demand(source: Source, term_start: date = NEXT_TERM) -> Evaluated:
@@ -74,34 +76,29 @@ def forecast_demand(source: Source, term_start: date = NEXT_TERM) -> Evaluated:
 
     The decay is the one that would have forecast the two preceding terms best.
     """
-    terms = range(2 * YEARS + 3)
-    ago = F.col("terms_ago")
-    per_term = (
+    per_term = stage(
         course_adds(source)
         .withColumn("terms_ago", term_number(F.lit(term_start)) - term_number("tanggal"))
         .groupBy("kode_mata_kuliah", "terms_ago")
         .agg(F.count_distinct("frs_id").alias("plans"))
-    )
-    series = per_term.groupBy("kode_mata_kuliah").agg(
-        F.array(*(total_if(ago == term, "plans") for term in terms)).alias("demand"),
-        F.max(ago).alias("age"),
-    )
-    courses = stage(series.where("age > 0"), **{str(term): total(_demand(term)) for term in terms})
-    campus = [courses.metrics[str(term)] for term in terms]
+    ).rows
+    campus = Counter(dict(per_term.groupBy("terms_ago").sum("plans").collect()))
+    per_course = per_term.groupBy("kode_mata_kuliah")
 
     def past_error(decay: float) -> Column:
-        misses = (F.abs(_smoothed_demand(term, decay, campus) - _demand(term)) for term in (1, 2))
-        return total(sum(misses))
-
-    _, decay = min(zip(courses.rows.agg(*map(past_error, DECAYS)).first(), DECAYS, strict=True))
+        return sum(F.abs(_smoothed_demand(term, decay, campus) - _demand(term)) for term in (1, 2))
+
+    errors = per_course.agg(*(past_error(decay).alias(f"e{n}") for n, decay in enumerate(DECAYS)))
+    _, decay = min(zip(errors.agg(*map(total, errors.columns[1:])).first(), DECAYS, strict=True))
+    courses = per_course.agg(
+        _demand(0).alias("actual_plans"),
+        _demand(2).alias("last_year_plans"),
+        _smoothed_demand(0, decay, campus).alias("forecast_plans"),
+        F.max("terms_ago").alias("age"),
+    )
     actual = F.col("actual_plans")
     scored = stage(
-        courses.rows.select(
-            "kode_mata_kuliah",
-            _demand(0).alias("actual_plans"),
-            _demand(2).alias("last_year_plans"),
-            _smoothed_demand(0, decay, campus).alias("forecast_plans"),
-        ),
+        courses.where("age > 0").drop("age"),
         error=total(F.abs(F.col("forecast_plans") - actual)),
         last_year_error=total(F.abs(F.col("last_year_plans") - actual)),
     )

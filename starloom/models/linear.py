@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import total, total_if
+from starloom.operators.rows import fold_rows
 from starloom.sources.scratch import scratch_scope, stage
 
 logger = logging.getLogger(__name__)
@@ -46,21 +47,19 @@ def _linear_form(model, features: Sequence[str]) -> Column:
 def fit_probability(training: DataFrame, features: Sequence[str], label: str) -> Column:
     """Fit a logistic regression and return the probability of label 1 as an expression.
 
-    Rows whose features agree to one decimal are merged into one weighted row, so the iterations
-    run over a grid of cells instead of the data. Without both labels it is the smoothed base rate.
+    Identical rows are merged into one weighted row, which leaves the fit as it is. Without both
+    labels the result is the smoothed base rate.
     """
-    cell = [F.rint(F.col(name) * 10).alias(f"{name}_cell") for name in features]
-    means = [F.avg(name).alias(name) for name in features]
-    cells = stage(
-        training.groupBy(label, *cell).agg(F.count("*").alias("weight"), *means),
+    folded = stage(
+        fold_rows(training.select(label, *features), "weight"),
         seen=total("weight"),
         positive=total_if(F.col(label) == 1, "weight"),
     )
-    seen, positive = cells.metrics["seen"], cells.metrics["positive"]
+    seen, positive = folded.metrics["seen"], folded.metrics["positive"]
     if positive in (0, seen):
         return F.lit((positive + 1) / (seen + 2))
     learner = LogisticRegression(labelCol=label, weightCol="weight", regParam=RIDGE, tol=1e-5)
-    log_odds = _linear_form(learner.fit(_assembled(cells.rows, features)), features)
+    log_odds = _linear_form(learner.fit(_assembled(folded.rows, features)), features)
     return F.round(1 / (1 + F.exp(-log_odds)), 6)
 
 

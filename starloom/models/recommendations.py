@@ -28,9 +28,8 @@ SUGGESTIONS = TableSpec(
 
 CHOICES = 10
 HASH_FUNCTIONS = 4
-# A course is typical of a group if it has this share of the group's next choices. Shares add up
-# to at most 1, so a group has at most 50 typical courses.
-TYPICAL_SHARE = 0.02
+# Each group nominates this many of its commonest next choices, however thinly they are spread.
+NOMINEES = 3 * CHOICES
 # Each group counts this many students more than it has, which discounts tiny groups.
 GROUP_PRIOR = 5
 
@@ -63,14 +62,15 @@ def _peer_candidates(history: DataFrame, terms: DataFrame) -> DataFrame:
     votes = stage(votes).rows
     members = votes.groupBy("course").agg(F.round(F.sum("votes")).alias("members"))
     share = F.col("votes") / (F.col("members") + GROUP_PRIOR)
-    typical = lookup(votes, members, "course").select("course", _COURSE, share.alias("score"))
+    commonest = F.row_number().over(Window.partitionBy("course").orderBy(F.desc("votes"), _COURSE))
+    nominees = votes.withColumn("place", commonest).where(F.col("place") <= NOMINEES)
+    typical = lookup(nominees, members, "course").select("course", _COURSE, share.alias("score"))
     latest = lookup(history, terms.where("is_latest"), ["nrp", "term"], "left_semi")
-    typical = typical.where(F.col("score") >= TYPICAL_SHARE)
     return lookup(latest.select("nrp", "course"), typical, "course", "inner").drop("course")
 
 
 def _popular_candidates(history: DataFrame, students: DataFrame) -> DataFrame:
-    """Offer the students the most popular courses that they lack, below any peer score.
+    """Offer the students the most popular courses that they lack, under negative scores.
 
     Each of the first ``CHOICES`` places that a student lacks is at most that far after the top
     of the list or after a place that they hold, so no other places need to be tried.
@@ -82,7 +82,7 @@ def _popular_candidates(history: DataFrame, students: DataFrame) -> DataFrame:
     starts = starts.union(students.select("nrp", F.lit(0)))
     following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + CHOICES))
     offered = lookup(starts.withColumn("place", following).distinct(), places, "place", "inner")
-    return offered.select("nrp", _COURSE, (TYPICAL_SHARE / (F.col("place") + 1)).alias("score"))
+    return offered.select("nrp", _COURSE, (1 / (F.col("place") + 1) - 1).alias("score"))
 
 
 def _best(candidates: DataFrame, history: DataFrame, score: Column) -> DataFrame:

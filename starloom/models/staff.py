@@ -2,9 +2,12 @@
 
 Names are compared bare: without honorifics, degrees, accents, case, spaces or punctuation. A
 lecturer links to the advisor with the same or a nearly equal bare name, and a spelling too mangled
-for that follows the others of its spelling group. Any other lecturer becomes new staff.
+for that follows the others of its spelling group. Any other lecturer becomes new staff; if several
+advisors are equally close, or the name is too short to tell, it is also reported as doubtful.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,35 +32,50 @@ LECTURER_LINKS = TableSpec(
     staff_id="bigint",
     link="string",
     namesakes="bigint",
+    closest_names="bigint",
+    closest_advisor_id="bigint",
 )
 
-# Honorifics and degrees as words, once their dots are gone.
-TITLES = ("prof", "dr", "drs", "ir", "st", "mt", "phd", "skom", "mkom", "spt")
+# Honorifics and degrees that are also written without dots. Dotted ones are known by their form.
+TITLES = ("prof", "dr", "drs", "ir", "st", "mt", "phd", "skom", "mkom", "spt", "bsc", "msc", "mba")
 # Bare names that stand for nobody in particular.
 PLACEHOLDERS = ("", "timdosen")
-# Below this many letters, a name one edit away is more likely someone else than a typo.
+# Below this many letters, a name one edit away may as well be someone else as a typo.
 SHORTEST_FUZZY_NAME = 7
 
 _ACCENTED, _PLAIN = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ", "aaaaaaceeeeiiiinooooouuuuyy"
+_LEADING_ABBREVIATIONS = r"^(?:\p{L}{2,4}\.\s*+)++(?=\p{L})"
+_DOTTED_DEGREE = r"(?<=[\s,])(?!\G)(?:ph|\p{L})(?:\.\p{L}{1,4})++\b"
+
 
+def bare_name(
+    spelling: Column | str, titles: Sequence[str] = TITLES, title_edits: int = 0
+) -> Column:
+    """Reduce a whole spelling to its name; ``family, given`` is turned round.
+
+    What goes is the words within ``title_edits`` of a title, dotted degrees such as ``m.sc.`` after
+    the name, and abbreviations such as ``drg.`` before it. Initials stay.
+    """
+    name = F.regexp_replace(F.translate(spelling, _ACCENTED, _PLAIN), r"\p{M}", "")
+    name = F.regexp_replace(name, f"{_LEADING_ABBREVIATIONS}|{_DOTTED_DEGREE}", " ")
 
-def bare_name(spelling: Column | str, title_edits: int = 0) -> Column:
-    """Reduce a spelling to its name, dropping the words within ``title_edits`` of a title."""
-    name = F.translate(F.substring_index(spelling, ",", 1), _ACCENTED, _PLAIN)
-    name = F.regexp_replace(name, r"\p{M}|(?<=\b[sm]|\bph)\.", "")
+    def is_name(word: Column) -> Column:
+        listed = F.array(*map(F.lit, titles)).cast("array<string>")
+        return ~F.exists(listed, lambda title: F.levenshtein(word, title, title_edits) >= 0)
 
-    def is_title(word: Column) -> Column:
-        return F.exists(F.lit(list(TITLES)), lambda t: F.levenshtein(word, t, title_edits) >= 0)
+    def bare(part: Column) -> Column:
+        return F.array_join(F.filter(F.split(part, r"[^\p{L}\p{N}]+"), is_name), "")
 
-    return F.array_join(F.filter(F.split(name, r"[^\p{L}\p{N}]+"), lambda w: ~is_title(w)), "")
+    return F.array_join(F.reverse(F.transform(F.split(name, ","), bare)), "")
 
 
-def _advisor_people(source: Source) -> DataFrame:
+def _advisor_people(source: Source, titles: Sequence[str]) -> DataFrame:
     """Give each advisor record the lowest id of those with its bare name and email."""
     records = source.read(ADVISORS).select(
         "id", spelling_of("nama"), F.coalesce(fold_lower("email"), F.col("id").cast("string"))
     )
-    records = records.toDF("id", "spelling", "mailbox").withColumn("name", bare_name("spelling"))
+    records = records.toDF("id", "spelling", "mailbox")
+    records = records.withColumn("name", bare_name("spelling", titles))
     people = records.groupBy("name", "mailbox").agg(F.min("id").alias("dosen_wali_id"))
     return lookup(records, people, ["name", "mailbox"], nulls_match=True).drop("mailbox")
 
@@ -72,26 +90,30 @@ def _typos() -> Column:
     return F.least(F.levenshtein("reading", "name", 2), F.when(swapped, 1))
 
 
-def _closest_names(spellings: DataFrame, names: DataFrame) -> DataFrame:
-    """Find each spelling's closest advisor ``name`` among those equal after a deletion from each.
+def _closest_names(spellings: DataFrame, names: DataFrame, titles: Sequence[str]) -> DataFrame:
+    """Score all advisor names that equal a spelling after a deletion from each.
 
-    Names that are equal without the same position tie as candidates, and a tie goes to the first.
-    Settling that before the join leaves a shortened form at most one name per position.
+    Returns the fewest ``edits``, how many ``closest_names`` have them, and the first such ``name``.
+    A shortened form fits at most one name per position and letter, so candidates stay few. A
+    second reading, without near-titles, counts only where it comes closer than the first.
     """
-    readings = F.array_distinct(F.array(bare_name("spelling"), bare_name("spelling", 1)))
-    probes = spellings.select("spelling", F.explode(readings).alias("reading"))
+    readings = F.array_distinct(F.array(*(bare_name("spelling", titles, n) for n in (0, 1))))
+    probes = spellings.select("spelling", F.posexplode(readings).alias("liberty", "reading"))
     index = deletions(names, "name", whole=True).withColumnRenamed("position", "name_position")
-    index = first_per_key(index, ["digest", "name_position"])
     pairs = lookup(deletions(probes, "reading", whole=True), index, "digest", "inner")
-    pairs = pairs.select("spelling", "name", _typos().alias("edits"))
-    plausible = (F.col("edits") == 0) | (F.length("name") >= SHORTEST_FUZZY_NAME * F.col("edits"))
-    return first_per_key(pairs.where(plausible), ["spelling"], ["edits"])
+    ties = pairs.groupBy("spelling", _typos().alias("edits"), "liberty").agg(
+        F.min("name").alias("name"), F.count_distinct("name").alias("closest_names")
+    )
+    return first_per_key(ties, ["spelling"], ["edits", "liberty"]).drop("liberty")
 
 
-def link_lecturers(spellings: DataFrame, advisors: DataFrame) -> DataFrame:
+def link_lecturers(
+    spellings: DataFrame, advisors: DataFrame, titles: Sequence[str] = TITLES
+) -> DataFrame:
     """Give each grouped lecturer spelling its advisor, if any, and say how it was linked.
 
-    Among ``namesakes`` the advisor with the same titles is preferred, then the lowest id.
+    Among ``namesakes`` the advisor with the same titles is preferred, then the lowest id. A
+    ``doubtful`` spelling is not linked, but names its ``closest_advisor_id`` for review.
     """
     named = advisors.where(~F.col("name").isin(*PLACEHOLDERS))
     by_name = named.groupBy("name").agg(
@@ -101,18 +123,26 @@ def link_lecturers(spellings: DataFrame, advisors: DataFrame) -> DataFrame:
     by_titles = named.groupBy("name", F.col("spelling").alias("proposed")).agg(
         F.min("dosen_wali_id").alias("titled_id")
     )
-    closest = _closest_names(spellings, by_name.select("name"))
+    is_sure = (F.col("closest_names") == 1) & (
+        F.length("name") >= SHORTEST_FUZZY_NAME * F.col("edits")
+    )
+    closest = _closest_names(spellings, by_name.select("name"), titles)
+    closest = lookup(closest, by_name.select("name", F.expr("first_id closest_advisor_id")), "name")
     direct = stage(spellings.join(closest, "spelling", "left")).rows
-    best = first_per_key(direct.dropna(subset="name"), ["proposed"], ["edits", -F.col("sections")])
+    best = first_per_key(direct.where(is_sure), ["proposed"], ["edits", -F.col("sections")])
     rows = lookup(direct, best.select("proposed", F.col("name").alias("group_name")), "proposed")
-    rows = rows.withColumn("name", F.coalesce("name", "group_name"))
+    follows_group = F.expr("name IS NULL OR closest_names = 1 AND name = group_name")
+    chosen = F.when(is_sure, F.col("name")).when(follows_group, F.col("group_name"))
+    rows = rows.withColumns({"is_sure": is_sure, "name": chosen})
     rows = lookup(lookup(rows, by_name, "name"), by_titles, ["name", "proposed"])
-    own_name = F.when(F.col("name").isNull(), bare_name("proposed"))
+    rows = rows.withColumn("proposed", F.expr("if(closest_names IS NULL, proposed, spelling)"))
+    own_name = F.when(F.col("name").isNull(), bare_name("proposed", titles))
     link = (
-        F.when(F.col("edits") == 0, "same_name")
-        .when(F.col("edits") > 0, "typo")
+        F.when(F.col("is_sure") & (F.col("edits") == 0), "same_name")
+        .when(F.col("is_sure"), "typo")
         .when(F.col("name").isNotNull(), "spelling_group")
         .when(own_name.isin(*PLACEHOLDERS), "placeholder")
+        .when(F.col("closest_names").isNotNull(), "doubtful")
         .otherwise("lecturer_only")
     )
     return rows.select(
@@ -123,19 +153,25 @@ def link_lecturers(spellings: DataFrame, advisors: DataFrame) -> DataFrame:
         own_name.alias("own_name"),
         link.alias("link"),
         "namesakes",
+        "closest_names",
+        "closest_advisor_id",
     )
 
 
 @scratch_scope()
-def load_staff(source: Source, warehouse: Warehouse) -> LoadReport:
-    """Rebuild the staff dimension, and the bridge from each lecturer spelling to it."""
+def load_staff(source: Source, warehouse: Warehouse, titles: Sequence[str] = TITLES) -> LoadReport:
+    """Rebuild the staff dimension, and the bridge from each lecturer spelling to it.
+
+    ``titles`` are the words, in lower case, that are no part of a name.
+    """
     table, person = warehouse.table(DIM_STAFF), ["own_name", "dosen_wali_id"]
-    advisors = stage(_advisor_people(source)).rows
+    advisors = stage(_advisor_people(source, titles)).rows
     links = stage(
-        link_lecturers(spelling_groups(source.read(SECTIONS)), advisors),
+        link_lecturers(spelling_groups(source.read(SECTIONS)), advisors, titles),
         linked=F.count("dosen_wali_id"),
     )
-    lecturers = links.rows.where("link = 'lecturer_only'").withColumn("spelling", F.col("proposed"))
+    lecturers = links.rows.where("link IN ('lecturer_only', 'doubtful')")
+    lecturers = lecturers.withColumn("spelling", F.col("proposed"))
     people = advisors.where("id = dosen_wali_id").unionByName(
         first_per_key(lecturers, ["own_name"], [-F.col("sections")]), allowMissingColumns=True
     )

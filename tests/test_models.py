@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom import models, schemas
-from starloom.models import anomalies, forecasts, recommendations, risks, segments
+from starloom.models import anomalies, forecasts, recommendations, risks, segments, staff
 from starloom.plans.reports.sql import ADDS, COURSE_LINES, DROPS
 from starloom.sources.extracts import ParquetSource
 from tests.messy_source import messy_tables
@@ -139,6 +139,13 @@ def test_demand_forecast(sample):
     assert estimates(rows_of(forecasts.forecast_demand(blind).rows)) == estimates(rows)
 
 
+def test_the_oldest_term_moves_the_forecast(sample):
+    thinned = sample.where(schemas.LINES, F.expr("tanggal >= '2020-01-01' OR kelas_id % 2 = 0"))
+    whole, changed = (rows_of(forecasts.forecast_demand(s).rows) for s in (sample, thinned))
+    forecast = {row[0]: row[-1] for row in whole}
+    assert max(abs(row[-1] - forecast[row[0]]) for row in changed) > 0.01
+
+
 def checked_hit_rate(source_dir, suggestions):
     """Check the shape of each student's list, and measure how many lists hold a later course."""
     history, later, lists = defaultdict(set), defaultdict(set), defaultdict(list)
@@ -182,6 +189,20 @@ def test_lists_are_full_for_students_who_took_the_popular_courses(spark, tmp_pat
     checked_hit_rate(source_dir, rows_of(models.course_recommendations(spark, source_dir)))
 
 
+def test_peers_who_spread_over_a_wide_catalogue_still_count(spark, tmp_path):
+    # Course 0 is followed by 1 to 120. Strangers make 200 to 214 the most popular.
+    lines = [(student, 0, "2024-02-01") for student in range(121)]
+    lines += [(student, student, "2024-08-01") for student in range(1, 121)]
+    lines += [(student, n, "2024-08-01") for student in range(200, 205) for n in range(200, 215)]
+    tables = {
+        schemas.SECTIONS: [(n, f"{n:03d}", "A", None, None) for n in range(215)],
+        schemas.PLANS: [(student, student, 1, None) for student in range(205)],
+        schemas.LINES: [(student, n, "ADD", day) for student, n, day in lines],
+    }
+    suggested = models.course_recommendations(spark, write_source(tmp_path, tables))
+    assert [int(row[2]) for row in rows_of(suggested.where("nrp = 0"))] == list(range(1, 11))
+
+
 def test_segments_explain_half_of_the_variance(spark, larger_sample_dir):
     rows = np.array([row[1:] for row in rows_of(models.student_segments(spark, larger_sample_dir))])
     points, segment = rows[:, :3] / rows[:, :3].std(axis=0), rows[:, 3]
@@ -217,8 +238,9 @@ def test_lecturers_link_despite_titles_and_typos(spark, tmp_path):
         "proof. jose wijaya": (5, "same_name"),
         "ir. siti rahayu": (4, "same_name"),
         "siti rahayu": (3, "same_name"),
-        "ana eka": (None, "lecturer_only"),
-        "dr ana eka st": (None, "lecturer_only"),
+        "ana eka": (None, "doubtful"),
+        "tono": (None, "lecturer_only"),
+        "dr tono st": (None, "lecturer_only"),
         "tim dosen": (None, "placeholder"),
     }
     sections = [(n, "IF1", "A", name, 1) for n, name in enumerate([*lecturers, None, " "])]
@@ -227,7 +249,35 @@ def test_lecturers_link_despite_titles_and_typos(spark, tmp_path):
     assert {r.spelling: (r.dosen_wali_id, r.link) for r in rows if r.spelling} == lecturers
     assert {row.dosen_wali_id for row in rows if row.link == "advisor_only"} == {6, 7, 8}
     assert len({row.staff_id for row in rows if row.link == "lecturer_only"}) == 1
-    assert {row.staff_id for row in rows} == {*range(1, 9), None}
+    assert {row.staff_id for row in rows} == {*range(1, 10), None}
+
+
+def test_whole_names_are_read_and_ties_are_not_guessed(spark, tmp_path):
+    # Made-up names, misspelt on purpose.
+    names = ["Santoso, Budi", "Santoso, Rina", "Siti Rahayu", "Andi Wijaya", "Ardi Wijaya"]
+    advisors = [(n, name, None) for n, name in enumerate([*names, "Dewi Lestari", "M. Ali"], 1)]
+    lecturers = {
+        "santoso, rina, s.t.": (2, "same_name", 1),
+        "budi santoso": (1, "same_name", 1),
+        "santoso, joko": (None, "lecturer_only", None),
+        "dr., siti rahayu": (3, "same_name", 1),
+        "andi wijaya": (4, "same_name", 1),
+        "aldi wijaya": (None, "doubtful", 2),
+        "dewi lestari m.sc.": (6, "same_name", 1),
+        "drg. hj. dewi lestari, s.h, m.hum": (6, "same_name", 1),
+        "dr. m.ali": (7, "same_name", 1),
+    }
+    sections = [(n, "IF1", "A", name, 1) for n, name in enumerate(lecturers)]
+    source_dir = write_source(tmp_path, {schemas.ADVISORS: advisors, schemas.SECTIONS: sections})
+    rows = models.lecturer_advisor_linkage(spark, source_dir).dropna(subset="spelling").collect()
+    assert {r.spelling: (r.dosen_wali_id, r.link, r.closest_names) for r in rows} == lecturers
+    assert [row.closest_advisor_id for row in rows if row.link == "doubtful"] == [4]
+    assert all(row.staff_id for row in rows)
+
+
+def test_the_titles_are_a_parameter(spark):
+    bare = staff.bare_name(F.lit("ustad dewi lestari, cpa"), titles=["ustad", "cpa"])
+    assert rows_of(spark.range(1).select(bare)) == [("dewilestari",)]
 
 
 def test_held_out_typos_link_to_the_right_advisor(spark, sample, tmp_path):
@@ -262,8 +312,8 @@ def test_planted_anomalies_are_the_only_ones_flagged(spark):
         n_rows="bigint",
         defect_rows="bigint",
     )
-    flagged = anomalies.flag_days(counts).where("is_anomaly = 1").select("tanggal", "finding")
-    assert rows_of(flagged) == [
+    flagged = anomalies.flag_days(counts, date(2024, 8, 13)).where("is_anomaly = 1")
+    assert rows_of(flagged.select("tanggal", "finding")) == [
         ("2004-02-05", "stray_day"),
         ("2021-02-25", "too_many_rows"),
         ("2022-02-15", "too_many_defects"),
@@ -272,6 +322,52 @@ def test_planted_anomalies_are_the_only_ones_flagged(spark):
     ]
 
 
+# Each fault multiplies the lines of a span of days, and its busy days must get the finding.
+FAULTS = {
+    "flooded day": ("2025-08-12", "2025-08-12", 1000, "too_many_rows"),
+    "doubled term": ("2025-07-01", "2025-12-31", 2, "too_many_rows"),
+    "missing term": ("2023-01-01", "2023-06-30", 0, "too_few_rows"),
+    "missing first day": ("2025-08-12", "2025-08-12", 0, "too_few_rows"),
+    "stopped feed": ("2025-08-13", "2025-12-31", 0, "too_few_rows"),
+}
+
+
+@pytest.fixture(scope="module")
+def findings_by_fault(sample):
+    """Score the sample's lines once as they are and once under each fault."""
+    counts = rows_of(anomalies.daily_counts(sample).where("source_name = 'detail_frs'"))
+    rows = [("none", *row[1:]) for row in counts]
+    for fault, (first, last, factor, _) in FAULTS.items():
+        scaled = ((day, n, bad, factor if first <= day <= last else 1) for _, day, n, bad in counts)
+        rows += [(fault, day, n * by, bad * by) for day, n, bad, by in scaled if by]
+    types = dict(source_name="string", tanggal="date", n_rows="bigint", defect_rows="bigint")
+    scored = anomalies.flag_days(frame(sample.spark, rows, **types))
+    findings = defaultdict(dict)
+    for fault, day, finding in rows_of(scored.select("source_name", "tanggal", "finding")):
+        findings[fault][day] = finding
+    return findings, {day: n for _, day, n, _ in counts}
+
+
+@pytest.mark.parametrize("fault", FAULTS)
+def test_a_bad_delivery_is_flagged_and_earlier_findings_stay(findings_by_fault, fault):
+    (findings, volumes), (first, last, _, wanted) = findings_by_fault, FAULTS[fault]
+    busy = [day for day, n in volumes.items() if first <= day <= last and n >= 200]
+    assert busy and [findings[fault][day] for day in busy] == [wanted] * len(busy)
+    term_start = first[:5] + ("01" if first[5:] < "07" else "07")
+    earlier = [day for day in findings["none"] if day < term_start]
+    assert [findings[fault][day] for day in earlier] == [findings["none"][day] for day in earlier]
+
+
+def test_faulty_deliveries_are_those_that_differ_from_the_live_tables(sample):
+    live = anomalies.daily_counts(sample).selectExpr("source_name", "tanggal", "n_rows AS live")
+    scored = models.faulty_deliveries(sample.spark, sample.folder).join(live, live.columns[:2])
+    judged = scored.where("live >= 100 AND expected_rows IS NOT NULL").selectExpr(
+        "n_rows / live NOT BETWEEN 0.8 AND 1.25 OR defect_rows > 0.1 * n_rows", "is_anomaly = 1"
+    )
+    faulty, flagged = np.array(rows_of(judged)).T
+    assert flagged[faulty].mean() >= 0.85 and faulty[flagged].mean() >= 0.85
+
+
 def test_few_ordinary_days_are_flagged(spark, larger_sample_dir):
     days = models.load_anomaly_detection(spark, larger_sample_dir)
     ordinary = days.where(F.col("tanggal").between("2019-07-01", "2025-12-31"))
@@ -282,6 +378,7 @@ def test_few_ordinary_days_are_flagged(spark, larger_sample_dir):
     ("job", "key"),
     [
         (models.load_anomaly_detection, ["source_name", "tanggal"]),
+        (models.faulty_deliveries, ["source_name", "tanggal"]),
         (models.lecturer_advisor_linkage, ["staff_id", "spelling"]),
     ],
 )
