@@ -95,10 +95,12 @@ def _searched(rows: DataFrame, quotes: Quotes) -> DataFrame:
     return rows.withColumn("hits", search(text_bytes("row.text"), "hits"))
 
 
-def _with_hits(documents: DataFrame, benchmark: DataFrame, window: int, max_bytes: int) -> DataFrame:
+def _with_hits(
+    documents: DataFrame, benchmark: DataFrame, window: int, max_bytes: int
+) -> DataFrame:
     if window < 1:
         raise ValueError(f"window must be positive: {window}")
-    rows = documents.select(F.struct("*").alias("row"), F.lit(None).cast(_HITS_SCHEMA).alias("hits"))
+    rows = documents.selectExpr("struct(*) AS row", f"CAST(NULL AS {_HITS_SCHEMA}) AS hits")
     for number, items in enumerate(_portions(benchmark, max_bytes)):
         rows = _searched(checkpoint(rows).rows if number else rows, Quotes(items, window))
     return rows

@@ -110,11 +110,12 @@ def _verified_links(blocks: DataFrame, texts: DataFrame, similarity: Similarity)
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     """Keep the buckets that hold several groups; those with one largest group share an arena."""
     group = F.coalesce("root", "node").alias("group")
-    grouped = checkpoint(members.join(roots, "node", "left").select("bucket", "node", "seats", group))
-    sizes = grouped.rows.groupBy("bucket", "group").count()
+    grouped = members.join(roots, "node", "left").select("bucket", "node", "seats", group)
+    grouped = checkpoint(grouped).rows
+    sizes = grouped.groupBy("bucket", "group").count()
     largest = F.max(F.struct("count", "group"))["group"].alias("arena")
     mixed = sizes.groupBy("bucket").agg(largest, F.count("*").alias("groups")).where("groups > 1")
-    seated = salted_lookup(grouped.rows, mixed, ["bucket"], ["node"], "inner")
+    seated = salted_lookup(grouped, mixed, ["bucket"], ["node"], "inner")
     return seated.withColumn("probe", F.col("group") != F.col("arena"))
 
 
@@ -124,8 +125,8 @@ def _roots(
     """Map each linked ``node`` to the least ``root`` of its group."""
     copies = links_by_shared_key(sketches, "node", ["digest"])
     members = checkpoint(_bucket_members(sketches, similarity)).rows
-    candidates = texts.join(members.select("node").distinct(), "node", "left_semi")
-    candidates = _sketched(candidates.select("node", "text").distinct(), similarity, ["node", "text"])
+    involved = texts.join(members.select("node").distinct(), "node", "left_semi")
+    candidates = _sketched(involved.select("node", "text").distinct(), similarity, ["node", "text"])
     verified = partial(_verified_links, texts=checkpoint(candidates).rows, similarity=similarity)
 
     alone = members.selectExpr("*", "node AS group", "node = arena AS probe")

@@ -234,7 +234,8 @@ def remove_repeated_passages(
     stretches = _split_crowded(stretches, min_bytes, later_grams, shard_bytes)
 
     search = partial(_originals, window=min_bytes, shard_bytes=shard_bytes)
-    runs = spread(stretches, "anchor").sortWithinPartitions("anchor").mapInArrow(search, _RUN_SCHEMA)
+    by_anchor = spread(stretches, "anchor").sortWithinPartitions("anchor")
+    runs = by_anchor.mapInArrow(search, _RUN_SCHEMA)
     gathered = F.flatten(F.collect_list(F.expr("array(start, start + windows)")))
     originals = runs.repartition(*_DOCUMENT).groupBy(*_DOCUMENT).agg(gathered.alias("originals"))
 

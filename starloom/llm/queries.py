@@ -62,7 +62,8 @@ def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     index = DigestIndex(spark)
     for delivery in (is_newer, ~is_newer):
         index.admit(digests.where(delivery))
-    return index.verdicts(digests).withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+    verdicts = index.verdicts(digests)
+    return verdicts.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ _NO_MERGE = 2**31 - 1
 _NEIGHBOUR_MASK = (1 << 20) - 1
 # The first code points that take two, three and four bytes in UTF-8, and the end of Unicode.
 _UTF8_LIMITS = (0x80, 0x800, 0x10000, 0x110000)
-_PROBE = "  Unbelievable   tokenisations, antidisestablishmentarianism\n3.14159 ᚠ\U0010fffd\U0010fffc"
+_PROBE = "  Unbelievable   tokenisations, antidisestablishmentarianism\n3.14 ᚠ\U0010fffd\U0010fffc"
 
 
 def _neighbour_slot(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -75,7 +75,9 @@ def _page_record(page: dict, moment: str, level: int) -> bytes:
     return compressed_record(fields, block, level)
 
 
-def _write_files(batches: Batches, folder: str, moment: str, level: int, file_bytes: int) -> Batches:
+def _write_files(
+    batches: Batches, folder: str, moment: str, level: int, file_bytes: int
+) -> Batches:
     parts = (batch[part].to_pylist() for batch in batches for part in slices(batch["payload"]))
     records = (_page_record(page, moment, level) for page in chain.from_iterable(parts))
     for first in records:

@@ -30,7 +30,8 @@ CLASHING_COLUMNS = (
 
 def prose(seed, words):
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(SYLLABLES, k=chance.randint(2, 4))) for _ in range(words))
+    spelled = (chance.choices(SYLLABLES, k=chance.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def edited(text, seed, edits):

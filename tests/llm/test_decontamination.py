@@ -57,13 +57,15 @@ def quoting_documents():
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.text("ab", max_size=60), st.integers(1, 30), st.sets(st.text("ab", min_size=1)), st.data())
+@given(
+    st.text("ab", max_size=60), st.integers(1, 30), st.sets(st.text("ab", min_size=1)), st.data()
+)
 def test_every_occurrence_is_found(unit, repeats, patterns, data):
     text = (unit * repeats).encode()
     patterns = {pattern.encode() for pattern in patterns}
     patterns.add(text[data.draw(st.integers(0, 9)) :][: data.draw(st.integers(1, 90))] or b"a")
-    wanted = [(at, p) for at in range(len(text)) for p in sorted(patterns) if text.startswith(p, at)]
-    assert sorted(WuManber(patterns).search(text)) == wanted
+    wanted = [(at, p) for at in range(len(text)) for p in patterns if text.startswith(p, at)]
+    assert sorted(WuManber(patterns).search(text)) == sorted(wanted)
 
 
 @pytest.mark.parametrize("portion_bytes", [1 << 20, 300])

@@ -46,12 +46,13 @@ def test_signatures_agree_as_independent_hashes_would():
     assert shares.mean() == pytest.approx(0.8, abs=0.005)
     assert shares.std() == pytest.approx((0.16 / similarity.hashes) ** 0.5, rel=0.2)
     bounds = similarity.pruning_bounds()
-    assert all(len(surviving(signatures, at, np.array([at + 1]), bounds)) for at in range(0, 800, 2))
+    for at in range(0, 800, 2):
+        assert surviving(signatures, at, np.array([at + 1]), bounds).tolist() == [at + 1]
 
 
 def test_distant_candidates_are_pruned_by_the_first_batch():
     similarity, text = Similarity(shingle_words=2), prose(0, 200)
-    texts = [text, edited(text, 1, 120), edited(text, 2, 40), edited(text, 3, 8), edited(text, 4, 1)]
+    texts = [edited(text, seed, edits) for seed, edits in enumerate((0, 120, 40, 8, 1))]
     _, signatures = similarity.sketch([text.encode() for text in texts])
     bounds, others = similarity.pruning_bounds(), np.arange(1, 5)
     assert 1 not in surviving(signatures, 0, others, bounds[:1])
@@ -65,7 +66,8 @@ def test_chains_borders_and_odd_texts(spark, width):
         chain.append(edited(chain[-1], step, 3))
     words = [f"w{at}" for at in range(99 + width)]
     at_the_border = [" ".join(words), " ".join(words[:-20]), " ".join(words[21:])]
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "TWO\twords", *chain, *at_the_border, long, edited(long, 0, 50)]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "TWO\twords", *chain, *at_the_border]
+    texts += [long, edited(long, 0, 50)]
     rows = [(at * 37 % 101 - 9, text) for at, text in enumerate(texts)]
     found = near_duplicates(documents(spark, rows), Similarity(shingle_words=width))
     assert rows_of(found) == brute_force(rows, width)

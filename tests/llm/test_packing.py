@@ -94,7 +94,8 @@ def test_every_id_of_odd_documents_lies_in_one_piece(spark):
 def test_pools_do_not_depend_on_the_partitioning(spark):
     rows = [(n, prose(n % 40, n % 90)) for n in range(300)]
     options = {"tokenizer": tokenizer_file(PACKING_TOKENIZER), "window": 128, "pool_documents": 100}
-    one, other = pack(documents(spark, rows), **options), pack(documents(spark, rows[::-1], 5), **options)
+    one = pack(documents(spark, rows), **options)
+    other = pack(documents(spark, rows[::-1], 5), **options)
     assert rows_of(one) == rows_of(other)
     assert assert_gapless(one.collect(), 128) < 0.05
 

@@ -84,7 +84,8 @@ def test_copies_overlaps_and_odd_texts(spark):
 @pytest.mark.parametrize("window", [1, 9, 100])
 def test_crowded_anchors_are_split_without_loss(spark, window):
     line = prose("line", 11)
-    rows = [(n, f"{prose(n % 70, 12)} {line} {prose(n % 50, 2)} {prose(n, 12)}") for n in range(120)]
+    texts = [f"{prose(n % 70, 12)} {line} {prose(n % 50, 2)} {prose(n, 12)}" for n in range(120)]
+    rows = list(enumerate(texts))
     found = removed(spark, rows, min_bytes=window, shard_bytes=600)
     assert found == list(brute_force(rows, window))
 

@@ -1,5 +1,6 @@
 """Jump hashing, and the slots within shards."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -37,7 +38,7 @@ def test_odd_rows_survive_the_files(spark, tmp_path):
     rows = documents(spark, odd_documents())
     written = write_shards(rows, str(tmp_path / "shards"), 3)
     assert rows_of(written.drop("shard", "slot")) == rows_of(rows.drop("shard", "slot"))
-    assert written.select("doc_id", "shard").distinct().count() == rows[["doc_id"]].distinct().count()
+    assert written[["doc_id", "shard"]].distinct().count() == rows[["doc_id"]].distinct().count()
     assert_gapless(written)
     assert rows_of(write_shards(documents(spark, []), str(tmp_path / "none"), 3)) == []
 
@@ -45,7 +46,8 @@ def test_odd_rows_survive_the_files(spark, tmp_path):
 def test_a_hot_key_is_numbered_by_many_tasks(spark):
     rows = spark.range(3000).selectExpr("id AS doc_id", "if(id % 3 = 0, 0, id) AS source")
     placed = assign_shards(rows, 4, key="source")
-    assert "windowspecdefinition(shard" in plan_of(placed) and "SinglePartition" not in plan_of(placed)
+    assert re.search(r"row_number\(\) windowspecdefinition\(shard#\d+, cell#", plan_of(placed))
+    assert "SinglePartition" not in plan_of(placed)
     assert_gapless(placed)
     assert rows_of(placed) == rows_of(assign_shards(rows.repartition(5), 4, key="source"))
 

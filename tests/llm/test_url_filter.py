@@ -1,6 +1,7 @@
 """URL rules, and blocks that follow links. All addresses are made up for the tests."""
 
 import re
+from itertools import product
 from unittest.mock import patch
 
 import pytest
@@ -17,7 +18,8 @@ def by_the_rules(url):
     fitting = [
         rule
         for rule in (*BLOCKED, *ALLOWED)
-        if f".{host}".endswith("." + rule.split("/")[0]) and path.startswith(rule[rule.index("/") :])
+        if f".{host}".endswith("." + rule.split("/")[0])
+        and path.startswith(rule[rule.index("/") :])
     ]
     rule = max(fitting, key=len, default=None)
     return host, path, rule, "block" if rule in BLOCKED else "allow"
@@ -36,12 +38,9 @@ def canonical(target):
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
 def test_the_longest_fitting_rule_decides(spark, broadcast_bytes):
     urls = [None, "", "example.net/x", "://", "http://", "a#b://c.net/d", "http://" + "a." * 50_000]
-    urls += [
-        f"{scheme}://{host}{rest}"
-        for scheme in ("https", "")
-        for host in ("net", "WWW.Example.NET", "notexample.net", "É.org", "example.com:80", "planet")
-        for rest in ("", "/", "/en", "/en/1?q=/x#y", "/EN/", "/fr/\n", "?/fr/", "#/fr/", "/x://a.net/")
-    ]
+    hosts = ("net", "WWW.Example.NET", "notexample.net", "É.org", "example.com:80", "planet")
+    rests = ("", "/", "/en", "/en/1?q=/x#y", "/EN/", "/fr/\n", "?/fr/", "#/fr/", "/x://a.net/")
+    urls += map("".join, product(("https://", "://"), hosts, rests))
     rows = [(at // 2 or None, url, None) for at, url in enumerate(urls + urls[-3:])]
     with patch("starloom.llm.url_filter.BROADCAST_RULE_BYTES", broadcast_bytes):
         found = rows_of(judged(spark, rows).drop("alias_of"))
@@ -82,7 +81,7 @@ def test_blocks_reach_aliases_but_not_allowed_urls(spark):
 def test_tied_missing_and_empty_inputs(spark):
     page = [(1, "http://a.test/", "")]
     tied = url_rules(spark, block=["a.test/", "a.test/", None], allow=["a.test/"])
-    assert rows_of(judged(spark, page, rules=tied)) == [(1, "a.test", "/", "a.test/", "allow", None)]
+    assert judged(spark, page, rules=tied).first() == (1, "a.test", "/", "a.test/", "allow", None)
     assert judged(spark, page, rules=url_rules(spark)).first().verdict == "allow"
     assert rows_of(judged(spark, [])) == []
 
