@@ -1,12 +1,14 @@
 """What the corpus operators share on the Spark side: their tables, inputs and checkpoints."""
 
 import os
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.sources.scratch import Staged, stage
+from starloom.sources.scratch import Staged, scratch_folder, scratch_scope, stage
 
 _CHECKPOINT_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -45,17 +47,31 @@ def text_digest(column: str = "text") -> Column:
     return F.unhex(F.sha2(text_bytes(column), 256))
 
 
+@contextmanager
+def _checkpoint_settings(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _CHECKPOINT_SETTINGS}
+    try:
+        for name, value in _CHECKPOINT_SETTINGS.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def checkpoint(rows: DataFrame, **metrics: Column) -> Staged:
     """Write rows to the shared folder, and give back the shuffle files that they were made from.
 
     A job's disk then peaks at its largest step and not at the sum of its steps.
     """
-    conf = rows.sparkSession.conf
-    before = {name: conf.get(name) for name in _CHECKPOINT_SETTINGS}
-    try:
-        for name, value in _CHECKPOINT_SETTINGS.items():
-            conf.set(name, value)
+    with _checkpoint_settings(rows.sparkSession):
         return stage(rows, **metrics)
-    finally:
-        for name, value in before.items():
-            conf.set(name, value)
+
+
+def settled(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Checkpoint what ``compute`` returns, and remove the checkpoints that it made on the way."""
+    path = (scratch_folder(spark, "result") / "rows").path
+    with scratch_scope(), _checkpoint_settings(spark):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import binary_array, flat_bytes, run_starts, slices, whole_groups
-from starloom.llm.corpus import checkpoint, text_bytes, text_digest
+from starloom.llm.corpus import checkpoint, settled, text_bytes, text_digest
 from starloom.llm.minhash import Similarity, surviving
 from starloom.operators.components import connected_components, links_by_shared_key
 from starloom.operators.joins import salted_lookup, with_group_totals
@@ -162,7 +162,8 @@ def near_duplicates(
     )
     sketches = checkpoint(_sketched(texts, similarity, ["node", "digest", "seats"])).rows
     linkable = sketches.where("node IS NOT NULL AND n_shingles > 0")
-    roots = _roots(texts, linkable, similarity, block_seats)
+    grouping = partial(_roots, texts, linkable, similarity, block_seats)
+    roots = settled(documents.sparkSession, grouping)
     return sketches.join(roots, "node", "left").selectExpr(
         "node AS doc_id",
         "n_shingles",
