@@ -8,9 +8,11 @@ Null texts count as empty, so one of them survives and is packed as a lone end t
 are exact copies. Null ids and further columns pass through, and no documents give no pieces.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.llm.corpus import checkpoint, read_table, tokenizer_file
+from starloom.llm.corpus import read_table, settled, tokenizer_file
 from starloom.llm.decontamination import drop_contaminated
 from starloom.llm.exact_dedup import drop_exact_duplicates
 from starloom.llm.minhash import Similarity
@@ -53,5 +55,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each is written as Parquet, and read back by the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, apply in STAGES:
-        docs = checkpoint(apply(spark, docs, sf_dir)).rows
+        docs = settled(spark, partial(apply, spark, docs, sf_dir))
     return docs
