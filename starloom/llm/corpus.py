@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.sources.scratch import Staged, scratch_folder, scratch_scope, stage
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CHECKPOINT_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -17,6 +18,12 @@ _CHECKPOINT_SETTINGS = {
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Read a table of texts, and give the session small Arrow batches unless it has chosen a size.
+
+    A batch is held several times over, outside the heap, on its way to a Python task.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
