@@ -116,8 +116,9 @@ def benchmark_hits(
     words has none. Returns for each row its ``doc_id``, ``n_words``, the maximal ``spans`` of hit
     words as ``start`` and exclusive ``end``, and the quoted ``item_ids``, sorted as strings.
 
-    Every row is searched, whether its id is null or repeats. Items that repeat an id are listed
-    once, and an item without an id hits words but is not listed.
+    Every row is searched whole, whether its id is null or repeats; a null text has no words. Items
+    that repeat an id are listed once, and an item without an id hits words but is not listed.
+    Other columns are ignored, no items give no hits, and no documents give no rows.
 
     Documents are not shuffled. The search tables go to every task, so they cover at most
     ``portion_bytes`` of items, or one item, and take about 70 times that in memory. A larger

@@ -151,6 +151,7 @@ def near_duplicates(
     ``component_id``, and whether that is its own as ``kept``. Every link is confirmed on the full
     sets. A text without words is linked with nothing. So is a row without an id: it is kept, and
     has no component. Rows that repeat an id share its component and are kept or not together.
+    A null text is empty, a long one counts whole, other columns are ignored, and no rows give none.
 
     ``block_seats`` bounds a task's memory and does not change the result.
     """

@@ -50,7 +50,8 @@ def assign_shards(
     Slots follow a hash of ``shuffle_by``, so each shard is in a repeatable random order. A shard is
     numbered in many cells of that hash, and only the cells' sizes are summed, so neither a large
     shard nor a hot key goes through one task. Rows with equal keys, null too, share a shard, and
-    rows that also tie on ``shuffle_by`` take neighbouring slots in any order.
+    rows that also tie on ``shuffle_by`` take neighbouring slots in any order. All other columns
+    pass through unread, except that a ``shard`` or ``slot`` is replaced. No rows give no rows.
     """
     cell_bits = ceil(_CELLS_PER_TASK * shuffle_partitions(rows) / shards).bit_length()
     lot = F.xxhash64(F.lit("slot"), F.col(shuffle_by).cast("string"))

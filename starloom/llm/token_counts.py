@@ -150,8 +150,10 @@ def count_tokens(documents: DataFrame, model: str | Path) -> DataFrame:
     """Return each row's ``doc_id``, ``n_bytes`` and ``n_tokens``, without a shuffle.
 
     ``model`` is a SentencePiece BPE file with byte fallback; another kind is refused. Counts are
-    those of the library without begin and end tokens, so ``<s>`` in a text is ordinary text. An
-    empty text has no tokens. Every row is counted, whether its id is null or repeats.
+    those of the library without begin and end tokens, so ``<s>`` in a text is ordinary text.
+
+    A null or empty text has no tokens. Every row is counted whole, whether its id is null or
+    repeats. Other columns are ignored, and no rows give no rows.
     """
     content = Path(model).read_bytes()
     probed = MergeTable(content)

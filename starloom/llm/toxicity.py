@@ -54,7 +54,8 @@ def fit_toxicity(
 def toxicity_score(model: SubwordModel, column: str = "text") -> Column:
     """The probability that a whole text is toxic, from that text alone.
 
-    Null, empty and wordless texts all get the model's base rate.
+    Null, empty and wordless texts all get the score of a text without telling words. Equal texts
+    score alike, and no other column is read.
     """
 
     @F.arrow_udf("double")

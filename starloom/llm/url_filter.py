@@ -110,8 +110,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
 
     Returns for each row its ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and, where a
     link decided, the blocked address as ``alias_of``. A URL that is null or has no ``://`` has an
-    empty host and path and no links, and is allowed. Null rules and links are ignored. Every row
-    is judged, whether its id is null or repeats.
+    empty host and path and no links, and is allowed. Null html, rules and links are ignored, as
+    are other columns. Every row is judged, whether its id is null or repeats; no rows give none.
     """
     read = pages.select(
         "page_id",

@@ -112,7 +112,8 @@ def write_archives(
     Of pages with equal payloads of at least ``min_revisit_bytes``, the largest ``page_id`` is a
     response and the others revisit it. A null id is the smallest, a hash of the URL breaks ties,
     and wholly repeated rows get the same record each. Null html is empty, a null URL is left out,
-    and spaces and control characters in a URL are percent-encoded.
+    and spaces and control characters in a URL are percent-encoded. A page of any size is one
+    record, other columns are ignored, and no pages give no files.
 
     The manifest lists ``path``, ``records`` and ``bytes`` of each file, and Spark commits it with
     the job. A lost task's files are not in it, so read the folder through ``list_archives``.
