@@ -23,22 +23,27 @@ from starloom.llm.toxicity import drop_toxic
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop what scores 0.5 or more, by a model of the labelled ``documents``."""
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one row per text, that with the largest id; null counts as the empty text."""
     return drop_exact_duplicates(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the least id of each group of near copies, and all rows without words or id."""
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
 def without_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop what repeats ten words in a row of a benchmark item, or all of a shorter one."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pack every row, an empty one as a lone end token, into sequences of 1,024 tokens."""
     return piece_layout(pack(docs, tokenizer_file(PACKING_TOKENIZER)), "ids")
 
 
