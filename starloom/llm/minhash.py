@@ -4,7 +4,9 @@ A signature keeps one byte of each minimum (Li and König, "b-Bit Minwise Hashin
 is BayesLSH-Lite (Satuluri and Parthasarathy, "Bayesian Locality Sensitive Hashing", 2012).
 """
 
+from collections import defaultdict
 from dataclasses import dataclass
+from itertools import count
 from math import ceil, lgamma, log
 
 import numpy as np
@@ -83,10 +85,6 @@ class Similarity:
         width = min(self.shingle_words, len(words))
         return set(map(b" ".join, zip(*(words[at:] for at in range(width)))))
 
-    def links(self, one: set[bytes], other: set[bytes]) -> bool:
-        shared = len(one & other)
-        return shared > 0 and 100 * shared >= self.percent * (len(one) + len(other) - shared)
-
     def sketch(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Return each text's number of shingles and its signature."""
         factors = scramble(np.arange(1, self.hashes + 1, dtype=np.uint64)).astype(np.uint32) | 1
@@ -125,3 +123,27 @@ def surviving(
         alive = matches >= fewest
         candidates, matches = candidates[alive], matches[alive]
     return candidates[np.argsort(-matches, kind="stable")]
+
+
+class ShingleSets:
+    """The full shingle sets of some texts that have words, each built when it is first needed."""
+
+    def __init__(self, texts: list[bytes], similarity: Similarity):
+        self._texts, self._similarity = texts, similarity
+        self._numbers: dict[bytes, int] = defaultdict(count().__next__)
+        self._sets: dict[int, np.ndarray] = {}
+
+    def _set_of(self, row: int) -> np.ndarray:
+        if row not in self._sets:
+            shingles = self._similarity.shingles(self._texts[row])
+            self._sets[row] = np.fromiter(map(self._numbers.__getitem__, shingles), np.int64)
+        return self._sets[row]
+
+    def linked(self, row: int, others: np.ndarray) -> np.ndarray:
+        """Return those of some other rows that really are similar enough to one."""
+        own, theirs = self._set_of(row), list(map(self._set_of, others.tolist()))
+        is_own = np.zeros(len(self._numbers), bool)
+        is_own[own] = True
+        sizes = np.array(list(map(len, theirs)))
+        shared = np.add.reduceat(is_own[np.concatenate(theirs)], offsets_of(sizes)[:-1], dtype=int)
+        return others[100 * shared >= self._similarity.percent * (len(own) + sizes - shared)]

@@ -1,14 +1,14 @@
 """Groups of near copies: banded MinHash, sequential Bayesian pruning, then exact comparison.
 
 Candidate pairs are never listed. Documents that share buckets are seated in tiles of bounded size,
-and a tile returns only the links that join groups not yet joined there. A first pass seats each
+and a tile returns only which of its groups the verified links unite. A first pass seats each
 bucket's members with its least one, which unites a large family of copies at linear cost. A second
 pass then lets every member still outside its bucket's largest group meet all the others, so that
 no bucket is capped and no candidate is passed over.
 """
 
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import binary_array, flat_bytes, run_starts, slices, whole_groups
 from starloom.llm.corpus import checkpoint, settled, text_bytes, text_digest
-from starloom.llm.minhash import Similarity, surviving
+from starloom.llm.minhash import ShingleSets, Similarity, surviving
 from starloom.operators.components import connected_components, links_by_shared_key
 from starloom.operators.joins import salted_lookup, with_group_totals
 from starloom.operators.rows import spread
@@ -66,22 +66,26 @@ def _in_blocks(members: DataFrame, block_seats: int) -> DataFrame:
     return checkpoint(sized.selectExpr("arena", "node", "group", "probing", "resting", block)).rows
 
 
-def _joining_links(tile: pa.Table, similarity: Similarity, bounds: list) -> Iterator[list[int]]:
-    """Yield verified links until no candidate pair of the tile could join two more groups."""
-    nodes, groups = tile["node"].to_numpy(), tile["group"].to_numpy().copy()
+def _mergers(tile: pa.Table, similarity: Similarity, bounds: list) -> np.ndarray:
+    """Verify each candidate pair that could join two groups; pair each group with its new least."""
+    before = tile["group"].to_numpy()
+    groups = before.copy()
     signatures = flat_bytes(tile["signature"].combine_chunks())[0].reshape(len(tile), -1)
     padded = np.zeros((len(tile), similarity.bands, 8), np.uint8)
     padded[:, :, : similarity.band_size] = signatures.reshape(len(tile), similarity.bands, -1)
     bands = padded.view(np.uint64)[:, :, 0]
-    shingles = cache(lambda row: similarity.shingles(tile["text"][row].as_py()))
+    sets = ShingleSets(tile["text"].to_pylist(), similarity)
 
     for row in range(1, len(tile)):
         apart = np.flatnonzero(groups[:row] != groups[row])
         candidates = apart[(bands[apart] == bands[row]).any(axis=1)]
-        for other in surviving(signatures, row, candidates, bounds).tolist():
-            if groups[other] != groups[row] and similarity.links(shingles(row), shingles(other)):
-                groups[groups == groups[other]] = groups[row]
-                yield [nodes[row], nodes[other]]
+        survivors = surviving(signatures, row, candidates, bounds)
+        # The likeliest survivor mostly brings the row into the group of all the others.
+        for turn in (survivors[:1], survivors[1:]):
+            if len(others := turn[groups[turn] != groups[row]]):
+                united = groups[np.append(sets.linked(row, others), row)]
+                groups[(groups[:, None] == united).any(axis=1)] = united.min()
+    return np.column_stack((before, groups))[before != groups]
 
 
 def _verified_links(blocks: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -91,8 +95,7 @@ def _verified_links(blocks: DataFrame, texts: DataFrame, similarity: Similarity)
     def verify(batches: Batches) -> Batches:
         for table in whole_groups(batches, "tile"):
             edges = pairwise([*run_starts(table["tile"].to_numpy()), len(table)])
-            tiles = (_joining_links(table[begin:end], similarity, bounds) for begin, end in edges)
-            links = np.array([link for tile in tiles for link in tile], np.int64).reshape(-1, 2)
+            links = np.vstack([_mergers(table[a:b], similarity, bounds) for a, b in edges])
             yield pa.record_batch({"node": links[:, 0], "root": links[:, 1]})
 
     partners = F.expr("sequence(0, if(block < probing, probing + resting, probing) - 1)")
