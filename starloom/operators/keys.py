@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.rows import shuffle_partitions, spread
+from starloom.operators.rows import shuffle_partitions
 from starloom.sources.scratch import Staged, stage
 
 # ``monotonically_increasing_id`` keeps a row's position in the lower 33 bits, its task above.
 _POSITION_BITS = 33
-_BLOCKS_PER_TASK = 16
+_BLOCKS_PER_TASK = 4
 
 
 def highest_key(rows: DataFrame, key: str) -> int:
@@ -59,25 +59,38 @@ def number_rows(
 
 
 def reserve_keys(
-    staged: DataFrame, key: str, after: int, span: str, unique_by: Sequence[str]
+    staged: DataFrame,
+    key: str,
+    after: int,
+    span: str,
+    unique_by: Sequence[str],
+    part: Column | None = None,
 ) -> DataFrame:
     """Give each row the first ``key`` of a range of ``span`` keys, from ``after + 1`` without gaps.
 
     Rows that are about to multiply can so be numbered while they are few, and their copies be
     written just once. The ranges depend only on the rows, so a retried task finds the same ones.
+    Each task gets a like share of the keys, and few values of ``part``, so it writes few files.
     """
-    blocks = _BLOCKS_PER_TASK * shuffle_partitions(staged)
-    placed = staged.withColumn("_block", F.pmod(F.xxhash64(*unique_by), blocks))
-    in_block = Window.partitionBy("_block").orderBy(*unique_by)
+    tasks = shuffle_partitions(staged)
+    blocks = _BLOCKS_PER_TASK * tasks
+    block = F.pmod(F.xxhash64(*unique_by), blocks)
+    placed = staged.withColumn("_block", block if part is None else part * blocks + block)
+    in_block = Window.partitionBy("_task", "_block").orderBy(*unique_by)
     through = F.sum(span).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
     first = F.col("_block_start") + through - F.col(span) + (after + 1)
-    started = spread(_with_block_starts(placed, F.col(span)), "_block")
-    return started.withColumn(key, first).drop("_block", "_block_start")
+    task = F.expr(f"CAST({tasks} * (_block_start / _all_blocks) AS int)")
+    started = _with_block_starts(placed, F.col(span)).withColumn("_task", task)
+    return started.repartitionById(tasks, "_task").select(*staged.columns, first.alias(key))
 
 
 def _with_block_starts(rows: DataFrame, size: Column) -> DataFrame:
-    """Add the summed sizes of all earlier blocks. There are a few blocks per task, at most."""
+    """Add the sizes of the earlier blocks and of all. Blocks grow with the tasks, not the rows."""
     totals = rows.groupBy("_block").agg(F.sum(size).alias("size"))
-    start = F.sum("size").over(Window.partitionBy(F.col("_block") < 0).orderBy("_block"))
-    starts = totals.select("_block", (start - F.col("size")).alias("_block_start"))
+    # This is one group. The totals are few, and a window without any key would log a warning.
+    whole = Window.partitionBy(F.col("size") < 0)
+    start = F.sum("size").over(whole.orderBy("_block")) - F.col("size")
+    starts = totals.select(
+        "_block", start.alias("_block_start"), F.sum("size").over(whole).alias("_all_blocks")
+    )
     return rows.join(F.broadcast(starts), "_block")

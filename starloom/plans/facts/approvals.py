@@ -97,7 +97,8 @@ def _append(decided: Staged, warehouse: Warehouse, only_new: bool = False, **fig
     rows = _dated(decided)
     if only_new:
         rows = stage(not_loaded(rows, table, ["mahasiswa_id", DECISION_DAY_KEY])).rows
-    rows = reserve_keys(rows, key, table.highest(), "copies", ["frs_id", "dosen_wali_id"])
+    grain = ["frs_id", "dosen_wali_id"]
+    rows = reserve_keys(rows, key, table.highest(), "copies", grain, table.spec.part())
     return report(
         table,
         **figures,
