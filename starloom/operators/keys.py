@@ -50,12 +50,22 @@ def number_rows(
         _last_slot=F.max("_slot"),
         **metrics,
     )
-    index = F.col("_slot")
     if measured.pop("_last_slot") not in (None, size - 1):
-        by_task = staged.withColumn("_block", F.shiftright(index, _POSITION_BITS))
-        staged = _with_block_starts(by_task, F.lit(1))
-        index = F.col("_block_start") + index.bitwiseAND((1 << _POSITION_BITS) - 1)
-    return Staged(staged.select((index + after + 1).alias(key), *rows.columns), size, measured)
+        staged = _gaps_closed(staged, F.lit(1))
+    numbered = staged.select((F.col("_slot") + after + 1).alias(key), *rows.columns)
+    return Staged(numbered, size, measured)
+
+
+def number_spans(rows: DataFrame, key: str, after: int, span: str) -> DataFrame:
+    """Stage rows, and give each the first ``key`` of ``span`` consecutive ones, without a shuffle.
+
+    Each task counts through the keys of its own rows, so vast spans need ``reserve_keys``.
+    """
+    each_key = f"posexplode(array_repeat(0, CAST({span} AS int))) AS (_nth, _zero)"
+    slotted = rows.selectExpr("*", each_key).withColumn("_slot", F.monotonically_increasing_id())
+    staged = stage(slotted.where("_nth = 0").drop("_nth", "_zero")).rows
+    first = F.col("_slot") + after + 1
+    return _gaps_closed(staged, F.col(span)).select(first.alias(key), *rows.columns)
 
 
 def reserve_keys(
@@ -76,7 +86,7 @@ def reserve_keys(
     blocks = _BLOCKS_PER_TASK * tasks
     block = F.pmod(F.xxhash64(*unique_by), blocks)
     placed = staged.withColumn("_block", block if part is None else part * blocks + block)
-    in_block = Window.partitionBy("_task", "_block").orderBy(*unique_by)
+    in_block = Window.partitionBy("_block", "_task").orderBy(*unique_by)
     through = F.sum(span).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
     first = F.col("_block_start") + through - F.col(span) + (after + 1)
     task = F.expr(f"CAST({tasks} * (_block_start / _all_blocks) AS int)")
@@ -84,6 +94,14 @@ def reserve_keys(
     return started.repartitionById(tasks, "_task").select(*staged.columns, first.alias(key))
 
 
+def _gaps_closed(staged: DataFrame, size: Column) -> DataFrame:
+    """Move each task's slots up to those of the task before."""
+    slot = F.col("_slot")
+    by_task = staged.withColumn("_block", F.shiftright(slot, _POSITION_BITS))
+    position = slot.bitwiseAND((1 << _POSITION_BITS) - 1)
+    return _with_block_starts(by_task, size).withColumn("_slot", F.col("_block_start") + position)
+
+
 def _with_block_starts(rows: DataFrame, size: Column) -> DataFrame:
     """Add the sizes of the earlier blocks and of all. Blocks grow with the tasks, not the rows."""
     totals = rows.groupBy("_block").agg(F.sum(size).alias("size"))

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from starloom.operators import pairs, scd
 from starloom.operators.components import connected_components
 from starloom.operators.joins import lookup, not_stored, with_keys, without_keys
-from starloom.operators.keys import has_unique_keys, highest_key, number_rows, reserve_keys
+from starloom.operators.keys import (
+    has_unique_keys,
+    highest_key,
+    number_rows,
+    number_spans,
+    reserve_keys,
+)
 from starloom.operators.measures import pooled_prior_mean, prior_mean, with_rank
 from starloom.operators.quality import reconcile
 from starloom.operators.rows import first_per_key, latest_per_key, repeat_rows
@@ -62,6 +68,12 @@ def test_reserved_keys_number_all_copies_alike_on_every_attempt(spark):
     assert sorted(key for _, key in first) == list(range(11, 11 + 750 - 4 + 5000))
 
 
+def test_spans_of_keys_follow_each_other_across_tasks(spark):
+    rows = spark.range(0, 300, 1, 7).selectExpr("id % 4 + 1 AS copies")
+    copies = repeat_rows(number_spans(rows, "key", 10, "copies"), key="key")
+    assert rows_of(copies) == [(key,) for key in range(11, 11 + 750)]
+
+
 def test_numbering_no_rows(spark):
     numbered = number_rows(frame(spark, [], value="int"), "key", order_by=["value"])
     assert (numbered.size, rows_of(numbered.rows), highest_key(numbered.rows, "key")) == (0, [], 0)
