@@ -36,10 +36,10 @@ class DigestIndex:
 
     def __init__(self, spark: SparkSession, folder: str | None = None, buckets: int | None = None):
         root = Folder(spark, folder) if folder else scratch_folder(spark, "digests")
-        stored = [name.removeprefix(_LAYOUT) for name in root.children() if name.startswith(_LAYOUT)]
+        stored = [name for name in root.children() if name.startswith(_LAYOUT)]
         wanted = buckets or spark.conf.get("spark.sql.shuffle.partitions")
         self.spark = spark
-        self.buckets = int(stored[0] if stored else wanted)
+        self.buckets = int(stored[0].removeprefix(_LAYOUT) if stored else wanted)
         file_system, path = (root / f"{_LAYOUT}{self.buckets}").resolve()
         file_system.mkdirs(path)
         self.location = file_system.makeQualified(path).toString()
@@ -64,11 +64,15 @@ class DigestIndex:
             return self.spark.table(name).select("digest", "keep_id")
 
     def _merge(self, digests: DataFrame, how: str) -> DataFrame:
-        """Fold a delivery to one row per text, and sort-merge that with the index."""
+        """Fold a delivery to one row per text, and sort-merge that with the index.
+
+        The folded rows are stored first. Otherwise the optimiser moves the join with a small index
+        below the fold, where all copies of a text meet in one task.
+        """
         texts = digests.groupBy("digest").agg(
             F.max(F.struct("doc_id", "row")).alias("last"), F.count("*").alias("group_size")
         )
-        bucketed = texts.repartition(self.buckets, "digest")
+        bucketed = checkpoint(texts).rows.repartition(self.buckets, "digest")
         return bucketed.join(self.read().hint("merge"), "digest", how)
 
     def unseen(self, digests: DataFrame) -> DataFrame:
@@ -76,7 +80,7 @@ class DigestIndex:
         return self._merge(digests, "left_anti").selectExpr("digest", "last.doc_id AS keep_id")
 
     def admit(self, digests: DataFrame) -> int:
-        """Append the unseen texts and return their number. Repeat the call to finish a failed one."""
+        """Append the unseen texts and return their number. A failed call can be repeated."""
         added = Observation()
         unseen = self.unseen(digests).observe(added, F.count("*").alias("texts"))
         with self._as_table() as name:
@@ -96,6 +100,7 @@ def exact_duplicates(documents: DataFrame, index: DigestIndex | None = None) ->
     Texts are equal if their bytes are; null equals empty. A text that the index knows stays with
     its holder. Otherwise the largest ``doc_id`` takes it, null being the smallest, and of rows
     that repeat that id exactly one is kept. Sending a delivery again gives the same result.
+    Texts of any length are hashed whole, other columns are ignored, and no rows give no rows.
 
     Returns for each row its ``doc_id``, the holder as ``keep_id``, the delivery's number of rows
     with that text as ``group_size``, ``kept``, and the SHA-256 ``digest``.
