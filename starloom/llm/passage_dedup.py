@@ -182,8 +182,9 @@ def _originals(batches: Batches, window: int, shard_bytes: int) -> Batches:
 
 def _repeated_spans(suspects: np.ndarray, originals: np.ndarray, window: int) -> np.ndarray:
     """Return the bytes under windows that are suspect and not original. All three hold ranges."""
-    starts = np.sort(np.concatenate((suspects[::2], originals[1::2])))
-    ends = np.sort(np.concatenate((suspects[1::2], originals[::2])))
+    starts, ends = merged_ranges(suspects[::2], suspects[1::2])
+    starts = np.sort(np.concatenate((starts, originals[1::2])))
+    ends = np.sort(np.concatenate((ends, originals[::2])))
     return np.column_stack(merged_ranges(starts[ends > starts], ends[ends > starts] + window - 1))
 
 

@@ -91,7 +91,7 @@ def test_crowded_anchors_are_split_without_loss(spark, window):
 
 
 def test_repeated_and_null_ids(spark):
-    one, other = prose(1, 40), prose(2, 40)
+    one, other = prose(1, 40), prose(2, 20_000)
     rows = [(None, one), (1, one), (2, other), (2, other), (3, other), (3, "short")]
     kept = sorted((doc_id or 0, text) for doc_id, text, _ in removed(spark, rows))
     twice = [(2, other.encode())] * 2
