@@ -29,7 +29,7 @@ from starloom.llm.arrays import (
     true_runs,
     whole_groups,
 )
-from starloom.llm.corpus import checkpoint, text_bytes
+from starloom.llm.corpus import checkpoint, settled, text_bytes
 from starloom.llm.suffix_array import permuted_common_prefixes, suffix_array
 from starloom.operators.joins import salted_lookup
 from starloom.operators.rows import spread, stack
@@ -39,6 +39,8 @@ Batches = Iterator[pa.RecordBatch]
 # Gram lengths as shares of the window. Short grams make long stretches; each longer one splits
 # the anchors that are still crowded, and under the last only equal windows share an anchor.
 GRAM_SHARES = (0.32, 0.64, 0.88, 1.0)
+# Up to this many crowded anchors, of 16 bytes each, are broadcast.
+BROADCAST_ANCHORS = 1 << 20
 
 _DOCUMENT = ["id", "variant"]
 _PLACE = [*_DOCUMENT, "start"]
@@ -117,19 +119,22 @@ def _split_crowded(
     stretches: DataFrame, window: int, grams: list[int], shard_bytes: int
 ) -> DataFrame:
     """Cut anew, by ever longer grams, the stretches of anchors that would overfill a shard."""
-    settled = []
+    roomy = []
     for gram in grams:
         sizes = stretches.groupBy("anchor").agg(F.sum(F.length("text")).alias("size"))
         crowded = checkpoint(sizes.where(F.col("size") > shard_bytes))
         if not crowded.size:
             break
-        marked = checkpoint(salted_lookup(stretches, crowded.rows, ["anchor"], _PLACE)).rows
-        settled.append(marked.where("size IS NULL").drop("size"))
+        if crowded.size <= BROADCAST_ANCHORS:
+            marked = stretches.join(F.broadcast(crowded.rows), "anchor", "left")
+        else:
+            marked = checkpoint(salted_lookup(stretches, crowded.rows, ["anchor"], _PLACE)).rows
+        roomy.append(marked.where("size IS NULL").drop("size"))
         finer = marked.where("size IS NOT NULL").mapInArrow(
             partial(_recut, window=window, gram=gram), f"{_STRETCH_SCHEMA}, text binary"
         )
         stretches = _earliest_copies(finer)
-    return stack([*settled, stretches])
+    return stack([*roomy, stretches])
 
 
 def _first_occurrences(shard: pa.Table, window: int) -> pa.RecordBatch:
@@ -180,6 +185,30 @@ def _originals(batches: Batches, window: int, shard_bytes: int) -> Batches:
         yield _first_occurrences(waiting, window)
 
 
+def _window_ranges(texts: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+    """List each document's ``suspects``, and the ``originals`` among them, as window ranges."""
+    first_gram, *later_grams = sorted({max(1, round(window * share)) for share in GRAM_SHARES})
+    suspects = checkpoint(_suspects(texts, window, first_gram)).rows
+
+    listed = texts.join(suspects, _DOCUMENT).select(*_DOCUMENT, "text", F.inline("suspects"))
+    content = F.substring("text", F.col("start") + 1, F.col("windows") + window - 1)
+    cut_out = listed.withColumn("text", content).drop("windows")
+    stretches = _earliest_copies(checkpoint(cut_out).rows)
+    stretches = _split_crowded(stretches, window, later_grams, shard_bytes)
+
+    search = partial(_originals, window=window, shard_bytes=shard_bytes)
+    by_anchor = spread(stretches, "anchor").sortWithinPartitions("anchor")
+    runs = by_anchor.mapInArrow(search, _RUN_SCHEMA)
+    gathered = F.flatten(F.collect_list(F.expr("array(start, start + windows)")))
+    originals = runs.repartition(*_DOCUMENT).groupBy(*_DOCUMENT).agg(gathered.alias("originals"))
+
+    return suspects.join(originals, _DOCUMENT, "left").selectExpr(
+        *_DOCUMENT,
+        "flatten(transform(suspects, s -> array(s.start, s.start + s.windows))) AS suspects",
+        "coalesce(originals, array()) AS originals",
+    )
+
+
 def _repeated_spans(suspects: np.ndarray, originals: np.ndarray, window: int) -> np.ndarray:
     """Return the bytes under windows that are suspect and not original. All three hold ranges."""
     starts, ends = merged_ranges(suspects[::2], suspects[1::2])
@@ -220,32 +249,16 @@ def remove_repeated_passages(
     can fall inside a character, so use ``make_valid_utf8`` to read ``kept`` as text.
 
     A null id is the smallest. Rows with the same id and text are one document, and each gets its
-    result; different texts under one id are ordered by a hash. ``shard_bytes`` is the size that
-    suffix arrays aim at. It bounds a task's memory and does not change the result.
+    result; different texts under one id are ordered by a hash. A null text is empty, a long one is
+    searched whole, other columns are ignored, and no rows give no rows.
+
+    ``shard_bytes`` is the size that suffix arrays aim at. It does not change the result.
     """
     if min_bytes < 1:
         raise ValueError(f"min_bytes must be positive: {min_bytes}")
-    first_gram, *later_grams = sorted({max(1, round(min_bytes * share)) for share in GRAM_SHARES})
     texts = _keyed(documents)
-    suspects = checkpoint(_suspects(texts, min_bytes, first_gram)).rows
-
-    listed = texts.join(suspects, _DOCUMENT).select(*_DOCUMENT, "text", F.inline("suspects"))
-    content = F.substring("text", F.col("start") + 1, F.col("windows") + min_bytes - 1)
-    stretches = _earliest_copies(listed.withColumn("text", content))
-    stretches = _split_crowded(stretches, min_bytes, later_grams, shard_bytes)
-
-    search = partial(_originals, window=min_bytes, shard_bytes=shard_bytes)
-    by_anchor = spread(stretches, "anchor").sortWithinPartitions("anchor")
-    runs = by_anchor.mapInArrow(search, _RUN_SCHEMA)
-    gathered = F.flatten(F.collect_list(F.expr("array(start, start + windows)")))
-    originals = runs.repartition(*_DOCUMENT).groupBy(*_DOCUMENT).agg(gathered.alias("originals"))
-
-    ranges = suspects.join(originals, _DOCUMENT, "left").selectExpr(
-        *_DOCUMENT,
-        "flatten(transform(suspects, s -> array(s.start, s.start + s.windows))) AS suspects",
-        "coalesce(originals, array()) AS originals",
-    )
-    return texts.join(checkpoint(ranges).rows, _DOCUMENT, "left").mapInArrow(
+    ranges = settled(documents.sparkSession, partial(_window_ranges, texts, min_bytes, shard_bytes))
+    return texts.join(ranges, _DOCUMENT, "left").mapInArrow(
         partial(_cut_out, window=min_bytes),
         "doc_id bigint, kept binary, removed array<struct<start: bigint, end: bigint>>",
     )

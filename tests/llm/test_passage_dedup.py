@@ -81,8 +81,9 @@ def test_copies_overlaps_and_odd_texts(spark):
     assert removed(spark, rows) == list(brute_force(rows, 100))
 
 
-@pytest.mark.parametrize("window", [1, 9, 100])
-def test_crowded_anchors_are_split_without_loss(spark, window):
+@pytest.mark.parametrize(("window", "broadcast"), [(1, 100), (9, 0), (100, 100)])
+def test_crowded_anchors_are_split_without_loss(spark, monkeypatch, window, broadcast):
+    monkeypatch.setattr("starloom.llm.passage_dedup.BROADCAST_ANCHORS", broadcast)
     line = prose("line", 11)
     texts = [f"{prose(n % 70, 12)} {line} {prose(n % 50, 2)} {prose(n, 12)}" for n in range(120)]
     rows = list(enumerate(texts))
