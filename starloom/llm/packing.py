@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starloom.llm.arrays import binary_array, offsets_of, ragged_range, slices
 from starloom.llm.corpus import decodable_text
 from starloom.llm.token_ids import TokenEncoder
+from starloom.operators.rows import shuffle_partitions
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -99,8 +100,8 @@ def _place(batches: Batches, window: int, pools: int) -> Batches:
                 current, windows = pool, BestFit(window)
             number, offset = windows.place(length)
             placed[:, row] = number * pools + pool, offset
-        numbered = batch.drop_columns("pool").append_column("sequence_id", pa.array(placed[0]))
-        yield numbered.append_column("offset", pa.array(placed[1]))
+        kept = {name: batch[name] for name in batch.drop_columns(["lot", "pool"]).column_names}
+        yield pa.record_batch({**kept, "sequence_id": placed[0], "offset": placed[1]})
 
 
 def pack(
@@ -117,20 +118,24 @@ def pack(
     little-endian 32-bit numbers, its ``sequence_id``, and its gapless ``offset`` there.
 
     Pieces are hashed into one pool per ``pool_documents`` rows, and pools are packed side by side,
-    so no source or group of copies can crowd a task. An empty text is a piece of the end id alone.
-    Every row is packed, whether its id is null or repeats. Ties are broken by hash, so the result
-    does not depend on the order or partitioning of the input.
+    so no source or group of copies can crowd a task. Ties are broken by hash, so the result does
+    not depend on the order or partitioning of the input.
+
+    A null or empty text is a piece of the end id alone. Every row is packed whole, whether its id
+    is null or repeats. Other columns are ignored, and no rows give no pieces.
     """
     if window < 1:
         raise ValueError(f"window must be positive: {window}")
     tokenizer_json = Path(tokenizer).read_text(encoding="utf-8")
-    texts = documents.select(F.col("doc_id").cast("bigint"), decodable_text()).toDF("doc_id", "text")
+    texts = documents.select(F.col("doc_id").cast("bigint"), decodable_text().alias("text"))
     pools = max(1, ceil(texts.count() / pool_documents))
 
     cut = partial(_cut, tokenizer_json=tokenizer_json, window=window, end_id=end_id)
-    lot = F.xxhash64(F.coalesce("doc_id", F.xxhash64("ids")), "start", "doc_tokens")
-    pooled = texts.mapInArrow(cut, _PIECE_SCHEMA).withColumn("pool", F.pmod(lot, pools))
-    in_turn = pooled.repartition("pool").sortWithinPartitions("pool", F.desc("length"), lot, "ids")
+    pieces = texts.mapInArrow(cut, _PIECE_SCHEMA)
+    drawn = pieces.withColumn("lot", F.xxhash64(*pieces.columns))
+    pooled = drawn.withColumn("pool", F.pmod("lot", pools).cast("int"))
+    dealt = pooled.repartitionById(min(pools, shuffle_partitions(pooled)), "pool")
+    in_turn = dealt.sortWithinPartitions("pool", F.desc("length"), "lot")
     return in_turn.mapInArrow(
         partial(_place, window=window, pools=pools),
         f"{_PIECE_SCHEMA}, sequence_id bigint, offset bigint",
