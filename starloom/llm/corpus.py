@@ -54,6 +54,12 @@ def text_digest(column: str = "text") -> Column:
     return F.unhex(F.sha2(text_bytes(column), 256))
 
 
+def document_key() -> Column:
+    """A row's id and digest: never null, equal on every reading, and spread by copies' ids."""
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    return F.struct(doc_id, text_digest().alias("digest")).alias("key")
+
+
 @contextmanager
 def _checkpoint_settings(spark: SparkSession) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in _CHECKPOINT_SETTINGS}

@@ -6,12 +6,13 @@ from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import merged_ranges, offsets_of, row_of, slices
-from starloom.llm.corpus import checkpoint, text_bytes
+from starloom.llm.corpus import checkpoint, document_key, text_bytes
 from starloom.llm.wu_manber import WuManber
+from starloom.operators.rows import stack
 
 Item = tuple[str | None, bytes]
 
@@ -46,8 +47,8 @@ class Quotes:
                     self._items_of[_spaced(words[start : start + window])].append(item_id)
         self._matcher = WuManber(self._items_of)
 
-    def hits(self, texts: list[bytes], earlier: list[dict | None]) -> pa.StructArray:
-        """Search texts, and add the finds to what ``earlier`` searches have found in them."""
+    def hits(self, texts: list[bytes]) -> pa.StructArray:
+        """Return each text's number of words, its spans of hit words and the items it quotes."""
         n_words, spelled = zip(*((len(words), _spaced(words)) for words in map(_words, texts)))
         offsets = offsets_of([len(text) + len(_BORDER) for text in spelled])
         found = list(self._matcher.search(_BORDER.join(spelled)))
@@ -55,16 +56,14 @@ class Quotes:
         for row, occurrence in zip(row_of(offsets, [start for start, _ in found]).tolist(), found):
             by_row[row].append(occurrence)
 
-        spans = [[tuple(s.values()) for s in hits["spans"]] if hits else [] for hits in earlier]
-        item_ids = [hits["item_ids"] if hits else [] for hits in earlier]
+        spans, item_ids = [[]] * len(texts), [[]] * len(texts)
         for row, occurrences in by_row.items():
             starts, windows = zip(*occurrences)
             spaces = np.flatnonzero(np.frombuffer(spelled[row], np.uint8) == 0x20) + offsets[row]
             ranges = np.column_stack((starts, np.add(starts, list(map(len, windows))) - 1))
-            ranges = np.vstack((spaces.searchsorted(ranges), *spans[row]))
-            spans[row] = list(zip(*merged_ranges(*ranges.T)))
+            spans[row] = list(zip(*merged_ranges(*spaces.searchsorted(ranges).T)))
             quoted = {item for window in set(windows) for item in self._items_of[window]}
-            item_ids[row] = sorted(quoted.union(item_ids[row]) - {None})
+            item_ids[row] = sorted(quoted - {None})
         columns = [
             pa.array(n_words, pa.int64()),
             pa.array(spans, pa.list_(_SPAN)),
@@ -86,24 +85,46 @@ def _portions(benchmark: DataFrame, max_bytes: int) -> Iterator[list[Item]]:
     yield portion
 
 
-def _searched(rows: DataFrame, quotes: Quotes) -> DataFrame:
+def _hits_of(quotes: Quotes) -> Column:
     @F.arrow_udf(_HITS_SCHEMA)
-    def search(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        parts = ((texts[part].to_pylist(), earlier[part].to_pylist()) for part in slices(texts))
-        return pa.concat_arrays([quotes.hits(*part) for part in parts])
+    def search(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([quotes.hits(texts[part].to_pylist()) for part in slices(texts)])
 
-    return rows.withColumn("hits", search(text_bytes("row.text"), "hits"))
+    return search(text_bytes()).alias("hits")
 
 
-def _with_hits(
+def _searches(
     documents: DataFrame, benchmark: DataFrame, window: int, max_bytes: int
-) -> DataFrame:
+) -> tuple[list[DataFrame], Column]:
+    """Store the ``key`` and ``hits`` of what each portion finds; return the last one's search."""
     if window < 1:
         raise ValueError(f"window must be positive: {window}")
-    rows = documents.selectExpr("struct(*) AS row", f"CAST(NULL AS {_HITS_SCHEMA}) AS hits")
-    for number, items in enumerate(_portions(benchmark, max_bytes)):
-        rows = _searched(checkpoint(rows).rows if number else rows, Quotes(items, window))
-    return rows
+    searches = (_hits_of(Quotes(items, window)) for items in _portions(benchmark, max_bytes))
+    finds, hits = [], next(searches)
+    for following in searches:
+        found = documents.select(document_key(), hits).where(F.size("hits.spans") > 0)
+        finds.append(checkpoint(found.distinct()).rows)
+        hits = following
+    return finds, hits
+
+
+def _with_finds(searched: DataFrame, finds: DataFrame) -> DataFrame:
+    """Unite each row's ``spans`` and ``item_ids`` with those that other portions found in it."""
+    gathered = finds.groupBy("key").agg(F.collect_list("hits").alias("more"))
+
+    def every(name: str) -> Column:
+        return F.concat(name, F.coalesce(F.flatten(f"more.{name}"), F.array()))
+
+    united = searched.join(gathered, "key", "left").withColumns(
+        {
+            "starts": F.sort_array(every("spans")["start"]),
+            "ends": F.sort_array(every("spans")["end"]),
+            "item_ids": F.sort_array(F.array_distinct(every("item_ids"))),
+        }
+    )
+    starts = F.expr("filter(starts, (word, i) -> i = 0 OR word > ends[i - 1])")
+    ends = F.expr("filter(ends, (word, i) -> i + 1 = size(ends) OR word < starts[i + 1])")
+    return united.withColumn("spans", F.arrays_zip(starts.alias("start"), ends.alias("end")))
 
 
 def benchmark_hits(
@@ -120,17 +141,28 @@ def benchmark_hits(
     that repeat an id are listed once, and an item without an id hits words but is not listed.
     Other columns are ignored, no items give no hits, and no documents give no rows.
 
-    Documents are not shuffled. The search tables go to every task, so they cover at most
-    ``portion_bytes`` of items, or one item, and take about 70 times that in memory. A larger
-    benchmark takes one pass over the documents per portion, with the same result.
+    Texts are neither shuffled nor stored. The search tables go to every task, so they cover at
+    most ``portion_bytes`` of items, or one item, and take about 70 times that in memory. A larger
+    benchmark takes one scan of the documents per portion, with the same result.
     """
-    searched = _with_hits(documents.select("doc_id", "text"), benchmark, window, portion_bytes)
-    return searched.select(F.col("row.doc_id").cast("bigint").alias("doc_id"), "hits.*")
+    finds, hits = _searches(documents, benchmark, window, portion_bytes)
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    searched = documents.select(doc_id, document_key(), hits).select("doc_id", "key", "hits.*")
+    if finds:
+        searched = _with_finds(searched, stack(finds))
+    return searched.select("doc_id", "n_words", "spans", "item_ids")
 
 
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, window: int = 10, portion_bytes: int = 2 << 20
 ) -> DataFrame:
-    """Keep, with all their columns, the rows in which ``benchmark_hits`` finds nothing."""
-    searched = _with_hits(documents, benchmark, window, portion_bytes)
-    return searched.where(F.size("hits.spans") == 0).select("row.*")
+    """Keep, with all their columns, the rows in which ``benchmark_hits`` finds nothing.
+
+    With one portion this is a filter. Further portions add one anti-join, however many they are.
+    """
+    finds, hits = _searches(documents, benchmark, window, portion_bytes)
+    rows = documents.select(document_key(), F.struct("*").alias("row"), hits)
+    clean = rows.where(F.size("hits.spans") == 0)
+    if finds:
+        clean = clean.join(stack(finds).select("key"), "key", "left_anti")
+    return clean.select("row.*")

@@ -7,6 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starloom.llm import decontamination
+from starloom.llm.corpus import checkpoint
 from starloom.llm.decontamination import benchmark_hits, drop_contaminated
 from starloom.llm.wu_manber import WuManber
 from tests.llm.corpora import documents, odd_documents, prose
@@ -53,7 +55,7 @@ def quoting_documents():
         prose("nameless", 12),
         prose(4, 20_000) + " " + ITEM,
     ]
-    return odd_documents() + list(enumerate(texts, 100))
+    return odd_documents() + list(enumerate(texts, 100)) + [(None, ITEM), (None, ITEM), (4, ITEM)]
 
 
 @settings(deadline=None, max_examples=200)
@@ -78,9 +80,28 @@ def test_hits_are_those_of_brute_force(spark, portion_bytes):
     ) == Counter((doc_id, *brute_force(text)) for doc_id, text in rows)
 
 
-def test_only_quoting_rows_are_dropped(spark):
+@pytest.mark.parametrize("portion_bytes", [1 << 20, 300])
+def test_only_quoting_rows_are_dropped(spark, portion_bytes):
     rows, benchmark = quoting_documents(), frame(spark, ITEMS, item_id="bigint", text="string")
     clean = documents(spark, [row for row in rows if not brute_force(row[1])[1]])
-    assert rows_of(drop_contaminated(documents(spark, rows), benchmark)) == rows_of(clean)
+    kept = drop_contaminated(documents(spark, rows), benchmark, portion_bytes=portion_bytes)
+    assert rows_of(kept) == rows_of(clean)
     assert drop_contaminated(documents(spark, rows), benchmark.limit(0)).count() == len(rows)
-    assert rows_of(benchmark_hits(documents(spark, []), benchmark)) == []
+    assert rows_of(benchmark_hits(documents(spark, []), benchmark, 10, portion_bytes)) == []
+
+
+def test_spans_of_different_portions_unite_and_no_text_is_stored(spark, monkeypatch):
+    stored = []
+
+    def recorded(rows):
+        stored.append(checkpoint(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "checkpoint", recorded)
+    items = [(1, "b c"), (2, "c d"), (3, "e"), (4, "g")]
+    benchmark = frame(spark, items, item_id="bigint", text="string")
+    rows = documents(spark, [(1, "a b c d e f g"), (2, "x y")])
+    quoting, clean = sorted(benchmark_hits(rows, benchmark, portion_bytes=1).collect())
+    assert [(span.start, span.end) for span in quoting.spans] == [(1, 5), (6, 7)]
+    assert (quoting.item_ids, clean) == (["1", "2", "3", "4"], (2, 2, [], []))
+    assert [(found.size, found.rows.columns) for found in stored] == [(1, ["key", "hits"])] * 3
