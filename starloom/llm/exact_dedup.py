@@ -7,12 +7,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.corpus import checkpoint, text_digest
+from starloom.llm.corpus import checkpoint, document_key, text_digest
 from starloom.operators.joins import salted_lookup
 from starloom.sources.files import Folder
 from starloom.sources.scratch import scratch_folder
 
 _LAYOUT = "buckets-"
+_COLUMNS = "digest binary, keep_id bigint"
 
 
 def digests_of(documents: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ class DigestIndex:
         """Name the files in the catalog for a while, since only a table can have buckets."""
         name = f"starloom_digests_{uuid4().hex}"
         self.spark.sql(
-            f"CREATE TABLE {name} (digest binary, keep_id bigint) USING parquet "
+            f"CREATE TABLE {name} ({_COLUMNS}) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS "
             "LOCATION {location}",
             location=self.location,
@@ -87,6 +88,21 @@ class DigestIndex:
             unseen.write.insertInto(name)
         return added.get["texts"]
 
+    def compact_into(self, folder: str, buckets: int | None = None) -> "DigestIndex":
+        """Copy the index to an empty one with a single sorted file per bucket, and return that.
+
+        Every delivery adds a file to each bucket, and an index can outgrow its number of
+        ``buckets``. This one is left as it is, to be expired once its readers have moved.
+        """
+        compacted = DigestIndex(self.spark, folder, buckets or self.buckets)
+        if not compacted.read().isEmpty():
+            raise ValueError(f"{folder} already holds an index")
+        # Read as plain files, or the old buckets would pass for a shuffle that need not be made.
+        rows = self.spark.read.schema(_COLUMNS).parquet(self.location)
+        with compacted._as_table() as name:
+            rows.repartition(compacted.buckets, "digest").write.insertInto(name)
+        return compacted
+
     def verdicts(self, digests: DataFrame) -> DataFrame:
         """Judge rows that have been admitted; ``exact_duplicates`` describes the result."""
         judged = salted_lookup(digests, self._merge(digests, "inner"), ["digest"], ["row"])
@@ -112,12 +128,17 @@ def exact_duplicates(documents: DataFrame, index: DigestIndex | None = None) ->
 
 
 def drop_exact_duplicates(documents: DataFrame, index: DigestIndex | None = None) -> DataFrame:
-    """Keep, with all their columns, the rows that ``exact_duplicates`` keeps."""
-    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
-    kept = exact_duplicates(documents, index).where("kept")
-    keyed = documents.select(
-        F.struct(doc_id, text_digest().alias("digest")).alias("key"), F.struct("*").alias("row")
+    """Keep, with all their columns, the rows that ``exact_duplicates`` keeps.
+
+    The texts meet only the stored keys of the dropped rows, so they are not shuffled while those
+    are few. They are folded first only if some row repeats both its id and its text.
+    """
+    copies = exact_duplicates(documents, index).where("group_size > 1 OR NOT kept")
+    per_key = copies.groupBy(F.struct("doc_id", "digest").alias("key")).agg(
+        F.bool_or("kept").alias("stays"), (F.count("*") > 1).alias("repeats")
     )
-    once = keyed.dropDuplicates(["key"])
-    holders = kept.select(F.struct("doc_id", "digest").alias("key"))
-    return once.join(holders, "key", "left_semi").select("row.*")
+    losing = checkpoint(per_key.where("repeats OR NOT stays"), repeats=F.count_if("repeats"))
+    rows = documents.select(document_key(), F.struct("*").alias("row"))
+    if losing.metrics["repeats"]:
+        rows = rows.dropDuplicates(["key"])
+    return rows.join(losing.rows.where("NOT stays"), "key", "left_anti").select("row.*")

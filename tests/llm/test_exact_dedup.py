@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from starloom.llm.exact_dedup import (
     DigestIndex,
     digests_of,
@@ -57,5 +59,29 @@ def test_the_index_is_merged_in_place(spark):
     assert not re.search(r"Exchange\nInput.*keep_id|Python|Arrow", plan)
 
 
+def test_a_few_copies_are_dropped_without_shuffling_texts(spark, tmp_path):
+    index, folder = DigestIndex(spark), str(tmp_path / "delivery")
+    verdicts(spark, [(0, "known")], index)
+    staying = [(2, "a"), (1, "b"), (None, "c")]
+    documents(spark, [*staying, (1, "a"), (None, "a"), (3, "known")]).write.parquet(folder)
+    kept = drop_exact_duplicates(spark.read.parquet(folder), index)
+    assert "hashpartitioning" not in plan_of(kept)
+    assert rows_of(kept) == rows_of(documents(spark, staying))
+
+
+@pytest.mark.parametrize("buckets", [2, 3])
+def test_compaction_leaves_one_file_per_bucket(spark, tmp_path, buckets):
+    index = DigestIndex(spark, str(tmp_path / "old index"), buckets=2)
+    for first in (0, 30):
+        index.admit(digests_of(documents(spark, [(n, str(n)) for n in range(first, first + 30)])))
+    compacted = index.compact_into(str(tmp_path / "new"), buckets)
+    assert len(list((tmp_path / "new").rglob("*.parquet"))) == buckets
+    assert sorted(compacted.read().collect()) == sorted(index.read().collect())
+    assert verdicts(spark, [(99, "7")], compacted) == [(99, 7, 1, False)]
+    with pytest.raises(ValueError, match="already holds"):
+        index.compact_into(str(tmp_path / "new"))
+
+
 def test_an_empty_delivery(spark):
     assert verdicts(spark, []) == []
+    assert drop_exact_duplicates(documents(spark, [])).collect() == []
