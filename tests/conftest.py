@@ -23,7 +23,8 @@ def spark():
         # A zone with daylight saving time, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # A task gets a second attempt, as on a cluster, so that tests can lose the first.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
