@@ -27,7 +27,7 @@ from starloom.llm.warc_records import (
     labelled_digest,
     parse_record,
 )
-from starloom.operators.joins import with_group_totals
+from starloom.operators.joins import salted_lookup, with_group_totals
 from starloom.operators.rows import spread
 from starloom.sources.files import Folder
 
@@ -196,3 +196,19 @@ def read_archives(files: DataFrame, strict: bool = True) -> DataFrame:
         "fields['warc-payload-digest'] AS payload_digest",
         "*",
     )
+
+
+def resolve_revisits(records: DataFrame) -> DataFrame:
+    """Give each revisit from ``read_archives`` the ``payload`` of a response with its digest.
+
+    The payload is null if no such response is among the records. Other records pass through. The
+    archives are read once, and the revisits of one payload are dealt over all tasks.
+    """
+    stored = checkpoint(records).rows
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    revisits = stored.where(is_revisit).drop("payload")
+    digest, place = ["payload_digest"], ["path", "offset"]
+    responses = stored.where("record_type = 'response'")
+    revisited = salted_lookup(responses, revisits[digest].distinct(), digest, place, "left_semi")
+    payloads = revisited.select(*digest, "payload").dropDuplicates(digest)
+    return stored.where(~is_revisit).unionByName(salted_lookup(revisits, payloads, digest, place))

@@ -9,7 +9,7 @@ from io import BytesIO
 import pytest
 
 from starloom.llm.queries import archived_pages
-from starloom.llm.warc import list_archives, read_archives, write_archives
+from starloom.llm.warc import list_archives, read_archives, resolve_revisits, write_archives
 from starloom.llm.warc_records import (
     DamagedArchive,
     compressed_record,
@@ -67,6 +67,16 @@ def test_damage_is_noticed(damage, complaint):
             parse_record(member)
 
 
+def test_revisits_get_their_payloads_back(spark, tmp_path):
+    rows = [(n, f"u{n}", DECOY if n % 3 else prose(n, 20)) for n in range(60)]
+    rows += [(60, "u", None), (61, "u", ""), (61, "u", ""), (None, None, DECOY)]
+    records = read_archives(write_archives(pages(spark, rows), str(tmp_path / "archive")))
+    resolved = resolve_revisits(records).selectExpr("page_id", "CAST(payload AS string) AS html")
+    assert rows_of(resolved) == rows_of(pages(spark, rows).select("page_id", "html").fillna(""))
+    orphan = resolve_revisits(records.where("page_id = 1"))
+    assert rows_of(orphan.select("page_id", "payload")) == [(1, None)]
+
+
 def test_odd_pages_come_back(spark, tmp_path):
     long, folder = prose(0, 300_000), str(tmp_path / "an archive")
     rows = [(1, "u 1\r\nX: y", DECOY), (2, None, DECOY), (3, "u", None), (4, "u", ""), (4, "u", "")]
