@@ -1,6 +1,7 @@
 """Block and allow lists for URLs that a redirect or a canonical link cannot get around."""
 
 from collections.abc import Iterable
+from functools import partial
 from html import unescape
 from string import ascii_lowercase, ascii_uppercase
 from urllib.parse import urljoin
@@ -9,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.corpus import checkpoint, decodable_text, whole_text
+from starloom.llm.corpus import checkpoint, decodable_text, settled, whole_text
 from starloom.operators.components import connected_components
 from starloom.operators.joins import salted_lookup
 
@@ -130,7 +131,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     linked = links.rows.select(F.explode(F.array("address", "target")).alias("address"))
     decided = checkpoint(_fitting_rules(read.select("address").union(linked), rules)).rows
     if links.size:
-        decided = decided.join(_blocked_aliases(links.rows, decided), "address", "full")
+        aliases = settled(pages.sparkSession, partial(_blocked_aliases, links.rows, decided))
+        decided = decided.join(aliases, "address", "full")
     else:
         decided = decided.withColumn("alias_of", F.lit(None).cast("string"))
     return salted_lookup(read, decided, ["address"], ["row"]).select(
