@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.rows import shuffle_partitions
+from starloom.operators.rows import fold_rows, repeat_rows, shuffle_partitions
 
 
 def _copy_of(column: str) -> str:
@@ -27,7 +27,8 @@ def lookup(
     Adaptive execution broadcasts a side that it measures to be small, and otherwise splits hot
     partitions. But it splits only where both sides come straight from a shuffle, which is not so
     after an aggregate or another join on the same key. Joining on copies of the key gives the
-    join shuffles of its own, so that the split is always possible.
+    join shuffles of its own. The split goes by compressed bytes, so it misses a pile of identical
+    rows; ``folded_lookup`` and ``salted_lookup`` are for those.
     """
     keys = [on] if isinstance(on, str) else list(on)
     equals = "<=>" if nulls_match else "="
@@ -38,6 +39,13 @@ def lookup(
     return left.join(right, F.expr(matches), how).drop(*helpers)
 
 
+def folded_lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``lookup`` for rows without an id: identical ones are joined once and repeated afterwards."""
+    return repeat_rows(lookup(fold_rows(rows, "_copies"), table, on, how), "_copies")
+
+
 def _salted(rows: DataFrame, salt_by: Sequence[Column | str]) -> DataFrame:
     salt = F.pmod(F.xxhash64(*salt_by), shuffle_partitions(rows)).cast("int")
     return rows.withColumn("_salt", salt)

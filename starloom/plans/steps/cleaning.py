@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import dates, text
-from starloom.operators.joins import lookup
+from starloom.operators.joins import folded_lookup
 from starloom.operators.scd import stamp_current
 from starloom.plans.dimensions.days import calendar_days
 from starloom.plans.registration import approval_flag, plans, section_courses, sections
@@ -97,6 +97,6 @@ def plans_with_terms(spark: SparkSession, source_dir: str) -> DataFrame:
 def entry_offsets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show how many whole days each log entry lies after the start of its plan's approval day."""
     source = ParquetSource(spark, source_dir)
-    entries = lookup(source.read(DECISION_LOG), plans(source), "frs_id")
+    entries = folded_lookup(source.read(DECISION_LOG), plans(source), "frs_id")
     offset = dates.whole_days_between(F.col("tanggal_disetujui"), F.col("tanggal"))
     return entries.select(*DECISION_LOG.columns, F.coalesce(offset, F.lit(0)).alias("days_after"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import in_calendar_range
 from starloom.functions.text import is_email
-from starloom.operators.joins import lookup, without_keys
+from starloom.operators.joins import folded_lookup, without_keys
 from starloom.operators.rows import stack_named
 from starloom.plans.dimensions.courses import NATURAL_KEY, correction_log, log_corrections
 from starloom.plans.dimensions.days import CALENDAR_SOURCES, calendar_days, days_of
@@ -73,7 +73,7 @@ def reachable_students(spark: SparkSession, source_dir: str) -> DataFrame:
 def dated_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep the cancellation requests that have both a request day and an approval day."""
     source = ParquetSource(spark, source_dir)
-    requests = lookup(source.read(CANCELLATIONS), plans(source), "frs_id")
+    requests = folded_lookup(source.read(CANCELLATIONS), plans(source), "frs_id")
     return requests.dropna(subset=["tanggal_pengajuan", "tanggal_disetujui"])
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.numbers import flag
 from starloom.functions.text import fold_upper
-from starloom.operators.joins import lookup, with_date_keys, with_keys, without_keys
+from starloom.operators.joins import folded_lookup, lookup, with_date_keys, with_keys, without_keys
 from starloom.operators.measures import running_totals
 from starloom.operators.rows import fold_rows, repeat_rows
 from starloom.plans.dimensions.advisors import clean_advisors
@@ -38,14 +38,14 @@ def sections_with_courses(spark: SparkSession, source_dir: str) -> DataFrame:
 def lines_with_plans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Join each line to its plan, dropping lines that have none."""
     source = ParquetSource(spark, source_dir)
-    return repeat_rows(lookup(fold_rows(source.read(LINES)), plans(source), "frs_id", "inner"))
+    return folded_lookup(source.read(LINES), plans(source), "frs_id", "inner")
 
 
 def request_date_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Resolve the request day and the approval day of each valid request in one calendar."""
     source = ParquetSource(spark, source_dir)
     return with_date_keys(
-        valid_requests(source).drop(*STUDENT_SEMESTER),
+        repeat_rows(valid_requests(source).drop(*STUDENT_SEMESTER)),
         date_keys(trial_star(source, load_calendar)),
         waktu_pengajuan_id="tanggal_pengajuan",
         waktu_verifikasi_id="tanggal_disetujui",

@@ -1,5 +1,7 @@
 """With one line repeated until it is a third of all, no task of a line job gets many of the rows.
 
+Nor does a flood of one request or log entry crowd a task.
+
 The tasks are measured in Spark's event log, with nothing small enough to broadcast.
 """
 
@@ -8,6 +10,7 @@ from collections import defaultdict
 from contextlib import contextmanager
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -28,6 +31,17 @@ def hot_source(larger_sample_dir, tmp_path_factory):
     return str(folder), len(copies)
 
 
+def as_on_a_cluster(spark):
+    return settings(
+        spark,
+        autoBroadcastJoinThreshold="-1",
+        shuffle_partitions="32",
+        adaptive_coalescePartitions_enabled="false",
+        adaptive_advisoryPartitionSizeInBytes="16k",
+        adaptive_skewJoin_skewedPartitionThresholdInBytes="16k",
+    )
+
+
 @contextmanager
 def task_metrics(spark, folder):
     """Yield a mapping that afterwards holds the metrics of each task, by stage."""
@@ -65,15 +79,7 @@ def task_metrics(spark, folder):
 )
 def test_no_task_gets_a_tenth_and_no_fact_is_written_twice(spark, hot_source, tmp_path, job):
     source_dir, copies = hot_source
-    as_on_a_cluster = settings(
-        spark,
-        autoBroadcastJoinThreshold="-1",
-        shuffle_partitions="32",
-        adaptive_coalescePartitions_enabled="false",
-        adaptive_advisoryPartitionSizeInBytes="16k",
-        adaptive_skewJoin_skewedPartitionThresholdInBytes="16k",
-    )
-    with as_on_a_cluster, task_metrics(spark, tmp_path) as stages:
+    with as_on_a_cluster(spark), task_metrics(spark, tmp_path) as stages:
         size = job(spark, source_dir).toArrow().num_rows
 
     read = [[t["Shuffle Read Metrics"]["Total Records Read"] for t in s] for s in stages.values()]
@@ -81,3 +87,28 @@ def test_no_task_gets_a_tenth_and_no_fact_is_written_twice(spark, hot_source, tm
     assert large and all(max(tasks) < sum(tasks) / 10 for tasks in large)
     written = [sum(t["Output Metrics"]["Records Written"] for t in s) for s in stages.values()]
     assert sum(rows >= size for rows in written) <= 1
+
+
+@pytest.mark.parametrize(
+    "job, flooded",
+    [
+        (facts.fact_cancellation, schemas.CANCELLATIONS),
+        (steps.dated_requests, schemas.CANCELLATIONS),
+        (steps.entry_offsets, schemas.DECISION_LOG),
+    ],
+)
+def test_a_flood_of_one_row_is_joined_once(spark, larger_sample_dir, tmp_path, job, flooded):
+    for spec in set(ALL_TABLES) - {flooded}:
+        (tmp_path / f"{spec.name}.parquet").symlink_to(f"{larger_sample_dir}/{spec.name}.parquet")
+    plans = pq.read_table(f"{larger_sample_dir}/frs.parquet")
+    approved = plans.filter(pc.year(plans["tanggal_disetujui"]).to_numpy() == 2024)["id"]
+    rows, copies = pq.read_table(f"{larger_sample_dir}/{flooded.name}.parquet"), 200_000
+    flood = rows.filter(pc.is_in(rows["frs_id"], approved)).drop_null().take([0] * copies)
+    pq.write_table(pa.concat_tables([rows, flood]), tmp_path / f"{flooded.name}.parquet")
+    with as_on_a_cluster(spark), task_metrics(spark, tmp_path) as stages:
+        result = job(spark, str(tmp_path)).toArrow()
+
+    read = [t["Shuffle Read Metrics"]["Total Records Read"] for s in stages.values() for t in s]
+    assert len(result) > copies and max(read) < copies / 10
+    if job is facts.fact_cancellation:
+        assert sorted(result.column(0).to_pylist()) == list(range(1, len(result) + 1))
