@@ -130,8 +130,8 @@ def exact_duplicates(documents: DataFrame, index: DigestIndex | None = None) ->
 def drop_exact_duplicates(documents: DataFrame, index: DigestIndex | None = None) -> DataFrame:
     """Keep, with all their columns, the rows that ``exact_duplicates`` keeps.
 
-    The texts meet only the stored keys of the dropped rows, so they are not shuffled while those
-    are few. They are folded first only if some row repeats both its id and its text.
+    At any size the texts are shuffled once, and stream unsorted past a hash table of the dropped
+    keys of their partition. They are folded first only if some row repeats both id and text.
     """
     copies = exact_duplicates(documents, index).where("group_size > 1 OR NOT kept")
     per_key = copies.groupBy(F.struct("doc_id", "digest").alias("key")).agg(
@@ -141,4 +141,5 @@ def drop_exact_duplicates(documents: DataFrame, index: DigestIndex | None = None
     rows = documents.select(document_key(), F.struct("*").alias("row"))
     if losing.metrics["repeats"]:
         rows = rows.dropDuplicates(["key"])
-    return rows.join(losing.rows.where("NOT stays"), "key", "left_anti").select("row.*")
+    dropped = losing.rows.where("NOT stays").hint("shuffle_hash")
+    return rows.join(dropped, "key", "left_anti").select("row.*")

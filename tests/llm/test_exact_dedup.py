@@ -59,13 +59,13 @@ def test_the_index_is_merged_in_place(spark):
     assert not re.search(r"Exchange\nInput.*keep_id|Python|Arrow", plan)
 
 
-def test_a_few_copies_are_dropped_without_shuffling_texts(spark, tmp_path):
+def test_copies_are_dropped_without_sorting_texts(spark, tmp_path):
     index, folder = DigestIndex(spark), str(tmp_path / "delivery")
     verdicts(spark, [(0, "known")], index)
     staying = [(2, "a"), (1, "b"), (None, "c")]
     documents(spark, [*staying, (1, "a"), (None, "a"), (3, "known")]).write.parquet(folder)
     kept = drop_exact_duplicates(spark.read.parquet(folder), index)
-    assert "hashpartitioning" not in plan_of(kept)
+    assert not re.search("Sort|Aggregate|Broadcast", plan_of(kept))
     assert rows_of(kept) == rows_of(documents(spark, staying))
 
 
