@@ -37,10 +37,14 @@ _COURSE = "kode_mata_kuliah"
 
 
 def _student_terms(history: DataFrame) -> DataFrame:
-    """Give each student's term its ``size``, the groups of the term before, and ``is_latest``."""
-    least = [F.min_by("course", F.xxhash64("course", F.lit(n))) for n in range(HASH_FUNCTIONS)]
-    terms = history.groupBy("nrp", "term").agg(
-        F.count("*").alias("size"), F.array_distinct(F.array(*least)).alias("groups")
+    """Give each term its ``courses``, ``size``, the last term's groups and ``is_latest``."""
+    course = F.xxhash64(_COURSE)
+    least = [F.min_by(course, F.xxhash64(course, F.lit(n))) for n in range(HASH_FUNCTIONS)]
+    by_student = history.repartition("nrp")
+    terms = by_student.groupBy("nrp", "term").agg(
+        F.collect_list(_COURSE).alias("courses"),
+        F.count("*").alias("size"),
+        F.array_distinct(F.array(*least)).alias("groups"),
     )
     in_order = Window.partitionBy("nrp").orderBy("term")
     return terms.withColumns(
@@ -51,22 +55,31 @@ def _student_terms(history: DataFrame) -> DataFrame:
     )
 
 
-def _peer_candidates(history: DataFrame, terms: DataFrame) -> DataFrame:
-    """Score the courses that typically follow those of each student's latest term."""
+def _peer_candidates(terms: DataFrame) -> DataFrame:
+    """List the ``courses`` that typically follow each of a student's latest, with ``scores``.
+
+    Terms travel to their groups as lists and become votes only there, where the votes add up.
+    Rebalancing splits a group that is too large for one task.
+    """
+    grouped = terms.select(F.explode("groups").alias("course"), "courses", "size")
     votes = (
-        lookup(history, terms, ["nrp", "term"], "inner")
-        .select(F.explode("groups").alias("course"), _COURSE, "size")
+        grouped.hint("rebalance", "course")
+        .withColumn(_COURSE, F.explode("courses"))
         .groupBy("course", _COURSE)
         .agg(F.sum((1 / F.col("size")).cast("decimal(8,7)")).cast("double").alias("votes"))
     )
     votes = stage(votes).rows
     members = votes.groupBy("course").agg(F.round(F.sum("votes")).alias("members"))
-    share = F.col("votes") / (F.col("members") + GROUP_PRIOR)
     commonest = F.row_number().over(Window.partitionBy("course").orderBy(F.desc("votes"), _COURSE))
     nominees = votes.withColumn("place", commonest).where(F.col("place") <= NOMINEES)
-    typical = lookup(nominees, members, "course").select("course", _COURSE, share.alias("score"))
-    latest = lookup(history, terms.where("is_latest"), ["nrp", "term"], "left_semi")
-    return lookup(latest.select("nrp", "course"), typical, "course", "inner").drop("course")
+    listed = nominees.groupBy("course").agg(F.collect_list(F.struct(_COURSE, "votes")).alias("top"))
+    shares = F.transform("top.votes", lambda own: own / (F.col("members") + GROUP_PRIOR))
+    typical = listed.join(members, "course").select(
+        "course", F.col(f"top.{_COURSE}").alias("courses"), shares.alias("scores")
+    )
+    latest = terms.where("is_latest").select("nrp", F.explode("courses").alias(_COURSE))
+    latest = latest.select("nrp", F.xxhash64(_COURSE).alias("course"))
+    return lookup(latest, typical, "course", "inner").drop("course")
 
 
 def _popular_candidates(history: DataFrame, students: DataFrame) -> DataFrame:
@@ -85,13 +98,19 @@ def _popular_candidates(history: DataFrame, students: DataFrame) -> DataFrame:
     return offered.select("nrp", _COURSE, (1 / (F.col("place") + 1) - 1).alias("score"))
 
 
-def _best(candidates: DataFrame, history: DataFrame, score: Column) -> DataFrame:
-    """Rank each student's best candidates by an aggregate score, leaving out courses taken."""
-    taken = history.select("nrp", _COURSE, F.lit(True).alias("taken"))
+def _best(candidates: DataFrame, terms: DataFrame, score: Column) -> DataFrame:
+    """Rank each student's best candidates by an aggregate score, leaving out courses taken.
+
+    Candidates are lists of ``courses`` and ``scores``, which are shuffled once and then opened.
+    """
+    taken = terms.select("nrp", "courses", F.array().cast("array<double>").alias("scores"))
+    unscored = F.count("*") - F.count("score")
     fresh = (
-        candidates.unionByName(taken, allowMissingColumns=True)
+        candidates.unionByName(taken)
+        .repartition("nrp")
+        .select("nrp", F.inline(F.arrays_zip("courses", "scores")).alias(_COURSE, "score"))
         .groupBy("nrp", _COURSE)
-        .agg(round_half_even(score, 9).alias("score"), F.count("taken").alias("taken"))
+        .agg(round_half_even(score, 9).alias("score"), unscored.alias("taken"))
         .where("taken = 0")
     )
     best_first = Window.partitionBy("nrp").orderBy(F.desc("score"), _COURSE)
@@ -104,15 +123,15 @@ def suggest(history: DataFrame) -> DataFrame:
 
     ``history`` has one row per student and course, with the ``term`` in which it was first added.
     """
-    history = history.withColumn("course", F.xxhash64(_COURSE))
     terms = stage(_student_terms(history)).rows
-    by_peers = stage(_best(_peer_candidates(history, terms), history, F.sum("score"))).rows
+    by_peers = stage(_best(_peer_candidates(terms), terms, F.sum("score"))).rows
     served = by_peers.where(F.col("choice_rank") == CHOICES).select("nrp")
     short = terms.join(served, "nrp", "left_anti").groupBy("nrp").agg(F.sum("size").alias("taken"))
     short = stage(short).rows
     candidates = by_peers.join(short, "nrp", "left_semi").drop("choice_rank")
     candidates = candidates.unionByName(_popular_candidates(history, short))
-    filled = _best(candidates, lookup(history, short, "nrp", "left_semi"), F.max("score"))
+    listed = candidates.selectExpr("nrp", f"array({_COURSE}) AS courses", "array(score) AS scores")
+    filled = _best(listed, lookup(terms, short, "nrp", "left_semi"), F.max("score"))
     return by_peers.join(short, "nrp", "left_anti").unionByName(filled)
 
 
@@ -144,4 +163,5 @@ def recommend_courses(source: Source, warehouse: Warehouse, before: date = NEXT_
 
 def course_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Suggest ten courses for each student's next plan."""
-    return recommend_courses(ParquetSource(spark, source_dir), trial_warehouse(spark)).rows
+    source = ParquetSource(spark, source_dir)
+    return recommend_courses(source, trial_warehouse(source.spark)).rows
