@@ -164,3 +164,9 @@ def test_the_source_check_names_what_is_missing(spark, tmp_path):
     wider = TableSpec(PLANS.name, **PLANS.types, remarks="string")
     with pytest.raises(IncompleteSource, match="lacks frs.remarks, notes$"):
         source.require([PAYMENTS, wider, NOTES])
+
+
+def test_running_keys_take_under_two_bytes_each(spark, warehouse):
+    table = warehouse.table(TableSpec("numbers", id="bigint"))
+    size = table.append(spark.range(200_000))
+    assert table.folder.size() < 2 * size
