@@ -9,7 +9,10 @@ from typing import Self
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from starloom.schemas import SOURCE_TABLES
 from starloom.session import concurrently
+from starloom.sources.files import Folder
+from starloom.sources.sizing import sized_for
 from starloom.sources.tables import TableSpec
 
 
@@ -64,9 +67,19 @@ class Source(ABC):
 
 @dataclass(frozen=True)
 class ParquetSource(Source):
-    """A folder with one Parquet file or folder, ``<table>.parquet``, per table."""
+    """A folder with one Parquet file or folder, ``<table>.parquet``, per table.
+
+    Its ``spark`` is sized for the largest table, and so is all work on the rows read from it.
+    """
 
     folder: str
+    sized: bool = field(default=False, kw_only=True)
+
+    def __post_init__(self) -> None:
+        if not self.sized:
+            largest = max(Folder(self.spark, self._path(spec)).size() for spec in SOURCE_TABLES)
+            object.__setattr__(self, "spark", sized_for(self.spark, largest))
+            object.__setattr__(self, "sized", True)
 
     def _path(self, spec: TableSpec) -> str:
         return f"{self.folder}/{spec.name}.parquet"
