@@ -18,6 +18,7 @@ LINES = 24_000
 LINE_JOBS = [
     "audit_credit_inflation",
     "course_demand_forecast",
+    "plan_credits",
 ]
 
 
