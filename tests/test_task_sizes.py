@@ -19,6 +19,7 @@ LINE_JOBS = [
     "audit_credit_inflation",
     "course_demand_forecast",
     "plan_credits",
+    "course_pairs",
 ]
 
 
