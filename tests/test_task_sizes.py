@@ -23,6 +23,7 @@ LINE_JOBS = [
     "top_dropped_courses",
     "fact_change_merge",
     "unpaid_approved_plans",
+    "fact_enrolment",
 ]
 
 
