@@ -24,6 +24,7 @@ LINE_JOBS = [
     "fact_change_merge",
     "unpaid_approved_plans",
     "fact_enrolment",
+    "audit_row_counts",
 ]
 
 
