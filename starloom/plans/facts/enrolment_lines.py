@@ -104,23 +104,32 @@ def load_enrolment_lines(source: Source, warehouse: Warehouse) -> LoadReport:
     return report(table, **measured.metrics, loaded=table.append(rows))
 
 
+def _sections_per_plan(source: Source) -> DataFrame:
+    """List the distinct ``sections`` of each plan id, null too, and if its student is ``known``."""
+    named = F.collect_set("kelas_id")
+    listed = F.when(F.count("kelas_id") < F.count("*"), F.array_append(named, F.lit(None)))
+    lines = source.read(LINES).groupBy("frs_id").agg(listed.otherwise(named).alias("sections"))
+    students = source.read(STUDENTS).where(is_email("email"))
+    known = students.select("nrp", F.lit(True).alias("known")).distinct()
+    rows = lines.join(lookup(plans(source), known, "nrp"), "frs_id", "left")
+    return rows.select("nrp", "tanggal_disetujui", "known", "sections")
+
+
 @scratch_scope()
 def append_stable_enrolments(source: Source, warehouse: Warehouse, batch: int) -> LoadReport:
     """Append the enrolments whose student, section and approval day are not stored.
 
     Those that cannot be resolved yet go to the findings with a reason, and a later batch tries
     them again. Of the stored fact, only the terms that the source's lines belong to are read.
+    Students are looked up once per plan and versions once per section, not per enrolment.
     """
     table, key = warehouse.table(FACT_STABLE_ENROLMENT), list(_BUSINESS_KEY)
-    lines = source.read(LINES).select("frs_id", "kelas_id").distinct()
-    lines = lookup(lookup(lines, section_names(source), "kelas_id"), plans(source), "frs_id")
-    unseen = lines.select(key).distinct()
+    per_plan = stage(_sections_per_plan(source)).rows
+    versions = lookup(section_names(source), _current_versions(warehouse), NATURAL_KEY)
+    lines = lookup(per_plan.withColumn("kelas_id", F.explode("sections")), versions, "kelas_id")
+    unseen = lines.groupBy(key).agg(*(F.max(c).alias(c) for c in ("known", "version_date")))
     if table.exists():
-        enrolments = stage(unseen).rows
-        unseen = enrolments.join(table.read_near(enrolments), key, "left_anti")
-    students = source.read(STUDENTS).where(is_email("email"))
-    unseen = lookup(unseen, students.select("nrp", F.lit(True).alias("known")).distinct(), "nrp")
-    unseen = lookup(unseen, _current_versions(warehouse), NATURAL_KEY)
+        unseen = unseen.join(table.read_near(per_plan), key, "left_anti")
     reason = (
         F.when(~all_present(*key), "incomplete_key")
         .when(F.col("known").isNull(), "unknown_student")
@@ -146,7 +155,8 @@ def fact_enrolment_stable_append(
     spark: SparkSession, source_dir: str, since: date = EARLIER_LOAD, load_date: date = LOAD_DATE
 ) -> DataFrame:
     """Append enrolments by business key before and after a course refresh, each only once."""
-    source, warehouse = ParquetSource(spark, source_dir), trial_warehouse(spark)
+    source = ParquetSource(spark, source_dir)
+    warehouse = trial_warehouse(source.spark)
     load_courses(as_extracted(source, since, SECTIONS), warehouse, since, log=False)
     earlier = activity_until(as_extracted(source, since, STUDENTS), since, LINES)
     append_stable_enrolments(earlier, warehouse, batch=1)

@@ -44,3 +44,7 @@ def shuffled_per_line(spark, job, source_dir, folder, unit="Records"):
 
 def test_suggestions_travel_as_lists(spark, source_dir, tmp_path):
     assert shuffled_per_line(spark, "course_recommendations", source_dir, tmp_path) < 12
+
+
+def test_stable_enrolments_are_resolved_per_plan_and_section(spark, source_dir, tmp_path):
+    assert shuffled_per_line(spark, "fact_enrolment_stable_append", source_dir, tmp_path) < 6
