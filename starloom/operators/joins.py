@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from starloom.operators.rows import fold_rows, repeat_rows, shuffle_partitions
 
+# The keys of a batch of more rows than this are unlikely to be broadcast.
+SMALL_BATCH = 200_000
+
 
 def _copy_of(column: str) -> str:
     """SQL for a column's own value that the optimiser does not recognise as that column."""
@@ -102,13 +105,20 @@ def with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi", nulls_match=True)
 
 
-def not_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``without_keys`` for a batch that is small beside the stored table.
+def not_stored(
+    batch: DataFrame, stored: DataFrame, keys: Sequence[str], size: int = 0
+) -> DataFrame:
+    """``without_keys`` for a batch that is usually small beside the stored table.
 
     An anti join would shuffle the stored side. Cutting that down to the batch's keys first only
-    scans it, as long as those keys are few enough to broadcast.
+    scans it, as long as those keys are few enough to broadcast. If the batch's ``size`` rules that
+    out, it is joined directly, which takes no new shuffle of a batch that is grouped by the keys.
     """
-    return without_keys(batch, with_keys(stored, batch, keys), keys)
+    if size <= SMALL_BATCH:
+        return without_keys(batch, with_keys(stored, batch, keys), keys)
+    whole = all_present(*keys)
+    with_nulls = without_keys(batch.where(~whole), stored.where(~whole), keys)
+    return with_nulls.unionByName(batch.where(whole).join(stored, list(keys), "left_anti"))
 
 
 def with_date_keys(rows: DataFrame, calendar: DataFrame, **roles: Column | str) -> DataFrame:

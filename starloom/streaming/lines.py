@@ -86,7 +86,7 @@ def _resolve(batch: DataFrame, source: Source) -> DataFrame:
         .when(F.col("tanggal_disetujui").isNull(), "not_approved")
         .when(~in_calendar_range("tanggal_disetujui"), "approval_out_of_range")
     )
-    resolved = lookup(lookup(fold_rows(batch), known_plans, "frs_id"), known_sections, "kelas_id")
+    resolved = lookup(lookup(fold_rows(batch), known_sections, "kelas_id"), known_plans, "frs_id")
     return resolved.select(
         *LINES.columns,
         "copies",
@@ -106,11 +106,13 @@ def append_enrolments(
         fact, is_resolved = run.table(STREAMED_ENROLMENTS), F.col("reason").isNull()
         if fact.written_by_run():
             return
-        resolved, _, copies = stage(_resolve(batch, source), most=F.max("copies"))
+        resolved, size, copies = stage(_resolve(batch, source), most=F.max("copies"))
         unresolved = repeat_rows(resolved.where(~is_resolved), most=copies["most"])
         append_once(run.findings(UNRESOLVED_LINES), unresolved)
-        enrolments = resolved.where(is_resolved).select(*_ENROLMENT_KEY, "sks_diambil").distinct()
-        append_numbered(fact, not_stored(enrolments, fact.read_near(enrolments), _ENROLMENT_KEY))
+        enrolled, credits = resolved.where(is_resolved), F.max("sks_diambil").alias("sks_diambil")
+        enrolments = enrolled.groupBy(*_ENROLMENT_KEY).agg(credits)
+        stored = fact.read_near(enrolled)
+        append_numbered(fact, not_stored(enrolments, stored, _ENROLMENT_KEY, size))
 
     return into_warehouse(lines, warehouse, store)
 
@@ -124,6 +126,7 @@ def stream_section_seats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_enrolment_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the plan lines into a fact that holds each enrolment once."""
-    source, warehouse = ParquetSource(spark, source_dir), trial_warehouse(spark)
+    source = ParquetSource(spark, source_dir)
+    warehouse = trial_warehouse(source.spark)
     drain(append_enrolments(replay(source, LINES), source, warehouse), trial_checkpoint(spark))
     return warehouse.read(STREAMED_ENROLMENTS)

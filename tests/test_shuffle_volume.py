@@ -9,8 +9,9 @@ import pytest
 
 from starloom import schemas
 from starloom.jobs import JOBS
+from starloom.operators import joins
 from tests.campus import campus_source
-from tests.support import settings
+from tests.support import frame, rows_of, settings
 from tests.test_hot_lines import task_metrics
 
 STUDENTS, SECTIONS, PER_PLAN = 150, 300, 20
@@ -48,3 +49,16 @@ def test_suggestions_travel_as_lists(spark, source_dir, tmp_path):
 
 def test_stable_enrolments_are_resolved_per_plan_and_section(spark, source_dir, tmp_path):
     assert shuffled_per_line(spark, "fact_enrolment_stable_append", source_dir, tmp_path) < 6
+
+
+def test_a_large_batch_of_enrolments_is_shuffled_once(spark, source_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "SMALL_BATCH", 100, raising=False)
+    assert shuffled_per_line(spark, "stream_enrolment_append", source_dir, tmp_path) < 7
+
+
+def test_a_large_batch_keeps_repeats_and_matches_null_keys(spark):
+    types = {"load": "int", "a": "int", "b": "int"}
+    batch = frame(spark, [(1, 1, 1), (2, 1, None), (3, None, 1), (4, 2, 2), (4, 2, 2)], **types)
+    stored = frame(spark, [(0, 1, 1), (0, 1, 1), (0, 1, None)], **types)
+    fresh = joins.not_stored(batch, stored, ["a", "b"], joins.SMALL_BATCH + 1)
+    assert rows_of(fresh) == [(3, None, 1), (4, 2, 2), (4, 2, 2)]
