@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 COPIES_PER_ROW = 1024
 
+_KEY_BUCKETS = 4096
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Return all rows of the frames, matching their columns by name."""
@@ -74,6 +76,29 @@ def fold_rows(rows: DataFrame, copies: str = "copies") -> DataFrame:
     return rows.groupBy(rows.columns).agg(F.count("*").alias(copies))
 
 
+def crowded_keys(rows: DataFrame, key: str) -> Column:
+    """Return a condition that holds for every key with very many rows, and for a few others.
+
+    This reads the key column once and fetches a count for each of 4,096 hash buckets. Any key
+    that it passes over has at most a 2,048th of the rows, plus ``COPIES_PER_ROW``.
+    """
+    bucket = F.pmod(F.xxhash64(key), _KEY_BUCKETS)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    most = 2 * sum(sizes.values()) / _KEY_BUCKETS + COPIES_PER_ROW
+    crowded = [number for number, size in sizes.items() if size > most]
+    return bucket.isin(crowded) if crowded else F.lit(False)
+
+
+def fold_crowded(rows: DataFrame, key: str, copies: str = "copies") -> DataFrame:
+    """``fold_rows`` for just the ``crowded_keys``; any other row passes through as one copy.
+
+    Where nearly all rows differ, folding them all would shuffle and hold them to no gain.
+    """
+    crowded = crowded_keys(rows, key)
+    single = rows.where(~crowded).withColumn(copies, F.lit(1).cast("bigint"))
+    return single.union(fold_rows(rows.where(crowded), copies))
+
+
 def _in_pieces(rows: DataFrame, copies: str) -> DataFrame:
     """Cut each row into rows of at most ``COPIES_PER_ROW`` copies, told apart by ``_start``."""
     starts = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(COPIES_PER_ROW))

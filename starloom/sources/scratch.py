@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.sources.files import Folder
+from starloom.sources.tables import COMPRESSION
 
 _made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
 
@@ -73,6 +74,7 @@ def stage(rows: DataFrame, **metrics: Column) -> Staged:
     path = (scratch_folder(spark, "stage") / "rows").path
     observation = Observation()
     aggregates = [column.alias(name) for name, column in metrics.items()]
-    rows.observe(observation, F.count("*").alias("_size"), *aggregates).write.parquet(path)
+    counted = rows.observe(observation, F.count("*").alias("_size"), *aggregates)
+    counted.write.parquet(path, compression=COMPRESSION)
     measured = dict(observation.get)
     return Staged(spark.read.schema(rows.schema).parquet(path), measured.pop("_size"), measured)

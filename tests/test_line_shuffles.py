@@ -6,12 +6,14 @@ import pytest
 
 from starloom import schemas
 from starloom.operators.joins import sized_lookup
+from starloom.operators.rows import fold_crowded
 from starloom.plans.facts.common import section_course_rows, with_course_rows
 from starloom.plans.registration import section_lookup
 from starloom.plans.runs import first_load
+from starloom.sources.scratch import stage
 from starloom.sources.warehouse import ParquetWarehouse
 from tests.campus import FIRST_LOAD, campus_source
-from tests.support import plan_of, rows_of, settings
+from tests.support import frame, plan_of, rows_of, settings
 from tests.test_hot_lines import task_metrics
 
 STUDENTS, SECTIONS, PER_PLAN = 150, 300, 20
@@ -64,3 +66,13 @@ def test_no_broadcast_beyond_memory_or_against_the_session(spark, size, threshol
         found = sized_lookup(spark.range(5), spark.range(3), size, "id", "left_anti")
         assert "Broadcast" not in plan_of(found)
         assert rows_of(found) == [(3,), (4,)]
+
+
+def test_only_a_crowded_key_is_folded(spark):
+    rows = frame(spark, [(1,), (1,), *[(2,)] * 2000, *[(None,)] * 1500], key="bigint")
+    assert rows_of(fold_crowded(rows, "key")) == [(None, 1500), (1, 1), (1, 1), (2, 2000)]
+
+
+def test_staged_rows_are_compressed_like_stored_ones(spark):
+    files = stage(spark.range(10)).rows.inputFiles()
+    assert files and all(file.endswith(".zstd.parquet") for file in files)
