@@ -28,8 +28,9 @@ GRADE_BAND_WIDTH = 0.5
 
 
 def _with_term(fact: DataFrame, warehouse: Warehouse, date_key: str) -> DataFrame:
+    """Add the term of a calendar key. The calendar is bounded, so no fact row moves for it."""
     terms = warehouse.read(DIM_DATE).select(F.col("waktu_id").alias(date_key), *TERM)
-    return lookup(fact, terms, date_key)
+    return lookup(fact, F.broadcast(terms), date_key)
 
 
 def _with_student(rows: DataFrame, warehouse: Warehouse, attribute: str) -> DataFrame:

@@ -9,6 +9,7 @@ from starloom.operators.joins import sized_lookup
 from starloom.operators.rows import fold_crowded
 from starloom.plans.facts.common import section_course_rows, with_course_rows
 from starloom.plans.registration import section_lookup
+from starloom.plans.reports.star import drill_across
 from starloom.plans.runs import first_load
 from starloom.sources.scratch import stage
 from starloom.sources.warehouse import ParquetWarehouse
@@ -76,3 +77,9 @@ def test_only_a_crowded_key_is_folded(spark):
 def test_staged_rows_are_compressed_like_stored_ones(spark):
     files = stage(spark.range(10)).rows.inputFiles()
     assert files and all(file.endswith(".zstd.parquet") for file in files)
+
+
+def test_facts_are_summed_per_term_before_they_move(spark, star, tmp_path):
+    facts = {name: star.read(spec) for name, spec in schemas.FACTS.items()}
+    with shuffles_of_all_lines(spark, tmp_path, at_most=0, threshold="1"):
+        assert sum(drill_across(facts, star).toArrow()["adds"].to_pylist()) == LINES
