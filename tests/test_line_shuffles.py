@@ -1,6 +1,7 @@
 """How often the jobs shuffle all the lines, when Spark by itself would broadcast no section."""
 
 from contextlib import contextmanager
+from shutil import copytree
 
 import pytest
 
@@ -11,6 +12,7 @@ from starloom.plans.facts.common import section_course_rows, with_course_rows
 from starloom.plans.registration import section_lookup
 from starloom.plans.reports.star import drill_across
 from starloom.plans.runs import first_load
+from starloom.plans.upkeep import purge_students
 from starloom.sources.scratch import stage
 from starloom.sources.warehouse import ParquetWarehouse
 from tests.campus import FIRST_LOAD, campus_source
@@ -83,3 +85,11 @@ def test_facts_are_summed_per_term_before_they_move(spark, star, tmp_path):
     facts = {name: star.read(spec) for name, spec in schemas.FACTS.items()}
     with shuffles_of_all_lines(spark, tmp_path, at_most=0, threshold="1"):
         assert sum(drill_across(facts, star).toArrow()["adds"].to_pylist()) == LINES
+
+
+def test_a_purge_moves_no_fact(spark, source, star, tmp_path):
+    copied = ParquetWarehouse(spark, str(copytree(star.root, tmp_path / "star")))
+    students = source.read(schemas.STUDENTS).where("nrp >= 10")
+    with shuffles_of_all_lines(spark, tmp_path, at_most=0, threshold="1"):
+        purge_students(source.replacing(schemas.STUDENTS, students), copied)
+    assert copied.read(schemas.FACT_ENROLMENT).count() == LINES - 10 * PER_PLAN
