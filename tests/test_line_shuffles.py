@@ -6,8 +6,11 @@ from shutil import copytree
 import pytest
 
 from starloom import schemas
+from starloom.jobs import JOBS
 from starloom.operators.joins import sized_lookup
 from starloom.operators.rows import fold_crowded
+from starloom.plans.facts import sql
+from starloom.plans.facts.changes import change_rows
 from starloom.plans.facts.common import section_course_rows, with_course_rows
 from starloom.plans.registration import section_lookup
 from starloom.plans.reports.star import drill_across
@@ -16,7 +19,7 @@ from starloom.plans.upkeep import purge_students
 from starloom.sources.scratch import stage
 from starloom.sources.warehouse import ParquetWarehouse
 from tests.campus import FIRST_LOAD, campus_source
-from tests.support import frame, plan_of, rows_of, settings
+from tests.support import assert_same_table, frame, plan_of, rows_of, run_sql, settings
 from tests.test_hot_lines import task_metrics
 
 STUDENTS, SECTIONS, PER_PLAN = 150, 300, 20
@@ -81,6 +84,26 @@ def test_staged_rows_are_compressed_like_stored_ones(spark):
     assert files and all(file.endswith(".zstd.parquet") for file in files)
 
 
+def test_adds_and_drops_shuffle_the_lines_once(spark, source, star, tmp_path):
+    with shuffles_of_all_lines(spark, tmp_path, at_most=1):
+        assert change_rows(source, star).toArrow().num_rows == LINES
+
+
+def test_adds_and_drops_are_summed_across_shared_and_crowded_plans(spark, tmp_path):
+    owners = [(1, 1), (1, 2), (1, 2), (1, None), (1, None), (2, 1), (8, 1), (9, 1), (None, 1)]
+    lines = [(plan, n, "ADD", DAY) for plan in (*range(11), None) for n in (1, 2, 99, None)]
+    floods = [(plan, 1, "drop", day) for plan in (1, 5) for day in (DAY, None)] * 600
+    tables = {
+        # The students and their addresses are made up.
+        schemas.STUDENTS: [(nrp, "eka", "eka@example.org", 1, 10) for nrp in (1, 2)],
+        schemas.PLANS: [(plan, *owner, DAY) for plan, owner in enumerate(owners)],
+        schemas.LINES: lines + floods,
+    }
+    folder = campus_source(spark, tmp_path, tables).folder
+    actual = JOBS["fact_change"](spark, folder).drop(schemas.FACT_CHANGE.key)
+    assert_same_table(actual.toArrow(), run_sql(folder, sql.FACT_CHANGE))
+
+
 def test_facts_are_summed_per_term_before_they_move(spark, star, tmp_path):
     facts = {name: star.read(spec) for name, spec in schemas.FACTS.items()}
     with shuffles_of_all_lines(spark, tmp_path, at_most=0, threshold="1"):
