@@ -8,7 +8,7 @@ from starloom.functions.numbers import flag, round_half_even, total_if
 from starloom.functions.text import collapse_spaces, fold_upper, strip
 from starloom.operators.joins import lookup, sized_lookup
 from starloom.operators.measures import prior_mean
-from starloom.operators.rows import fold_rows, latest_per_key
+from starloom.operators.rows import fold_crowded, latest_per_key
 from starloom.schemas import CANCELLATIONS, COURSES, GRADES, LINES, PAYMENTS, PLANS, SECTIONS
 from starloom.sources.extracts import Source
 
@@ -91,8 +91,8 @@ def section_credits(source: Source) -> DataFrame:
 
 
 def course_lines(source: Source) -> DataFrame:
-    """The distinct lines that name a plan and a section with a code, with it and their copies."""
-    lines = fold_rows(source.read(LINES).where(F.col("frs_id").isNotNull()))
+    """The lines that name a plan and a section with a code, with it; floods come as ``copies``."""
+    lines = fold_crowded(source.read(LINES).where(F.col("frs_id").isNotNull()), "frs_id")
     return lookup(lines, section_courses(source), "kelas_id", "inner")
 
 

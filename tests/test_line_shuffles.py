@@ -116,3 +116,8 @@ def test_a_purge_moves_no_fact(spark, source, star, tmp_path):
     with shuffles_of_all_lines(spark, tmp_path, at_most=0, threshold="1"):
         purge_students(source.replacing(schemas.STUDENTS, students), copied)
     assert copied.read(schemas.FACT_ENROLMENT).count() == LINES - 10 * PER_PLAN
+
+
+def test_demand_is_counted_without_folding_all_lines(spark, source, tmp_path):
+    with shuffles_of_all_lines(spark, tmp_path, at_most=2):
+        JOBS["course_demand_forecast"](spark, source.folder).toArrow()
