@@ -10,14 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import total_if
-from starloom.operators.joins import lookup, with_date_keys, with_keys
+from starloom.operators.joins import lookup, sized_lookup, with_date_keys
 from starloom.operators.keys import reserve_keys
-from starloom.operators.rows import fold_rows, repeat_rows
+from starloom.operators.rows import fold_crowded, repeat_rows
 from starloom.plans.dimensions.days import date_keys, load_calendar
 from starloom.plans.dimensions.students import load_students, student_keys
 from starloom.plans.facts.common import load_trial_courses, past_mark, resume_day, trial_star
 from starloom.plans.loading import LoadReport, not_loaded, report, require_empty, with_batch
-from starloom.plans.registration import ADD, approval_flag, latest_decisions, plans, sections
+from starloom.plans.registration import (
+    ADD,
+    approval_flag,
+    latest_decisions,
+    plans,
+    section_lookup,
+    sections,
+)
 from starloom.plans.timeline import EARLIER_LOAD_TIME, logged_before
 from starloom.schemas import DECISION_LOG, DIM_COURSE, FACT_APPROVAL, LINES, STUDENTS
 from starloom.sources.extracts import ParquetSource, Source
@@ -39,8 +46,11 @@ def added_credits(source: Source, credits: DataFrame, among: DataFrame | None =
     ``among`` limits that to the plans that it names.
     """
     lines = source.read(LINES).where(F.col("action") == ADD).select("frs_id", "kelas_id")
-    lines = fold_rows(lines) if among is None else with_keys(fold_rows(lines), among, ["frs_id"])
-    added = lookup(lines, credits, "kelas_id", "inner")
+    lines = fold_crowded(lines, "frs_id")
+    if among is not None:
+        wanted = among.select("frs_id").distinct()
+        lines = sized_lookup(lines, wanted, wanted.count(), "frs_id", "left_semi")
+    added = section_lookup(lines, credits, source, "inner")
     measures = credits.drop("kelas_id").columns
     sums = [F.sum(F.col(measure) * F.col("copies")).alias(measure) for measure in measures]
     return added.groupBy("frs_id").agg(*sums)

@@ -118,6 +118,11 @@ def test_a_purge_moves_no_fact(spark, source, star, tmp_path):
     assert copied.read(schemas.FACT_ENROLMENT).count() == LINES - 10 * PER_PLAN
 
 
+def test_credits_are_summed_before_the_lines_move(spark, source, tmp_path):
+    with shuffles_of_all_lines(spark, tmp_path, at_most=0):
+        JOBS["plan_credits"](spark, source.folder).toArrow()
+
+
 def test_demand_is_counted_without_folding_all_lines(spark, source, tmp_path):
     with shuffles_of_all_lines(spark, tmp_path, at_most=2):
         JOBS["course_demand_forecast"](spark, source.folder).toArrow()
