@@ -8,7 +8,7 @@ from starloom.functions.numbers import flag, round_half_even, total_if
 from starloom.functions.text import collapse_spaces, fold_upper, strip
 from starloom.operators.joins import lookup, sized_lookup
 from starloom.operators.measures import prior_mean
-from starloom.operators.rows import fold_crowded, latest_per_key
+from starloom.operators.rows import fold_crowded, latest_per_key, spread
 from starloom.schemas import CANCELLATIONS, COURSES, GRADES, LINES, PAYMENTS, PLANS, SECTIONS
 from starloom.sources.extracts import Source
 
@@ -111,6 +111,16 @@ def count_actions(lines: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
+def course_actions(source: Source) -> DataFrame:
+    """Count ``adds`` and ``drops`` per plan and course.
+
+    Most such groups are one line. So lines are dealt out first, and the task that joins a busy
+    section need not hold a count for each of them as well.
+    """
+    keys = ("frs_id", "kode_mata_kuliah")
+    return count_actions(spread(course_lines(source), *keys), *keys)
+
+
 def latest_decisions(log: DataFrame) -> DataFrame:
     """Each plan's latest entry. An undated entry counts as latest; ties go to the last status."""
     entries = log.where(F.col("frs_id").isNotNull())

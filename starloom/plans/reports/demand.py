@@ -16,6 +16,7 @@ from starloom.plans.registration import (
     ADD,
     DROP,
     count_actions,
+    course_actions,
     course_lines,
     folded_action,
     plan_terms,
@@ -141,8 +142,7 @@ def section_swaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def course_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the courses that two or more plans hold together, to keep them apart in a timetable."""
-    lines = course_lines(ParquetSource(spark, source_dir))
-    held = count_actions(lines, "frs_id", "kode_mata_kuliah").where("adds > drops")
+    held = course_actions(ParquetSource(spark, source_dir)).where("adds > drops")
     held = stage(held.select("frs_id", "kode_mata_kuliah")).rows
     all_plans = held.agg(F.count_distinct("frs_id").cast("double")).scalar()
     pairs = repeated_pairs(held, "frs_id", "kode_mata_kuliah").toDF(

@@ -126,3 +126,8 @@ def test_credits_are_summed_before_the_lines_move(spark, source, tmp_path):
 def test_demand_is_counted_without_folding_all_lines(spark, source, tmp_path):
     with shuffles_of_all_lines(spark, tmp_path, at_most=2):
         JOBS["course_demand_forecast"](spark, source.folder).toArrow()
+
+
+def test_pairs_are_found_without_folding_all_lines(spark, source, tmp_path):
+    with shuffles_of_all_lines(spark, tmp_path, at_most=2):
+        JOBS["course_pairs"](spark, source.folder).toArrow()
