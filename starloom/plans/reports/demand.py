@@ -17,7 +17,6 @@ from starloom.plans.registration import (
     DROP,
     count_actions,
     course_actions,
-    course_lines,
     folded_action,
     plan_terms,
     section_courses,
@@ -92,7 +91,7 @@ def section_daily_seats(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_dropped_courses(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
     """Find the courses that the most plans gave up in each term; changing section is no drop."""
     source = ParquetSource(spark, source_dir)
-    taken = count_actions(course_lines(source), "frs_id", "kode_mata_kuliah").where("adds > 0")
+    taken = course_actions(source).where("adds > 0")
     courses = (
         lookup(taken, plan_terms(source), "frs_id", "inner")
         .groupBy(*TERM, "kode_mata_kuliah")

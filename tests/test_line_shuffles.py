@@ -131,3 +131,8 @@ def test_demand_is_counted_without_folding_all_lines(spark, source, tmp_path):
 def test_pairs_are_found_without_folding_all_lines(spark, source, tmp_path):
     with shuffles_of_all_lines(spark, tmp_path, at_most=2):
         JOBS["course_pairs"](spark, source.folder).toArrow()
+
+
+def test_drops_are_ranked_without_folding_all_lines(spark, source, tmp_path):
+    with shuffles_of_all_lines(spark, tmp_path, at_most=3):
+        JOBS["top_dropped_courses"](spark, source.folder).toArrow()
