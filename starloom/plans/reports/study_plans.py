@@ -17,6 +17,7 @@ from starloom.plans.registration import (
     payment_totals,
     plans,
     section_credits,
+    section_lookup,
 )
 from starloom.schemas import DECISION_LOG, LINES
 from starloom.sources.extracts import ParquetSource, Source
@@ -80,7 +81,7 @@ def unpaid_approved_plans(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the plans that were not paid by their approval day, with the credits at stake."""
     source = ParquetSource(spark, source_dir)
     held = count_actions(source.read(LINES), "frs_id", "kelas_id").where("adds > drops")
-    credits = lookup(held, section_credits(source), "kelas_id", "inner").groupBy("frs_id")
+    credits = section_lookup(held, section_credits(source), source, "inner").groupBy("frs_id")
     paid, approved = F.col("first_paid_day"), F.col("tanggal_disetujui")
     state = F.when(paid.isNotNull(), "late").when(F.col("payments") > 0, "undated")
     return (

@@ -136,3 +136,8 @@ def test_pairs_are_found_without_folding_all_lines(spark, source, tmp_path):
 def test_drops_are_ranked_without_folding_all_lines(spark, source, tmp_path):
     with shuffles_of_all_lines(spark, tmp_path, at_most=3):
         JOBS["top_dropped_courses"](spark, source.folder).toArrow()
+
+
+def test_held_credits_shuffle_the_lines_once(spark, source, tmp_path):
+    with shuffles_of_all_lines(spark, tmp_path, at_most=1):
+        JOBS["unpaid_approved_plans"](spark, source.folder).toArrow()
