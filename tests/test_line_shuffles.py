@@ -12,6 +12,7 @@ from starloom.operators.rows import fold_crowded
 from starloom.plans.facts import sql
 from starloom.plans.facts.changes import change_rows
 from starloom.plans.facts.common import section_course_rows, with_course_rows
+from starloom.plans.facts.enrolments import enrolment_rows
 from starloom.plans.registration import section_lookup
 from starloom.plans.reports.star import drill_across
 from starloom.plans.runs import first_load
@@ -84,6 +85,11 @@ def test_staged_rows_are_compressed_like_stored_ones(spark):
     assert files and all(file.endswith(".zstd.parquet") for file in files)
 
 
+def test_enrolments_shuffle_the_lines_once(spark, source, star, tmp_path):
+    with shuffles_of_all_lines(spark, tmp_path, at_most=1):
+        assert enrolment_rows(source, star).toArrow().num_rows == LINES
+
+
 def test_adds_and_drops_shuffle_the_lines_once(spark, source, star, tmp_path):
     with shuffles_of_all_lines(spark, tmp_path, at_most=1):
         assert change_rows(source, star).toArrow().num_rows == LINES
