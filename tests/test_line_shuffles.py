@@ -9,6 +9,7 @@ from starloom import schemas
 from starloom.jobs import JOBS
 from starloom.operators.joins import sized_lookup
 from starloom.operators.rows import fold_crowded
+from starloom.plans.audits.loads import row_counts
 from starloom.plans.facts import sql
 from starloom.plans.facts.changes import change_rows
 from starloom.plans.facts.common import section_course_rows, with_course_rows
@@ -147,3 +148,8 @@ def test_drops_are_ranked_without_folding_all_lines(spark, source, tmp_path):
 def test_held_credits_shuffle_the_lines_once(spark, source, tmp_path):
     with shuffles_of_all_lines(spark, tmp_path, at_most=1):
         JOBS["unpaid_approved_plans"](spark, source.folder).toArrow()
+
+
+def test_rows_are_counted_without_moving_the_lines(spark, source, star, tmp_path):
+    with shuffles_of_all_lines(spark, tmp_path, at_most=0):
+        assert ("fact_enrolment", "loaded", LINES) in rows_of(row_counts(source, star))
