@@ -11,6 +11,7 @@ from starloom.operators.measures import prior_mean
 from starloom.operators.rows import fold_crowded, latest_per_key, spread
 from starloom.schemas import CANCELLATIONS, COURSES, GRADES, LINES, PAYMENTS, PLANS, SECTIONS
 from starloom.sources.extracts import Source
+from starloom.sources.sizing import fits_broadcast
 
 ADD = "ADD"
 DROP = "DROP"
@@ -69,6 +70,9 @@ def section_lookup(
 ) -> DataFrame:
     """Join lines to a few ``numbers`` per section; ``by_plan`` puts a plan's lines in one task."""
     size = source.read(SECTIONS).count()
+    if not fits_broadcast(lines.sparkSession, size):
+        # A busy section can be split only among the tasks that send its lines, so make them many.
+        lines = spread(lines, "frs_id")
     return sized_lookup(lines, numbers, size, "kelas_id", how, "frs_id" if by_plan else None)
 
 
