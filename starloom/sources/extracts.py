@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from starloom.schemas import SOURCE_TABLES
 from starloom.session import concurrently
 from starloom.sources.files import Folder
-from starloom.sources.sizing import sized_for
+from starloom.sources.sizing import in_slices, sized_for, slices_needed
 from starloom.sources.tables import TableSpec
 
 
@@ -70,10 +70,12 @@ class ParquetSource(Source):
     """A folder with one Parquet file or folder, ``<table>.parquet``, per table.
 
     Its ``spark`` is sized for the largest table, and so is all work on the rows read from it.
+    A table whose row groups are too large for one task is read in slices.
     """
 
     folder: str
     sized: bool = field(default=False, kw_only=True)
+    _slices: dict[str, int] = field(default_factory=dict, kw_only=True, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         if not self.sized:
@@ -85,7 +87,11 @@ class ParquetSource(Source):
         return f"{self.folder}/{spec.name}.parquet"
 
     def _scan(self, spec: TableSpec) -> DataFrame:
-        return self.spark.read.schema(spec.ddl).parquet(self._path(spec))
+        path = self._path(spec)
+        scan = self.spark.read.schema(spec.ddl).parquet(path)
+        if path not in self._slices:
+            self._slices[path] = slices_needed(scan, Folder(self.spark, path))
+        return in_slices(scan, self._slices[path])
 
     def _stored_columns(self, spec: TableSpec) -> list[str]:
         try:

@@ -33,6 +33,18 @@ class Folder:
         found = file_system.globStatus(pattern) or []
         return sum(file_system.getContentSummary(status.getPath()).getLength() for status in found)
 
+    def has_file_over(self, size: int) -> bool:
+        """Whether any file at or under the path has more bytes than that."""
+        file_system, pattern = self.resolve()
+        unseen = list(file_system.globStatus(pattern) or [])
+        while unseen:
+            status = unseen.pop()
+            if status.isDirectory():
+                unseen.extend(file_system.listStatus(status.getPath()))
+            elif status.getLen() > size:
+                return True
+        return False
+
     def children_marked(self, marker: str) -> list[str]:
         """List, in order, the subfolders that hold the marker; none if the folder is absent."""
         file_system, pattern = (self / "*" / marker).resolve()

@@ -4,14 +4,21 @@ A row of keys takes about 4 bytes in Parquet and 12 in a shuffle, but nearly 100
 a sort. Spark sizes tasks by the compressed bytes, so its defaults give one task gigabytes of them.
 """
 
+from functools import reduce
 from math import ceil
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.session import with_settings
+from starloom.sources.files import Folder
 
 # The bytes of Parquet that hold about a million rows of keys.
 TASK_BYTES = 4 * 2**20
+PARQUET_ROW_BYTES = 4
+
+# Slices take rows in runs, so that neighbours with one key still fold before a shuffle.
+_RUN_ROWS = 1024
 
 # What a row of up to four numbers takes in a broadcast table.
 BROADCAST_ROW_BYTES = 64
@@ -41,6 +48,30 @@ def sized_for(spark: SparkSession, table_bytes: int) -> SparkSession:
     return with_settings(spark, {name: str(value) for name, value in settings.items()})
 
 
+def slices_needed(scan: DataFrame, files: Folder) -> int:
+    """Return how many slices keep each task of a Parquet scan within twice the usual rows.
+
+    Spark gives a row group to one task, however large it is. Counting the rows of each task reads
+    no column, and is spared where no file is larger than a task.
+    """
+    if not files.has_file_over(TASK_BYTES):
+        return 1
+    most = scan.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] or 1
+    return ceil(most * PARQUET_ROW_BYTES / (2 * TASK_BYTES))
+
+
+def in_slices(scan: DataFrame, slices: int) -> DataFrame:
+    """Return all rows of a Parquet scan, with those of each task shared among so many tasks.
+
+    Each of them decodes the whole row group and keeps its share. A repartition would decode once,
+    but it sorts the whole group in one task, and writes the table to disk for every reading.
+    """
+    if slices == 1:
+        return scan
+    turn = F.expr(f"_metadata.row_index DIV {_RUN_ROWS}") % slices
+    return reduce(lambda a, b: a.union(b), (scan.where(turn == n) for n in range(slices)))
+
+
 def fits_broadcast(spark: SparkSession, rows: int) -> bool:
     """Whether the driver and every executor have room for so many rows of a few numbers.
 

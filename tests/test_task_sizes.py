@@ -4,13 +4,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.jobs import JOBS
 from starloom.sources import sizing
 from starloom.sources.extracts import ParquetSource
 from tests.campus import campus_source
-from tests.support import settings
+from tests.support import arrow_table, assert_same_table, rows_of, settings
 from tests.test_hot_lines import task_metrics
 
 LINES = 24_000
@@ -58,6 +59,45 @@ def test_no_task_holds_half_of_the_lines(spark, large_source, tmp_path, job):
     assert max(held) < LINES / 2
 
 
+def test_rows_are_counted_without_holding_a_whole_row_group(spark, tmp_path, monkeypatch):
+    plans, day = range(8192), "2024-08-12"
+    tables = {
+        schemas.PLANS: [(plan, plan, 1, day) for plan in plans],
+        schemas.LINES: [(plan, 3, "ADD", day) for plan in plans],
+        schemas.DECISION_LOG: [(plan, "disetujui", f"{day} 08:00:00") for plan in plans],
+        schemas.PAYMENTS: [(plan, 1, day) for plan in plans],
+    }
+    folder = campus_source(spark, tmp_path / "source", tables).folder
+    monkeypatch.setattr(sizing, "TASK_BYTES", 4096)
+    with task_metrics(spark, tmp_path) as stages:
+        counts = rows_of(JOBS["audit_row_counts"](spark, folder))
+
+    assert ("fact_enrolment", "loaded", len(plans)) in counts
+    assert ("fact_approval", "loaded", len(plans)) in counts
+    held = [
+        task["Shuffle Write Metrics"]["Shuffle Records Written"]
+        for tasks in stages.values()
+        for task in tasks
+        if task["Input Metrics"]["Records Read"] and task["Peak Execution Memory"]
+    ]
+    assert max(held) < len(plans) / 2
+
+
+def test_large_row_groups_are_shared_out_and_no_row_is_lost(spark, tmp_path, monkeypatch):
+    lines = [(n // 2, n % 7 or None, "ADD", None) for n in range(9001)] + [(None,) * 4] * 3
+    table = arrow_table(schemas.LINES.types, lines)
+    files = tmp_path / f"{schemas.LINES.name}.parquet"
+    files.mkdir()
+    pq.write_table(table[:8500], files / "large.parquet", row_group_size=7000)
+    pq.write_table(table[8500:], files / "small.parquet")
+    pq.write_table(table[:0], files / "empty.parquet")
+    monkeypatch.setattr(sizing, "TASK_BYTES", 4096)
+
+    read = ParquetSource(spark, str(tmp_path)).read(schemas.LINES)
+    assert_same_table(read.toArrow(), table)
+    assert max(size for _, size in rows_of(read.groupBy(F.spark_partition_id()).count())) <= 2048
+
+
 def test_smaller_tasks_of_the_caller_stay(spark, large_source):
     with settings(spark, shuffle_partitions="500", files_maxPartitionBytes="1k"):
         sized = ParquetSource(spark, large_source).spark
